@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 
 from martlake.functions import clean_phone, parse_decimal, parse_mixed_date, parse_whole_number
 from martlake.operators import cleaning, reports
+from martlake.operators import dimensions as _dims
+from martlake.operators import facts as _facts
+from martlake.operators import olap as _olap
+from martlake.plans.warehouse import Warehouse, build_warehouse
 from martlake.operators.constraints import check_constraints as _check_constraints
 from martlake.operators.keys import FILE_ORDER, number_rows, rank_in_table
 from martlake.operators.loads import match_or_insert
@@ -246,3 +250,115 @@ def category_sales(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def monthly_sales_trend(spark: SparkSession, input_dir: str) -> DataFrame:
     return reports.monthly_sales_trend(cleaning_load(spark, input_dir).orders)
+
+
+# ---------------------------------------------------------------- the warehouse
+
+
+_WAREHOUSES: dict[tuple, Warehouse] = {}
+
+
+def warehouse(spark: SparkSession, input_dir: str) -> Warehouse:
+    """Build the star schema of ``input_dir`` once per session and return its tables."""
+    k = _key(spark, input_dir, "warehouse")
+    if k not in _WAREHOUSES:
+        load = cleaning_load(spark, input_dir)
+        _WAREHOUSES[k] = build_warehouse(
+            spark, load.orders, load.customers, load.customer_key_map, load.sales_lines,
+            read_input(spark, input_dir, "product_changes"), read_input(spark, input_dir, "customer_changes"),
+            read_input(spark, input_dir, "city_states"), _folder(spark, input_dir, "warehouse"),
+        )
+    return _WAREHOUSES[k]
+
+
+def _dim_product(spark: SparkSession, input_dir: str) -> DataFrame:
+    return warehouse(spark, input_dir).dim_product
+
+
+def build_dim_date(spark: SparkSession, input_dir: str) -> DataFrame:
+    return _dims.build_dim_date(cleaning_load(spark, input_dir).orders)
+
+
+def build_dim_customer(spark: SparkSession, input_dir: str) -> DataFrame:
+    load = cleaning_load(spark, input_dir)
+    return _dims.build_dim_customer(load.customers, load.customer_key_map, read_input(spark, input_dir, "city_states"))
+
+
+def scd1_merge(spark: SparkSession, input_dir: str) -> DataFrame:
+    return _dims.scd1_merge(
+        build_dim_customer(spark, input_dir), read_input(spark, input_dir, "customer_changes"),
+        read_input(spark, input_dir, "city_states"),
+    )
+
+
+def scd2_merge(spark: SparkSession, input_dir: str) -> DataFrame:
+    return _dim_product(spark, input_dir)
+
+
+def scd2_point_in_time(spark: SparkSession, input_dir: str) -> DataFrame:
+    lines = cleaning_load(spark, input_dir).sales_lines
+    linked = _dims.link_versions(lines, _dim_product(spark, input_dir))
+    return linked.select(
+        "order_item_id", F.col("source_product_id").alias("product_id"), "order_date",
+        F.col("version_key").alias("product_key"),
+    )
+
+
+def build_fact_sales(spark: SparkSession, input_dir: str) -> DataFrame:
+    return warehouse(spark, input_dir).fact_sales.select(*_facts.FACT_COLUMNS)
+
+
+def fact_load_rejects(spark: SparkSession, input_dir: str) -> DataFrame:
+    return _facts.fact_load_rejects(cleaning_load(spark, input_dir).sales_lines, _dim_product(spark, input_dir))
+
+
+def warehouse_build(spark: SparkSession, input_dir: str) -> DataFrame:
+    return warehouse(spark, input_dir).summary
+
+
+def product_version_revenue(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Revenue and units per product version, each sale linked to the version of its date."""
+    dim = _dim_product(spark, input_dir)
+    linked = _dims.link_versions(cleaning_load(spark, input_dir).sales_lines, dim).filter(F.col("version_key").isNotNull())
+    per_version = linked.groupBy(F.col("version_key").alias("product_key")).agg(
+        F.count(F.lit(1)).alias("items"),
+        F.sum("quantity").cast("bigint").alias("units"),
+        F.sum("subtotal").cast("decimal(22,2)").alias("revenue"),
+    )
+    return per_version.join(dim.select("product_key", "product_id", "unit_price", "effective_start_date"), "product_key").select(
+        "product_key", "product_id", "unit_price", "effective_start_date", "items", "units", "revenue"
+    )
+
+
+def monthly_drilldown(spark: SparkSession, input_dir: str) -> DataFrame:
+    w = warehouse(spark, input_dir)
+    return _olap.monthly_drilldown(w.fact_sales, w.dim_date)
+
+
+def top_products(spark: SparkSession, input_dir: str) -> DataFrame:
+    w = warehouse(spark, input_dir)
+    return _olap.top_products(w.fact_sales, w.dim_product)
+
+
+def customer_value_segments(spark: SparkSession, input_dir: str) -> DataFrame:
+    return _olap.customer_value_segments(warehouse(spark, input_dir).fact_sales)
+
+
+def quarter_category_revenue(spark: SparkSession, input_dir: str) -> DataFrame:
+    w = warehouse(spark, input_dir)
+    return _olap.quarter_category_revenue(w.fact_sales, w.dim_date, w.dim_product)
+
+
+def rollup_date_hierarchy(spark: SparkSession, input_dir: str) -> DataFrame:
+    w = warehouse(spark, input_dir)
+    return _olap.rollup_date_hierarchy(w.fact_sales, w.dim_date)
+
+
+def rollup_geography(spark: SparkSession, input_dir: str) -> DataFrame:
+    w = warehouse(spark, input_dir)
+    return _olap.rollup_geography(w.fact_sales, w.dim_customer)
+
+
+def star_slice_weekday_category(spark: SparkSession, input_dir: str) -> DataFrame:
+    w = warehouse(spark, input_dir)
+    return _olap.star_slice_weekday_category(w.fact_sales, w.dim_date, w.dim_product)
