@@ -15,7 +15,12 @@ from pyspark.sql import functions as F
 
 from martlake.functions import clean_phone, parse_decimal, parse_mixed_date, parse_whole_number
 from martlake.operators import cleaning, reports
+from martlake.operators import analytics as _analytics
+from martlake.operators import approx as _approx
+from martlake.operators import baskets as _baskets
+from martlake.operators import catalog as _catalog
 from martlake.operators import dimensions as _dims
+from martlake.operators import identity as _identity
 from martlake.operators import facts as _facts
 from martlake.operators import olap as _olap
 from martlake.plans.warehouse import Warehouse, build_warehouse
@@ -362,3 +367,139 @@ def rollup_geography(spark: SparkSession, input_dir: str) -> DataFrame:
 def star_slice_weekday_category(spark: SparkSession, input_dir: str) -> DataFrame:
     w = warehouse(spark, input_dir)
     return _olap.star_slice_weekday_category(w.fact_sales, w.dim_date, w.dim_product)
+
+
+# ---------------------------------------------------------------- the product catalog
+
+
+def _docs(spark: SparkSession, input_dir: str) -> DataFrame:
+    return read_input(spark, input_dir, "product_docs")
+
+
+def catalog_with_new_reviews(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The catalog after appending the new reviews, written as a new table version."""
+    k = _key(spark, input_dir, "catalog")
+    if k not in _CATALOGS:
+        appended = _catalog.append_reviews(_docs(spark, input_dir), read_input(spark, input_dir, "new_reviews"))
+        path = _folder(spark, input_dir, "catalog-v2")
+        appended.write.mode("overwrite").parquet(path)
+        _CATALOGS[k] = spark.read.parquet(path)
+    return _CATALOGS[k]
+
+
+_CATALOGS: dict[tuple, DataFrame] = {}
+
+
+def catalog_import(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Documents summarized and shape-checked; the full documents are written as the catalog table."""
+    docs = _docs(spark, input_dir)
+    docs.write.mode("overwrite").parquet(_folder(spark, input_dir, "catalog-v1"))
+    return _catalog.catalog_import(docs)
+
+
+def catalog_filter(spark: SparkSession, input_dir: str) -> DataFrame:
+    return _catalog.catalog_filter(_docs(spark, input_dir))
+
+
+def catalog_avg_rating(spark: SparkSession, input_dir: str) -> DataFrame:
+    return _catalog.catalog_avg_rating(_docs(spark, input_dir))
+
+
+def catalog_append_review(spark: SparkSession, input_dir: str) -> DataFrame:
+    return catalog_with_new_reviews(spark, input_dir).select("product_id", "reviews")
+
+
+def catalog_last_review(spark: SparkSession, input_dir: str) -> DataFrame:
+    return _catalog.last_reviews(catalog_with_new_reviews(spark, input_dir), n=1)
+
+
+def catalog_category_prices(spark: SparkSession, input_dir: str) -> DataFrame:
+    return _catalog.category_prices(catalog_with_new_reviews(spark, input_dir))
+
+
+def catalog_brand_summary(spark: SparkSession, input_dir: str) -> DataFrame:
+    return _catalog.brand_summary(_docs(spark, input_dir))
+
+
+def catalog_spec_keys(spark: SparkSession, input_dir: str) -> DataFrame:
+    return _catalog.spec_keys(_docs(spark, input_dir))
+
+
+def catalog_rating_vs_sales(spark: SparkSession, input_dir: str) -> DataFrame:
+    return _catalog.rating_vs_sales(_docs(spark, input_dir), cleaning_load(spark, input_dir).sales_lines)
+
+
+def catalog_review_activity(spark: SparkSession, input_dir: str) -> DataFrame:
+    return _catalog.review_activity(_docs(spark, input_dir))
+
+
+def brand_sales(spark: SparkSession, input_dir: str) -> DataFrame:
+    return _catalog.brand_sales(_docs(spark, input_dir), cleaning_load(spark, input_dir).sales_lines)
+
+
+# ---------------------------------------------------------------- customer and sales analytics
+
+
+def cohort_retention(spark: SparkSession, input_dir: str) -> DataFrame:
+    return _analytics.cohort_retention(cleaning_load(spark, input_dir).orders)
+
+
+def customer_order_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
+    return _analytics.customer_order_gaps(cleaning_load(spark, input_dir).orders)
+
+
+def repeat_customer_share(spark: SparkSession, input_dir: str) -> DataFrame:
+    return _analytics.repeat_customer_share(cleaning_load(spark, input_dir).orders)
+
+
+def customer_concentration(spark: SparkSession, input_dir: str) -> DataFrame:
+    return _analytics.customer_concentration(cleaning_load(spark, input_dir).sales_lines)
+
+
+def late_arrival_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    return _analytics.late_arrival_report(read_input(spark, input_dir, "raw_sales"))
+
+
+def source_status_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    return _analytics.source_status_report(cleaning_load(spark, input_dir).sales_lines)
+
+
+def price_change_effect(spark: SparkSession, input_dir: str) -> DataFrame:
+    return _analytics.price_change_effect(cleaning_load(spark, input_dir).sales_lines, _dim_product(spark, input_dir))
+
+
+def customer_segment_labels(spark: SparkSession, input_dir: str) -> DataFrame:
+    load = cleaning_load(spark, input_dir)
+    return _analytics.customer_segment_labels(load.customers, load.orders)
+
+
+def monthly_revenue_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
+    return _analytics.monthly_revenue_forecast(cleaning_load(spark, input_dir).orders)
+
+
+def approx_distinct_customers_monthly(spark: SparkSession, input_dir: str) -> DataFrame:
+    return _approx.approx_distinct_customers_monthly(cleaning_load(spark, input_dir).orders)
+
+
+def approx_order_value_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
+    return _approx.approx_order_value_quantiles(cleaning_load(spark, input_dir).orders)
+
+
+def approx_top_products(spark: SparkSession, input_dir: str) -> DataFrame:
+    return _approx.top_products_by_units(cleaning_load(spark, input_dir).sales_lines)
+
+
+def market_basket_pairs(spark: SparkSession, input_dir: str) -> DataFrame:
+    return _baskets.market_basket_pairs(cleaning_load(spark, input_dir).sales_lines)
+
+
+def email_variant_groups(spark: SparkSession, input_dir: str) -> DataFrame:
+    return _identity.email_variant_groups(
+        read_input(spark, input_dir, "raw_customers"), read_input(spark, input_dir, "stored_customers")
+    )
+
+
+def customer_identity_clusters(spark: SparkSession, input_dir: str) -> DataFrame:
+    raw = with_row_id(read_input(spark, input_dir, "raw_customers"))
+    ranked = rank_in_table(raw, ["source_file", "line_number"], "seq")
+    return _identity.customer_identity_clusters(ranked)
