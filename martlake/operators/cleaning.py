@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martlake.functions import clean_phone, numeric_text_key, parse_mixed_date, title_case
+from martlake.functions import clean_phone, numeric_text_key, parse_mixed_date, sql_text, title_case
 from martlake.operators.keys import flag_first
 from martlake.schemas import RAW_TEXT_COLUMNS
 from martlake.sources.tables import with_row_id
@@ -59,3 +59,56 @@ def dedup_customers_by_email(raw_customers: DataFrame) -> DataFrame:
     cols = RAW_TEXT_COLUMNS["customers"] + ["source_file", "line_number"]
     flagged = flag_first(with_row_id(raw_customers), ["email"])
     return flagged.filter("_is_first").select(*cols)
+
+
+# SQL restatements of the row-level jobs above, for checking them.
+STANDARDIZE_DATES_SQL = f"""
+SELECT source_file, line_number, transaction_date, {sql_text.mixed_date('transaction_date')} AS sale_date
+FROM raw_sales"""
+
+STANDARDIZE_PHONES_SQL = f"""
+SELECT source_file, line_number, phone, {sql_text.phone('phone')} AS clean_phone FROM raw_customers"""
+
+STANDARDIZE_CATEGORIES_SQL = f"""
+SELECT source_file, line_number, category, {sql_text.title('category')} AS clean_category FROM raw_products"""
+
+DEDUP_EXACT_SALES_SQL = f"""
+SELECT transaction_id, customer_id, product_id, quantity, unit_price, transaction_date, status, received_at,
+       source_file, line_number
+FROM (SELECT *, row_number() OVER (
+        PARTITION BY transaction_id, customer_id, product_id, {sql_text.numeric_key('quantity')},
+                     {sql_text.numeric_key('unit_price')}, transaction_date, status
+        ORDER BY source_file, line_number) AS r FROM raw_sales)
+WHERE r = 1"""
+
+DEDUP_CUSTOMERS_BY_EMAIL_SQL = """
+SELECT customer_id, first_name, last_name, email, phone, city, registration_date, source_file, line_number
+FROM (SELECT *, row_number() OVER (PARTITION BY email ORDER BY source_file, line_number) AS r FROM raw_customers)
+WHERE r = 1"""
+
+RAW_SALES_SCAN_SQL = f"""
+SELECT transaction_id, customer_id, product_id, quantity, unit_price, transaction_date, status, received_at,
+       source_file, line_number, rank() OVER (ORDER BY source_file, line_number) AS seq,
+       coalesce(transaction_id IS NOT NULL AND customer_id IS NOT NULL AND product_id IS NOT NULL
+         AND {sql_text.whole('quantity')} IS NOT NULL AND {sql_text.decimal_of('unit_price')} IS NOT NULL
+         AND {sql_text.mixed_date('transaction_date')} IS NOT NULL, false) AS valid
+FROM raw_sales"""
+
+ASSIGN_SURROGATE_KEYS_SQL = """
+SELECT product_id, first_seen, row_number() OVER (ORDER BY first_seen, product_id) AS product_key
+FROM (SELECT product_id, min(seq) AS first_seen
+      FROM (SELECT product_id, rank() OVER (ORDER BY source_file, line_number) AS seq FROM raw_products)
+      WHERE product_id IS NOT NULL GROUP BY product_id)"""
+
+INSERT_IF_ABSENT_SQL = f"""
+WITH r AS (SELECT *, row_number() OVER (ORDER BY source_file, line_number) AS rn, {sql_text.email_key('email')} AS m
+           FROM raw_customers WHERE email IS NOT NULL),
+sk AS (SELECT {sql_text.email_key('email')} AS m, min(customer_id) AS skey FROM stored_customers GROUP BY 1),
+u AS (SELECT r.*, row_number() OVER (PARTITION BY r.m ORDER BY source_file, line_number, rn) AS mr
+      FROM r LEFT JOIN sk USING (m) WHERE sk.skey IS NULL),
+n AS (SELECT rn, m, (SELECT coalesce(max(customer_id), 0) FROM stored_customers)
+                     + row_number() OVER (ORDER BY source_file, line_number, rn) AS k FROM u WHERE mr = 1)
+SELECT r.source_file, r.line_number, r.customer_id, r.email,
+       CASE WHEN own.rn IS NOT NULL THEN 'new' ELSE 'existing' END AS outcome,
+       coalesce(sk.skey, nb.k) AS customer_key
+FROM r LEFT JOIN sk USING (m) LEFT JOIN n own ON own.rn = r.rn LEFT JOIN n nb ON sk.skey IS NULL AND nb.m = r.m"""

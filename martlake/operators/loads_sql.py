@@ -132,3 +132,30 @@ ETL_SALES_SQL = CLEANING_LOAD_CTES + """
 SELECT order_item_id, order_id, transaction_id, customer_id, product_id, order_date, quantity, unit_price, subtotal,
        order_total, status FROM items"""
 BUILD_ORDERS_SQL = CLEANING_LOAD_CTES + "SELECT * FROM orders"
+
+ETL_REJECT_QUARANTINE_SQL = CLEANING_LOAD_CTES + """
+SELECT 'customers' AS source, c.source_file, c.line_number, c.outcome,
+       CAST(to_json({'customer_id': r.customer_id, 'first_name': r.first_name, 'last_name': r.last_name,
+                     'email': r.email, 'phone': r.phone, 'city': r.city,
+                     'registration_date': r.registration_date}) AS VARCHAR) AS raw_row
+FROM ctag c JOIN c0 r USING (rn) WHERE c.outcome IS NOT NULL
+UNION ALL
+SELECT 'products', source_file, line_number, outcome,
+       CAST(to_json({'product_id': product_id, 'product_name': product_name, 'category': category, 'price': price,
+                     'stock_quantity': stock_quantity}) AS VARCHAR)
+FROM ptag WHERE outcome IS NOT NULL
+UNION ALL
+SELECT 'sales', source_file, line_number, outcome,
+       CAST(to_json({'transaction_id': transaction_id, 'customer_id': customer_id, 'product_id': product_id,
+                     'quantity': quantity, 'unit_price': unit_price, 'transaction_date': transaction_date,
+                     'status': status}) AS VARCHAR)
+FROM stag WHERE outcome IS NOT NULL
+"""
+
+DROP_ORPHANS_SQL = CLEANING_LOAD_CTES + """
+SELECT r.source_file, r.line_number, r.customer_id, r.product_id,
+  CASE WHEN cm.src_id IS NOT NULL AND pm.src_id IS NOT NULL THEN NULL
+       WHEN pm.src_id IS NOT NULL THEN 'customer' WHEN cm.src_id IS NOT NULL THEN 'product' ELSE 'both' END
+    AS missing_parent
+FROM raw_sales r LEFT JOIN cmap cm ON cm.src_id = r.customer_id LEFT JOIN pmap pm ON pm.src_id = r.product_id
+"""
