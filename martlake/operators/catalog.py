@@ -171,3 +171,89 @@ def brand_sales(docs: DataFrame, sales_lines: DataFrame) -> DataFrame:
         F.sum("_r").cast("decimal(22,2)").alias("revenue"),
         F.count_distinct("order_id").alias("orders"),
     ).select("brand", F.col("year").cast("int"), "units", "revenue", "orders")
+
+
+# SQL restatements of the catalog jobs (DuckDB dialect), for checking them.
+_RATED = "list_filter(list_transform(coalesce(reviews, []), lambda r: r.rating), lambda x: x IS NOT NULL)"
+_MEAN = f"CASE WHEN len({_RATED}) > 0 THEN CAST(list_sum({_RATED}) AS DOUBLE) / len({_RATED}) END"
+_BRAND = "map_extract(specifications, 'brand')[1]"
+_APPENDED = """
+WITH fresh AS (
+  SELECT product_id, list(struct_pack(user_id := user_id, username := username, rating := rating, comment := comment,
+                                      date := posted_at) ORDER BY posted_at, review_id) AS new_reviews
+  FROM (SELECT DISTINCT * FROM new_reviews) n
+  WHERE product_id IN (SELECT product_id FROM product_docs) GROUP BY product_id),
+appended AS (
+  SELECT d.* REPLACE (CASE WHEN f.new_reviews IS NULL THEN d.reviews
+                           ELSE list_concat(coalesce(d.reviews, []), f.new_reviews) END AS reviews)
+  FROM product_docs d LEFT JOIN fresh f USING (product_id))
+"""
+
+CATALOG_IMPORT_SQL = f"""
+SELECT product_id, name, category, price, CAST(coalesce(len(reviews), 0) AS INTEGER) AS review_count,
+       CAST(len({_RATED}) AS INTEGER) AS rated_reviews, CAST(coalesce(cardinality(specifications), 0) AS INTEGER) AS spec_count,
+       NOT (product_id IS NULL OR name IS NULL OR coalesce(price < 0, false)
+            OR coalesce(list_bool_or(list_transform(coalesce(reviews, []),
+                 lambda r: r.rating IS NOT NULL AND (r.rating < 1 OR r.rating > 5))), false)) AS valid
+FROM product_docs"""
+
+CATALOG_FILTER_SQL = """
+SELECT product_id, name, price, stock FROM product_docs WHERE category = 'Electronics' AND price < 50000"""
+
+CATALOG_AVG_RATING_SQL = f"""
+SELECT product_id, name, category, round_even(m, 2) AS avg_rating
+FROM (SELECT *, {_MEAN} AS m FROM product_docs) WHERE m >= 4.0"""
+
+CATALOG_APPEND_REVIEW_SQL = _APPENDED + "SELECT product_id, reviews FROM appended"
+
+CATALOG_LAST_REVIEW_SQL = _APPENDED + """
+SELECT product_id, name,
+  CASE WHEN reviews IS NULL THEN [] ELSE list_slice(reviews, greatest(len(reviews), 1), len(reviews)) END
+    AS last_reviews
+FROM appended"""
+
+CATALOG_CATEGORY_PRICES_SQL = """
+SELECT category,
+  CASE WHEN n > 0 THEN CAST((q + CASE WHEN 2 * r > n OR (2 * r = n AND q % 2 <> 0) THEN 1 ELSE 0 END) AS DOUBLE) / 100 END
+    AS avg_price,
+  product_count
+FROM (SELECT category, count(*) AS product_count, count(price) AS n,
+             CAST(sum(price * 100) AS HUGEINT) // nullif(count(price), 0) AS q,
+             CAST(sum(price * 100) AS HUGEINT) % nullif(count(price), 0) AS r
+      FROM product_docs GROUP BY category)"""
+
+CATALOG_BRAND_SUMMARY_SQL = f"""
+SELECT {_BRAND} AS brand, count(*) AS products, avg(price) AS avg_price,
+       sum(coalesce(len(reviews), 0)) AS reviews,
+       CASE WHEN sum(len({_RATED})) > 0 THEN CAST(sum(list_sum({_RATED})) AS DOUBLE) / sum(len({_RATED})) END AS avg_rating
+FROM product_docs GROUP BY 1"""
+
+CATALOG_SPEC_KEYS_SQL = """
+SELECT e.key AS spec_key, count(*) AS documents, count(DISTINCT e.value) AS distinct_values,
+       count(DISTINCT category) AS categories
+FROM (SELECT category, unnest(map_entries(specifications)) AS e FROM product_docs) GROUP BY 1"""
+
+CATALOG_REVIEW_ACTIVITY_SQL = """
+SELECT CAST(date_trunc('month', CAST(timezone('UTC', r.date) AS DATE)) AS DATE) AS month, count(*) AS reviews,
+       count(r.rating) AS rated, avg(r.rating) AS avg_rating, count(DISTINCT product_id) AS products
+FROM (SELECT product_id, unnest(reviews) AS r FROM product_docs) WHERE r.date IS NOT NULL GROUP BY 1"""
+
+
+def _with_load(sql: str) -> str:
+    from martlake.operators.loads_sql import CLEANING_LOAD_CTES
+
+    return CLEANING_LOAD_CTES + sql
+
+
+CATALOG_RATING_VS_SALES_SQL = _with_load(f"""
+SELECT d.product_id, d.category, {_MEAN.replace('reviews', 'd.reviews')} AS avg_rating,
+       CAST(coalesce(len(d.reviews), 0) AS INTEGER) AS review_count,
+       coalesce(s.units, 0) AS units, CAST(coalesce(s.revenue, 0) AS DECIMAL(22,2)) AS revenue
+FROM product_docs d LEFT JOIN (SELECT source_product_id, sum(quantity) AS units, sum(subtotal) AS revenue
+                               FROM items GROUP BY 1) s ON s.source_product_id = d.product_id""")
+
+BRAND_SALES_SQL = _with_load(f"""
+SELECT b.brand, CAST(year(i.order_date) AS INTEGER) AS year, sum(i.quantity) AS units,
+       CAST(sum(i.subtotal) AS DECIMAL(22,2)) AS revenue, count(DISTINCT i.order_id) AS orders
+FROM items i LEFT JOIN (SELECT product_id, {_BRAND} AS brand FROM product_docs) b ON b.product_id = i.source_product_id
+GROUP BY 1, 2""")

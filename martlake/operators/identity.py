@@ -82,3 +82,11 @@ def customer_identity_clusters(ranked: DataFrame) -> DataFrame:
         .join(sizes, "label")
         .select("source_file", "line_number", "seq", F.col("label").alias("cluster_id"), "cluster_size")
     )
+
+
+# SQL restatement of the email variant job (DuckDB dialect), for checking it.
+EMAIL_VARIANT_GROUPS_SQL = """
+SELECT strip_accents(lower(trim(email, ' \t\n\r'))) AS normalized_email, count(DISTINCT email) AS variants,
+       sum(raw) AS raw_rows, sum(stored) AS stored_rows
+FROM (SELECT email, 1 AS raw, 0 AS stored FROM raw_customers UNION ALL SELECT email, 0, 1 FROM stored_customers)
+WHERE email IS NOT NULL GROUP BY 1 HAVING count(DISTINCT email) >= 2"""
