@@ -36,16 +36,40 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFra
     return df.withColumn("line_number", F.row_number().over(w).cast("int")).drop("_pos")
 
 
+def _as_text_times(t: T.DataType) -> T.DataType:
+    """The same type with every timestamp field read as text."""
+    if isinstance(t, T.TimestampType):
+        return T.StringType()
+    if isinstance(t, T.StructType):
+        return T.StructType([T.StructField(f.name, _as_text_times(f.dataType), f.nullable) for f in t.fields])
+    if isinstance(t, T.ArrayType):
+        return T.ArrayType(_as_text_times(t.elementType), t.containsNull)
+    return t
+
+
+def _cast_times(c, t: T.DataType):
+    """Cast text back to the declared type; instants may be date-only or full ISO-8601."""
+    if isinstance(t, T.TimestampType):
+        return c.try_cast("timestamp")
+    if isinstance(t, T.StructType):
+        return F.struct(*[_cast_times(c.getField(f.name), f.dataType).alias(f.name) for f in t.fields])
+    if isinstance(t, T.ArrayType) and isinstance(t.elementType, (T.StructType, T.TimestampType)):
+        return F.transform(c, lambda x: _cast_times(x, t.elementType))
+    return c
+
+
 def read_catalog_json(spark: SparkSession, path: str, schema: T.StructType = PRODUCT_DOCS) -> DataFrame:
     """Read product documents with an explicit nested schema.
 
     Accepts both a top-level JSON array per file and one document per line:
     a line-delimited read is splittable, and files starting with ``[`` are read
-    whole with ``multiLine`` (an array file cannot be split).
+    whole with ``multiLine`` (an array file cannot be split).  Instants may be
+    written as a date only (``2024-01-15``) or as a full ISO-8601 time.
     """
-    text = spark.read.text(path, wholetext=False).limit(1).collect()
-    first = text[0][0].lstrip() if text else ""
-    reader = spark.read.schema(schema).option("timestampFormat", "yyyy-MM-dd'T'HH:mm[:ss][.SSS][XXX]")
-    if first.startswith("["):
-        return reader.option("multiLine", True).json(path)
-    return reader.json(path)
+    first = spark.read.text(path).limit(1).collect()
+    head = first[0][0].lstrip() if first else ""
+    reader = spark.read.schema(_as_text_times(schema))
+    if head.startswith("["):
+        reader = reader.option("multiLine", True)
+    raw = reader.json(path)
+    return raw.select(*[_cast_times(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields])
