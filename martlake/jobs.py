@@ -503,3 +503,29 @@ def customer_identity_clusters(spark: SparkSession, input_dir: str) -> DataFrame
     raw = with_row_id(read_input(spark, input_dir, "raw_customers"))
     ranked = rank_in_table(raw, ["source_file", "line_number"], "seq")
     return _identity.customer_identity_clusters(ranked)
+
+
+def fact_incremental_load(spark: SparkSession, input_dir: str, batches: int = 4) -> DataFrame:
+    """Facts built by daily loads of newly arrived items, in batches of days.
+
+    The arrival days (one per calendar day, a small list) are split into
+    ``batches`` groups loaded newest first; the first group is then loaded a
+    second time, which changes nothing.  Days already recorded as loaded are
+    skipped when the job is run again.
+    """
+    from martlake.operators.catalog import utc_date
+    from martlake.plans.warehouse import INCREMENTAL_COLUMNS, load_fact_days, loaded_days
+
+    lines = cleaning_load(spark, input_dir).sales_lines
+    dim = _dim_product(spark, input_dir)
+    root = _folder(spark, input_dir, "fact-incremental")
+    days = sorted(r[0] for r in lines.select(utc_date("received_at").alias("d")).distinct().collect())
+    groups = [days[i::batches] for i in range(batches)][::-1]
+    for g in groups:
+        done = set(loaded_days(spark, root, g))
+        todo = [d for d in g if d not in done]
+        if todo:
+            load_fact_days(spark, lines, dim, root, todo)
+    if groups and groups[0]:
+        load_fact_days(spark, lines, dim, root, groups[0])
+    return spark.read.parquet(root).select(*INCREMENTAL_COLUMNS)

@@ -85,3 +85,52 @@ def open_warehouse(spark: SparkSession, out_dir: str) -> Warehouse:
         "table_name", "row_count", F.coalesce("orphan_keys", F.lit(0)).cast("bigint").alias("orphan_keys")
     )
     return Warehouse(out_dir, dim_date, dim_customer, dim_product, fact, summary)
+
+
+INCREMENTAL_COLUMNS = [
+    "sale_key", "order_id", "date_key", "product_key", "customer_key", "quantity_sold", "unit_price", "total_amount",
+]
+
+
+def load_fact_days(spark: SparkSession, sales_lines: DataFrame, dim_product: DataFrame, fact_root: str,
+                   days: list) -> None:
+    """Load the items that arrived on ``days`` (UTC dates of ``received_at``) into the fact table.
+
+    Facts are stored under ``sale_month=<yyyymm>/load_day=<date>``: a late item
+    lands in the month of its sale, and a load replaces only the (month, day)
+    partitions it writes (dynamic partition overwrite), so loading a day again,
+    or loading days in any order, gives the same facts.  ``sale_key`` is the
+    item's id, stable across reloads.  Each loaded day is then recorded.
+    """
+    from martlake.operators.catalog import utc_date
+    from martlake.operators.facts import fact_rows
+
+    day_lit = [F.lit(d) for d in days]
+    batch = sales_lines.withColumn("load_day", utc_date("received_at")).filter(F.col("load_day").isin(*day_lit))
+    facts = fact_rows(batch, dim_product).join(
+        batch.select("order_item_id", "load_day"), "order_item_id"
+    ).select(
+        F.col("order_item_id").alias("sale_key"), *INCREMENTAL_COLUMNS[1:],
+        (F.col("date_key") / 100).cast("int").alias("sale_month"), F.col("load_day").cast("string").alias("load_day"),
+    )
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        facts.write.mode("overwrite").partitionBy("sale_month", "load_day").parquet(fact_root)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    # Record the loaded days; repeated records of a day are harmless.
+    spark.createDataFrame([(d,) for d in days], "day date").coalesce(1).write.mode("append").parquet(
+        f"{fact_root.rstrip('/')}/_loaded_days"
+    )
+
+
+def loaded_days(spark: SparkSession, fact_root: str, days: list) -> list:
+    """The subset of ``days`` already loaded (for resuming a run of daily loads)."""
+    path = f"{fact_root.rstrip('/')}/_loaded_days"
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+        return []
+    done = {r[0] for r in spark.read.parquet(path).distinct().collect()}
+    return [d for d in days if d in done]

@@ -101,3 +101,14 @@ def test_segments_bounds_and_top_products(spark):
     assert top[0]["revenue_percentage"] == Decimal("35.71")
     zero = fact.withColumn("total_amount", F.lit(0).cast("decimal(12,2)"))
     assert olap.top_products(zero, dim).first()["revenue_percentage"] is None
+
+
+def test_incremental_load_equals_full_build(spark):
+    from martlake import jobs
+    from tests.conftest import data_dir
+
+    cols = ["order_id", "date_key", "product_key", "customer_key", "quantity_sold", "unit_price", "total_amount"]
+    inc = jobs.fact_incremental_load(spark, data_dir(), batches=3)
+    full = jobs.build_fact_sales(spark, data_dir())
+    assert inc.select("sale_key").distinct().count() == inc.count()
+    assert sorted(inc.select(cols).collect()) == sorted(full.select(cols).collect())
