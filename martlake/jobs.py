@@ -529,3 +529,9 @@ def fact_incremental_load(spark: SparkSession, input_dir: str, batches: int = 4)
     if groups and groups[0]:
         load_fact_days(spark, lines, dim, root, groups[0])
     return spark.read.parquet(root).select(*INCREMENTAL_COLUMNS)
+
+
+def rollup_product_hierarchy(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Sales totals over the product hierarchy: category, subcategory, product version."""
+    w = warehouse(spark, input_dir)
+    return _olap.rollup_product_hierarchy(w.fact_sales, w.dim_product)

@@ -165,3 +165,25 @@ def star_slice(fact: DataFrame, dims: dict[str, tuple[DataFrame, str]], group_by
         F.count(F.lit(1)).alias("fact_count"),
         F.count_distinct("order_id").alias("orders"),
     )
+
+
+def rollup_product_hierarchy(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Totals per product version, per (category, subcategory), per category and overall.
+
+    Facts are summed per product key first, so the roll-up works on one row per
+    product version.
+    """
+    per_key = fact.groupBy("product_key").agg(
+        F.sum("total_amount").alias("s"), F.sum("quantity_sold").alias("q"), F.count(F.lit(1)).alias("n")
+    )
+    j = per_key.join(dim_product.select("product_key", "category", "subcategory"), "product_key")
+    r = j.rollup("category", "subcategory", "product_key").agg(
+        F.sum("s").cast("decimal(22,2)").alias("total_sales"),
+        F.sum("q").cast("bigint").alias("total_quantity"),
+        F.sum("n").cast("bigint").alias("fact_count"),
+        F.grouping_id().alias("_g"),
+    )
+    level = (F.when(F.col("_g") == 0, "product").when(F.col("_g") == 1, "subcategory")
+             .when(F.col("_g") == 3, "category").otherwise("all"))
+    return r.select(level.alias("level"), "category", "subcategory", "product_key", "total_sales", "total_quantity",
+                    "fact_count")

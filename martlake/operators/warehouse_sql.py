@@ -134,3 +134,9 @@ SELECT d.day_of_week, p.category, d.is_weekend, CAST(sum(f.total_amount) AS DECI
        sum(f.quantity_sold) AS total_quantity, count(DISTINCT f.order_id) AS orders
 FROM fact f JOIN dim_date d USING (date_key) JOIN dim_product p USING (product_key)
 WHERE d.year = 2024 GROUP BY 1, 2, 3"""
+ROLLUP_PRODUCT_HIERARCHY_SQL = WAREHOUSE_CTES + """
+SELECT CASE grouping(p.category, p.subcategory, f.product_key) WHEN 0 THEN 'product' WHEN 1 THEN 'subcategory'
+            WHEN 3 THEN 'category' ELSE 'all' END AS level,
+       p.category, p.subcategory, f.product_key, CAST(sum(f.total_amount) AS DECIMAL(22,2)) AS total_sales,
+       sum(f.quantity_sold) AS total_quantity, count(*) AS fact_count
+FROM fact f JOIN dim_product p USING (product_key) GROUP BY ROLLUP (p.category, p.subcategory, f.product_key)"""
