@@ -25,7 +25,7 @@ from martlake.operators import facts as _facts
 from martlake.operators import olap as _olap
 from martlake.plans.warehouse import Warehouse, build_warehouse
 from martlake.operators.constraints import check_constraints as _check_constraints
-from martlake.operators.keys import FILE_ORDER, number_rows, rank_in_table
+from martlake.operators.keys import number_rows, rank_in_table, with_file_position
 from martlake.operators.loads import match_or_insert
 from martlake.plans.etl import (
     LoadStopped,
@@ -114,7 +114,7 @@ def dedup_customers_by_email(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def insert_if_absent(spark: SparkSession, input_dir: str) -> DataFrame:
     """Raw customers with an email, split into new ones and ones already stored."""
-    rows = with_row_id(read_input(spark, input_dir, "raw_customers")).filter(F.col("email").isNotNull())
+    rows = with_file_position(read_input(spark, input_dir, "raw_customers")).filter(F.col("email").isNotNull())
     out = match_or_insert(rows, read_input(spark, input_dir, "stored_customers"))
     return out.select(
         "source_file", "line_number", "customer_id", "email", F.col("match").alias("outcome"), "customer_key"

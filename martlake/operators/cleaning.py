@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlake.functions import clean_phone, numeric_text_key, parse_mixed_date, sql_text, title_case
-from martlake.operators.keys import flag_first
+from martlake.operators.keys import flag_first, with_file_position
 from martlake.schemas import RAW_TEXT_COLUMNS
-from martlake.sources.tables import with_row_id
 
 
 def standardize_dates(raw_sales: DataFrame) -> DataFrame:
@@ -50,14 +49,14 @@ def sales_copy_key() -> list:
 def dedup_exact_sales(raw_sales: DataFrame) -> DataFrame:
     """Keep the first copy (in file order) of every repeated sales line."""
     cols = RAW_TEXT_COLUMNS["sales"] + ["received_at", "source_file", "line_number"]
-    flagged = flag_first(with_row_id(raw_sales), sales_copy_key())
+    flagged = flag_first(with_file_position(raw_sales), sales_copy_key())
     return flagged.filter("_is_first").select(*cols)
 
 
 def dedup_customers_by_email(raw_customers: DataFrame) -> DataFrame:
     """Keep the first customer row per exact email; all missing emails are one group."""
     cols = RAW_TEXT_COLUMNS["customers"] + ["source_file", "line_number"]
-    flagged = flag_first(with_row_id(raw_customers), ["email"])
+    flagged = flag_first(with_file_position(raw_customers), ["email"])
     return flagged.filter("_is_first").select(*cols)
 
 

@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 
 from martlake.session import materialize
 
-# Row order of an export: file, line, and the scan row id breaking exact ties.
-FILE_ORDER = ("source_file", "line_number", "_rid")
+# Row order of an export: the numeric file position (see with_file_position),
+# then the scan row id breaking ties between verbatim copies of a line.
+FILE_ORDER = ("_pos", "_rid")
+
+_LINE_OFFSET = 1 << 31
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
@@ -51,25 +54,46 @@ def number_rows(df: DataFrame, order_cols: list[str] | tuple[str, ...], key_col:
     )
 
 
+def with_file_position(df: DataFrame, file_col: str = "source_file", line_col: str = "line_number") -> DataFrame:
+    """Add ``_rid`` (scan row id) and ``_pos``, a bigint that sorts like (file, line).
+
+    Files are ranked once (one row per file, numbered with :func:`number_rows`)
+    and ``_pos = file_rank * 2^32 + line``.  Ordering and "first row"
+    aggregations then work on one 64-bit value, which Spark aggregates with
+    its hash-based operator instead of sorting rows by text.
+    """
+    if "_rid" not in df.columns:
+        df = df.withColumn("_rid", F.monotonically_increasing_id())
+    files = number_rows(df.select(F.col(file_col).alias("_f")).distinct(), ["_f"], "_file_rank", start=0)
+    return (
+        df.join(files, df[file_col].eqNullSafe(files["_f"]), "left")
+        .withColumn("_pos", F.col("_file_rank") * (1 << 32) + F.col(line_col).cast("bigint") + _LINE_OFFSET)
+        .drop("_f", "_file_rank")
+    )
+
+
 def order_struct(cols: list[str] | tuple[str, ...] = FILE_ORDER) -> Column:
     return F.struct(*[F.col(c) for c in cols])
 
 
 def flag_first(df: DataFrame, key_cols: list[Column | str], flag: str = "_is_first",
-               order_cols: tuple[str, ...] = FILE_ORDER, id_col: str = "_rid") -> DataFrame:
-    """Add boolean ``flag``: true for the first row in ``order_cols`` order of each key.
+               order: str | tuple[str, ...] = "_pos", id_col: str = "_rid") -> DataFrame:
+    """Add boolean ``flag``: true for the first row in ``order`` of each key.
 
     NULL key values form one group.  The first row per key is found with a
-    ``min`` aggregation (partially aggregated before the shuffle, so a hot key
-    costs no more than a cold one) and joined back on the unique row id.
+    ``min_by`` aggregation -- partially aggregated before the shuffle, so a hot
+    key costs no more than a cold one -- and joined back on the unique row id.
+    ``order`` is one numeric column (hash aggregation) or a tuple of columns
+    compared in turn.  Rows tied in ``order`` are verbatim copies; one of them
+    is flagged.
     """
     keys = [F.col(k) if isinstance(k, str) else k for k in key_cols]
-    firsts = (
-        df.groupBy(*keys)
-        .agg(F.min(order_struct(order_cols)).alias("_first"))
-        .select(F.col(f"_first.{id_col}").alias(id_col), F.lit(True).alias(flag))
-    )
-    return df.join(firsts, id_col, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    if isinstance(order, str):
+        first_id = F.min_by(id_col, order)
+    else:
+        first_id = F.min(order_struct(tuple(order) + (id_col,))).getField(id_col)
+    firsts = df.groupBy(*keys).agg(first_id.alias(id_col)).select(id_col, F.lit(True).alias(flag))
+    return df.join(firsts.hint("shuffle_hash"), id_col, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
 def rank_in_table(df: DataFrame, order_cols: list[str], name: str, id_col: str = "_rid") -> DataFrame:

@@ -31,10 +31,9 @@ from martlake.functions import (
     title_case,
 )
 from martlake.operators.cleaning import sales_copy_key
-from martlake.operators.keys import FILE_ORDER, flag_first, number_rows, order_struct
+from martlake.operators.keys import FILE_ORDER, flag_first, number_rows, with_file_position
 from martlake.schemas import RAW_TEXT_COLUMNS
 from martlake.session import materialize
-from martlake.sources.tables import with_row_id
 
 SALES_REASONS = (
     "orphan_record_missing_parent",
@@ -117,7 +116,7 @@ def load_customers(raw_customers: DataFrame, stored_customers: DataFrame) -> Cus
        batch, ignoring case and accents, is ``existing`` and maps to that key;
     5. new rows get ``max(stored id) + 1, 2, …`` in file order.
     """
-    r = flag_first(with_row_id(raw_customers), ["email"])
+    r = flag_first(with_file_position(raw_customers), ["email"])
     r = r.withColumn(
         "outcome",
         F.when(~F.col("_is_first"), F.lit("duplicate")).when(F.col("email").isNull(), F.lit("missing_email")),
@@ -142,7 +141,7 @@ def load_customers(raw_customers: DataFrame, stored_customers: DataFrame) -> Cus
     key_map = (
         tagged.filter(F.col("customer_key").isNotNull())
         .groupBy(F.col("customer_id").alias("source_customer_id"))
-        .agg(F.max_by("customer_key", order_struct()).alias("customer_id"))
+        .agg(F.max_by("customer_key", "_pos").alias("customer_id"))
     )
     return CustomerLoad(tagged=tagged, table=table, key_map=key_map)
 
@@ -162,7 +161,7 @@ def load_products(raw_products: DataFrame, key_base: int = 0) -> ProductLoad:
     missing and becomes 0 (counted as filled); price must be a number and is
     rounded half-up to cents.
     """
-    r = flag_first(with_row_id(raw_products), ["product_id"])
+    r = flag_first(with_file_position(raw_products), ["product_id"])
     clean_category = title_case("category")
     stock = parse_whole_number("stock_quantity")
     price = parse_money("price")
@@ -201,7 +200,7 @@ def tag_sales(raw_sales: DataFrame, customer_map: DataFrame, product_map: DataFr
     Kept lines (outcome NULL) carry ``customer_key``, ``product_key``,
     ``sale_date``, ``qty``, ``price`` and ``subtotal``.
     """
-    r = flag_first(with_row_id(raw_sales), sales_copy_key())
+    r = flag_first(with_file_position(raw_sales), sales_copy_key())
     cmap = customer_map.select(
         F.col("source_customer_id").alias("customer_id"), F.col("customer_id").alias("customer_key")
     )
@@ -251,14 +250,12 @@ def load_sales(raw_sales: DataFrame, customer_map: DataFrame, product_map: DataF
     orders = (
         kept.groupBy("transaction_id")
         .agg(
-            F.min_by(F.struct("customer_key", "sale_date"), order_struct()).alias("_first"),
+            F.min_by("customer_key", "_pos").alias("customer_id"),
+            F.min_by("sale_date", "_pos").alias("order_date"),
             F.sum("subtotal").cast("decimal(14,2)").alias("total_amount"),
             F.count(F.lit(1)).cast("int").alias("line_count"),
         )
-        .select(
-            "transaction_id", F.col("_first.customer_key").alias("customer_id"),
-            F.col("_first.sale_date").alias("order_date"), "total_amount", "line_count",
-        )
+        .select("transaction_id", "customer_id", "order_date", "total_amount", "line_count")
     )
     orders = number_rows(orders, ["transaction_id"], "order_id", start=order_base + 1).withColumn(
         "status", F.lit(LOADED_ORDER_STATUS)

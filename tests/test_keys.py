@@ -2,7 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from martlake.operators.keys import flag_first, number_rows, rank_in_table
+from martlake.operators.keys import flag_first, number_rows, rank_in_table, with_file_position
 
 
 def test_number_rows_dense_in_order(spark):
@@ -25,8 +25,18 @@ def test_flag_first_null_group_and_hot_key(spark):
     rows = [("a", "f1", 3, 0), (None, "f1", 1, 1), (None, "f0", 9, 2), ("a", "f0", 5, 3)]
     rows += [("hot", "f2", i, 10 + i) for i in range(3000)]
     df = spark.createDataFrame(rows, "email string, source_file string, line_number int, _rid long")
-    firsts = {(r["email"], r["source_file"], r["line_number"]) for r in flag_first(df, ["email"]).filter("_is_first").collect()}
-    assert firsts == {("a", "f0", 5), (None, "f0", 9), ("hot", "f2", 0)}
+    expect = {("a", "f0", 5), (None, "f0", 9), ("hot", "f2", 0)}
+    by_text = flag_first(df, ["email"], order=("source_file", "line_number")).filter("_is_first").collect()
+    assert {(r["email"], r["source_file"], r["line_number"]) for r in by_text} == expect
+    by_pos = flag_first(with_file_position(df), ["email"]).filter("_is_first").collect()
+    assert {(r["email"], r["source_file"], r["line_number"]) for r in by_pos} == expect
+
+
+def test_file_position_sorts_like_file_and_line(spark):
+    rows = [("b.csv", 1, 0), ("a.csv", 10, 1), ("a.csv", 2, 2), ("c.csv", 0, 3)]
+    df = with_file_position(spark.createDataFrame(rows, "source_file string, line_number int, _rid long"))
+    got = [(r["source_file"], r["line_number"]) for r in df.orderBy("_pos").collect()]
+    assert got == [("a.csv", 2), ("a.csv", 10), ("b.csv", 1), ("c.csv", 0)]
 
 
 def test_rank_in_table_ties(spark):
