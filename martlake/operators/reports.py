@@ -20,14 +20,15 @@ def customer_purchase_history(customers: DataFrame, orders: DataFrame, order_ite
     """Customers with at least ``min_orders`` orders and spend above ``min_spent``.
 
     Items are summed per order before the join to orders, so the join works on
-    one row per order instead of one per item.
+    one row per order instead of one per item (and each joined row is a
+    distinct order).
     """
     per_order = order_items.groupBy("order_id").agg(F.sum("subtotal").alias("order_spent"))
     per_customer = (
         orders.select("order_id", "customer_id")
         .join(per_order, "order_id")
         .groupBy("customer_id")
-        .agg(F.count_distinct("order_id").alias("total_orders"), F.sum("order_spent").alias("total_spent"))
+        .agg(F.count(F.lit(1)).alias("total_orders"), F.sum("order_spent").alias("total_spent"))
         .filter((F.col("total_orders") >= min_orders) & (F.col("total_spent") > F.lit(min_spent)))
     )
     return (

@@ -7,6 +7,7 @@ from martlake.sources.sinks import commit_marker, is_committed, write_table
 
 
 def test_csv_text_in_file_order(spark, workdir):
+    # The CSV drop below is made up for the test.
     d = workdir + "/drop"
     import os
 
@@ -27,6 +28,7 @@ def test_csv_text_in_file_order(spark, workdir):
 
 @pytest.mark.parametrize("layout", ["array", "lines"])
 def test_catalog_json_layouts(spark, workdir, layout):
+    # Made-up product documents and reviews.
     docs = [
         {"product_id": "E1", "name": "Phone", "category": "Electronics", "price": 10.5, "stock": 2,
          "specifications": {"brand": "Acme", "sizes_available": "[\"S\", \"M\"]"},

@@ -52,6 +52,7 @@ def test_point_in_time(spark):
 
 
 def test_scd1_change_to_null_and_idempotent(spark):
+    # Customers and addresses below are made up for the test.
     base = spark.createDataFrame(
         [(1, "C1", "A B", "a@x.test", "Pune", "MH", None, 20230101), (2, "C2", "C D", "c@x.test", "Goa", "GA", None, None)],
         "customer_key long, customer_id string, customer_name string, email string, city string, state string, "
