@@ -18,6 +18,24 @@ RECOMMENDED_CONF = {
 }
 
 
+# Starting point for a large cluster (hundreds of executors, tens of TB per
+# job): many initial shuffle partitions that adaptive execution coalesces to
+# ~256 MB each, scan splits of the same size, skewed join partitions split
+# when 5x the median, and runtime broadcast only below 64 MB.
+CLUSTER_CONF = {
+    **RECOMMENDED_CONF,
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "martlake", conf: dict | None = None) -> SparkSession:
     """Create or reuse a session with the settings above (UI off)."""
     b = SparkSession.builder.appName(app_name)
