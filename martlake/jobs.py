@@ -34,7 +34,8 @@ from martlake.plans.etl import (
     reject_quarantine,
     run_cleaning_load,
 )
-from martlake.session import scratch_dir
+from martlake.session import CODE_FINGERPRINT, input_fingerprint, shared_dir
+from martlake.sources.sinks import commit_marker, is_committed
 from martlake.sources.tables import read_input, with_row_id
 
 _LOADS: dict[tuple, LoadTables] = {}
@@ -44,9 +45,20 @@ def _key(spark: SparkSession, input_dir: str, what: str) -> tuple:
     return (id(spark), os.path.abspath(input_dir), what)
 
 
+_FINGERPRINTS: dict[str, str] = {}
+
+
 def _folder(spark: SparkSession, input_dir: str, what: str) -> str:
-    h = hashlib.sha1(os.path.abspath(input_dir).encode()).hexdigest()[:10]
-    return f"{scratch_dir(spark)}/{what}-{h}"
+    """Output folder of a job step, keyed by the inputs' content and the library code.
+
+    Stages committed there by an earlier run on the same inputs and code are
+    reused (see ``plans.etl``); any change of either gives a new folder.
+    """
+    d = os.path.abspath(input_dir) if "://" not in input_dir else input_dir
+    if d not in _FINGERPRINTS:
+        _FINGERPRINTS[d] = input_fingerprint(spark, d)
+    h = hashlib.sha1(f"{_FINGERPRINTS[d]}|{CODE_FINGERPRINT}".encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/{what}-{h}"
 
 
 def cleaning_load(spark: SparkSession, input_dir: str) -> LoadTables:
@@ -380,9 +392,11 @@ def catalog_with_new_reviews(spark: SparkSession, input_dir: str) -> DataFrame:
     """The catalog after appending the new reviews, written as a new table version."""
     k = _key(spark, input_dir, "catalog")
     if k not in _CATALOGS:
-        appended = _catalog.append_reviews(_docs(spark, input_dir), read_input(spark, input_dir, "new_reviews"))
         path = _folder(spark, input_dir, "catalog-v2")
-        appended.write.mode("overwrite").parquet(path)
+        if not is_committed(spark, path, "catalog"):
+            appended = _catalog.append_reviews(_docs(spark, input_dir), read_input(spark, input_dir, "new_reviews"))
+            appended.write.mode("overwrite").parquet(path)
+            commit_marker(spark, path, "catalog")
         _CATALOGS[k] = spark.read.parquet(path)
     return _CATALOGS[k]
 

@@ -64,6 +64,46 @@ def scratch_dir(spark: SparkSession) -> str:
     return root.rstrip("/") + f"/martlake-{_RUN_ID}"
 
 
+def shared_dir(spark: SparkSession) -> str:
+    """Folder under ``spark.checkpoint.dir`` for outputs reused across runs (keyed by content)."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+    return root.rstrip("/") + "/martlake-shared"
+
+
+def _code_fingerprint() -> str:
+    """Hash of this package's source, so reused outputs never outlive a code change."""
+    import hashlib
+    import pathlib
+
+    h = hashlib.sha1()
+    for f in sorted(pathlib.Path(__file__).parent.rglob("*.py")):
+        h.update(f.read_bytes())
+    return h.hexdigest()[:12]
+
+
+CODE_FINGERPRINT = _code_fingerprint()
+
+
+def input_fingerprint(spark: SparkSession, input_dir: str) -> str:
+    """Hash of the input folder's tables: names, sizes and modification times."""
+    import hashlib
+
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(input_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    h = hashlib.sha1(input_dir.encode())
+    it = fs.listFiles(path, True)
+    entries = []
+    while it.hasNext():
+        st = it.next()
+        entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    for e in sorted(entries):
+        h.update(e.encode())
+    return h.hexdigest()[:12]
+
+
 def new_scratch_path(spark: SparkSession, name: str) -> str:
     return f"{scratch_dir(spark)}/{name}-{next(_counter)}"
 
