@@ -113,7 +113,7 @@ def brand_summary(docs: DataFrame) -> DataFrame:
     )
     return per_doc.groupBy("brand").agg(
         F.count(F.lit(1)).alias("products"),
-        F.avg("price").cast("double").alias("avg_price"),
+        F.try_divide(F.sum("price").cast("double"), F.count("price")).alias("avg_price"),
         F.sum("n_reviews").cast("bigint").alias("reviews"),
         F.try_divide(F.sum("r_sum").cast("double"), F.sum("r_n")).alias("avg_rating"),
     )
@@ -155,7 +155,7 @@ def review_activity(docs: DataFrame) -> DataFrame:
     return r.groupBy(F.trunc(utc_date(F.col("r.date")), "month").alias("month")).agg(
         F.count(F.lit(1)).alias("reviews"),
         F.count("r.rating").alias("rated"),
-        F.avg("r.rating").cast("double").alias("avg_rating"),
+        F.try_divide(F.sum("r.rating").cast("double"), F.count("r.rating")).alias("avg_rating"),
         F.count_distinct("product_id").alias("products"),
     )
 
@@ -223,7 +223,7 @@ FROM (SELECT category, count(*) AS product_count, count(price) AS n,
       FROM product_docs GROUP BY category)"""
 
 CATALOG_BRAND_SUMMARY_SQL = f"""
-SELECT {_BRAND} AS brand, count(*) AS products, avg(price) AS avg_price,
+SELECT {_BRAND} AS brand, count(*) AS products, CAST(sum(price) AS DOUBLE) / nullif(count(price), 0) AS avg_price,
        sum(coalesce(len(reviews), 0)) AS reviews,
        CASE WHEN sum(len({_RATED})) > 0 THEN CAST(sum(list_sum({_RATED})) AS DOUBLE) / sum(len({_RATED})) END AS avg_rating
 FROM product_docs GROUP BY 1"""
@@ -235,7 +235,8 @@ FROM (SELECT category, unnest(map_entries(specifications)) AS e FROM product_doc
 
 CATALOG_REVIEW_ACTIVITY_SQL = """
 SELECT CAST(date_trunc('month', CAST(timezone('UTC', r.date) AS DATE)) AS DATE) AS month, count(*) AS reviews,
-       count(r.rating) AS rated, avg(r.rating) AS avg_rating, count(DISTINCT product_id) AS products
+       count(r.rating) AS rated, CAST(sum(r.rating) AS DOUBLE) / nullif(count(r.rating), 0) AS avg_rating,
+       count(DISTINCT product_id) AS products
 FROM (SELECT product_id, unnest(reviews) AS r FROM product_docs) WHERE r.date IS NOT NULL GROUP BY 1"""
 
 
