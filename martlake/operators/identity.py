@@ -31,28 +31,36 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Smallest member id of each member's component in a bipartite member–key graph.
 
     ``edges`` has columns ``member`` (bigint) and ``key`` (string): members
-    sharing a key are linked.  Labels propagate by alternating minimum
-    aggregations (key label = min of its members' labels, member label = min
-    of its keys' labels) until no label changes.  Each round is materialized
-    to the shared scratch area, so lineage stays short and lost executors only
-    recompute one round.  Aggregations combine map-side, so a key shared by a
-    large share of the members costs one partial minimum per task.
+    sharing a key are linked.  Each round propagates labels through the keys
+    (key label = min of its members' labels, member label = min of its keys'
+    labels) and then jumps pointers (label = min(label, label of label)), so
+    long chains shorten quickly.  Rounds stop when no label changes.  Each
+    round is materialized to the shared scratch area, so lineage stays short
+    and lost executors only recompute one round; the aggregations combine
+    map-side, so a key shared by a large share of the members costs one partial
+    minimum per task.
     """
     e = materialize(edges.select("member", "key").distinct(), "cc_edges")
-    labels = e.select("member").distinct().withColumn("label", F.col("member"))
+    labels = materialize(e.select("member").distinct().withColumn("label", F.col("member")), "cc_labels")
     for _ in range(max_rounds):
         key_label = e.join(labels, "member").groupBy("key").agg(F.min("label").alias("klabel"))
-        new = (
-            e.join(key_label, "key")
-            .groupBy("member")
-            .agg(F.min("klabel").alias("new_label"))
-            .join(labels, "member")
-            .select("member", F.least("label", "new_label").alias("label"), (F.col("new_label") < F.col("label")).alias("changed"))
+        prop = e.join(key_label, "key").groupBy("member").agg(F.min("klabel").alias("plabel"))
+        step = materialize(
+            labels.join(prop, "member", "left").select(
+                "member", F.col("label").alias("old"), F.least("label", F.coalesce("plabel", "label")).alias("l1")
+            ),
+            "cc_step",
+        )
+        hop = step.select(F.col("member").alias("l1"), F.col("l1").alias("l2"))
+        new = materialize(
+            step.join(hop, "l1", "left").select(
+                "member", F.least("l1", F.coalesce("l2", "l1")).alias("label"), "old"
+            ).withColumn("changed", F.col("label") < F.col("old")),
+            "cc_labels",
         )
-        new = materialize(new, "cc_labels")
-        if new.filter("changed").limit(1).count() == 0:
-            return new.select("member", "label")
         labels = new.select("member", "label")
+        if new.filter("changed").limit(1).count() == 0:
+            return labels
     raise RuntimeError(f"labels did not converge in {max_rounds} rounds")
 
 

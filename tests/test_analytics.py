@@ -127,3 +127,13 @@ def test_late_arrivals_count_each_copy(spark):
     from martlake.functions import parse_mixed_date
 
     assert rep == raw.filter(parse_mixed_date("transaction_date").isNotNull()).count()
+
+
+def test_components_of_a_long_chain_and_singletons(spark):
+    # members 0..199 linked in one chain (i and i+1 share a key), plus unlinked 500..509
+    edges = [(i, f"k{i}") for i in range(200)] + [(i + 1, f"k{i}") for i in range(199)]
+    edges += [(500 + j, f"solo{j}") for j in range(10)]
+    df = spark.createDataFrame(edges, "member long, key string")
+    got = {r["member"]: r["label"] for r in identity.connected_components(df).collect()}
+    assert all(got[i] == 0 for i in range(200))
+    assert all(got[500 + j] == 500 + j for j in range(10))
