@@ -1,83 +1,113 @@
 """Streaming merges: customer changes into the customer dimension, reviews into the catalog.
 
-Both merges keep, as their state, the winning input per target row (the
-latest change per customer, the set of applied review ids).  Folding a batch
-into that state is order-independent, so the published table does not depend
-on arrival order, batch sizes or restarts.  Each batch publishes a new table
-version under its batch id.
+Both targets are stored partitioned by a hash bucket of their key and are
+updated in place: a micro-batch rewrites only the buckets its rows touch.
+The state kept beside each target is the winning input per key (the latest
+change per customer, the applied reviews per product); folding a batch into it
+is a maximum / set union, so the result does not depend on arrival order,
+batch sizes or replays after a restart.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from martlake.operators.catalog import append_reviews
 from martlake.operators.dimensions import CUSTOMER_TYPE1, scd1_merge
 from martlake.schemas import CUSTOMER_CHANGES, NEW_REVIEWS
-from martlake.streaming.common import batch_path, run_available, write_batch
+from martlake.streaming.common import bucket_of, overwrite_buckets, path_exists, run_available
 
+# Buckets of the merged tables; a batch rewrites the buckets it touches.
+BUCKETS = 64
 
-def _latest_version(spark: SparkSession, root: str, table: str, before: int, schema) -> DataFrame:
-    """The newest published version of ``table`` older than batch ``before`` (empty if none)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    for b in range(before - 1, -1, -1):
-        p = jvm.org.apache.hadoop.fs.Path(batch_path(root, table, b) + "/_SUCCESS")
-        if p.getFileSystem(conf).exists(p):
-            return spark.read.schema(schema).parquet(batch_path(root, table, b))
-    return spark.createDataFrame([], schema)
+
+def _table(spark: SparkSession, root: str, name: str, like: DataFrame) -> DataFrame:
+    """Read a bucketed table with the schema of ``like`` (plus ``bucket``); it may hold no rows yet."""
+    fields = list(like.schema.fields)
+    if "bucket" not in like.columns:
+        fields.append(T.StructField("bucket", T.IntegerType()))
+    schema = T.StructType(fields)
+    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{name}")
+
+
+def _init(spark: SparkSession, df: DataFrame, root: str, name: str) -> None:
+    """Write the starting content of a bucketed table once."""
+    if not path_exists(spark, f"{root.rstrip('/')}/{name}/_SUCCESS"):
+        df.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{root.rstrip('/')}/{name}")
 
 
 def start_customer_upserts(spark: SparkSession, changes_dir: str, base_dim: DataFrame, city_states: DataFrame,
                            out_dir: str, checkpoint: str, files_per_trigger: int = 1):
-    """Merge newly arrived customer changes into the dimension, one version per batch."""
+    """Merge newly arrived customer changes into the dimension, rewriting touched buckets only."""
+    _init(spark, base_dim.withColumn("bucket", bucket_of(F.col("customer_id"), BUCKETS)), out_dir, "dim_customer")
+    _init(spark, spark.createDataFrame([], CUSTOMER_CHANGES).withColumn("bucket", F.lit(0)), out_dir, "applied")
     stream = spark.readStream.schema(CUSTOMER_CHANGES).option("maxFilesPerTrigger", files_per_trigger).parquet(changes_dir)
     order = F.struct("changed_at", *CUSTOMER_TYPE1)
+    cols = CUSTOMER_CHANGES.fieldNames()
+    changes_like = spark.createDataFrame([], CUSTOMER_CHANGES)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        applied = _latest_version(spark, out_dir, "applied", batch_id, CUSTOMER_CHANGES)
-        merged = applied.unionByName(batch.select(*CUSTOMER_CHANGES.fieldNames()))
-        latest = merged.groupBy("customer_id").agg(F.max_by(F.struct(*CUSTOMER_CHANGES.fieldNames()), order).alias("c")).select("c.*")
-        write_batch(latest, out_dir, "applied", batch_id)
-        applied_now = spark.read.schema(CUSTOMER_CHANGES).parquet(batch_path(out_dir, "applied", batch_id))
-        write_batch(scd1_merge(base_dim, applied_now, city_states), out_dir, "dim_customer", batch_id)
+        b = batch.select(*cols).withColumn("bucket", bucket_of(F.col("customer_id"), BUCKETS))
+        touched = [r[0] for r in b.select("bucket").distinct().collect()]
+        if not touched:
+            return
+        applied = _table(spark, out_dir, "applied", changes_like).filter(F.col("bucket").isin(touched))
+        latest = (
+            applied.select(*cols, "bucket").unionByName(b)
+            .groupBy("bucket", "customer_id").agg(F.max_by(F.struct(*cols), order).alias("c"))
+            .select("c.*", "bucket")
+        )
+        overwrite_buckets(spark, latest, out_dir, "applied", batch_id)
+        now = _table(spark, out_dir, "applied", changes_like).filter(F.col("bucket").isin(touched)).drop("bucket")
+        dim = _table(spark, out_dir, "dim_customer", base_dim).filter(F.col("bucket").isin(touched)).drop("bucket")
+        merged = scd1_merge(dim, now, city_states).withColumn("bucket", bucket_of(F.col("customer_id"), BUCKETS))
+        overwrite_buckets(spark, merged, out_dir, "dim_customer", batch_id)
 
     return run_available(stream.writeStream.foreachBatch(each_batch), checkpoint)
 
 
 def current_dimension(spark: SparkSession, out_dir: str, base_dim: DataFrame) -> DataFrame:
-    """Newest published customer dimension (the base one before any batch)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(f"{out_dir.rstrip('/')}/dim_customer")
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
+    """The customer dimension as merged so far (the base one before any batch)."""
+    if not path_exists(spark, f"{out_dir.rstrip('/')}/dim_customer"):
         return base_dim
-    ids = sorted(int(s.getPath().getName().split("=")[1]) for s in fs.listStatus(p) if "=" in s.getPath().getName())
-    return _latest_version(spark, out_dir, "dim_customer", ids[-1] + 1, base_dim.schema) if ids else base_dim
+    return _table(spark, out_dir, "dim_customer", base_dim).select(*base_dim.columns)
 
 
 def start_review_append(spark: SparkSession, reviews_dir: str, base_docs: DataFrame, out_dir: str, checkpoint: str,
                         files_per_trigger: int = 1):
-    """Append newly arrived reviews to the catalog, each review id at most once."""
+    """Append newly arrived reviews to the catalog, each review id at most once.
+
+    The catalog's original documents are kept beside it; a touched product's
+    array is rebuilt as its original elements followed by all of its applied
+    reviews in (posted_at, review_id) order.
+    """
+    _init(spark, base_docs.withColumn("bucket", bucket_of(F.col("product_id"), BUCKETS)), out_dir, "base_catalog")
+    _init(spark, base_docs.withColumn("bucket", bucket_of(F.col("product_id"), BUCKETS)), out_dir, "catalog")
+    _init(spark, spark.createDataFrame([], NEW_REVIEWS).withColumn("bucket", F.lit(0)), out_dir, "applied_reviews")
     stream = spark.readStream.schema(NEW_REVIEWS).option("maxFilesPerTrigger", files_per_trigger).parquet(reviews_dir)
+    cols = NEW_REVIEWS.fieldNames()
+    reviews_like = spark.createDataFrame([], NEW_REVIEWS)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        applied = _latest_version(spark, out_dir, "applied_reviews", batch_id, NEW_REVIEWS)
-        known = batch.join(base_docs.select("product_id"), "product_id", "left_semi")
-        merged = applied.unionByName(known.select(*NEW_REVIEWS.fieldNames())).dropDuplicates(["review_id"])
-        write_batch(merged, out_dir, "applied_reviews", batch_id)
-        applied_now = spark.read.schema(NEW_REVIEWS).parquet(batch_path(out_dir, "applied_reviews", batch_id))
-        write_batch(append_reviews(base_docs, applied_now), out_dir, "catalog", batch_id)
+        b = batch.select(*cols).withColumn("bucket", bucket_of(F.col("product_id"), BUCKETS))
+        touched = [r[0] for r in b.select("bucket").distinct().collect()]
+        if not touched:
+            return
+        base = _table(spark, out_dir, "base_catalog", base_docs).filter(F.col("bucket").isin(touched)).drop("bucket")
+        known = b.join(base.select("product_id"), "product_id", "left_semi")
+        applied = _table(spark, out_dir, "applied_reviews", reviews_like).filter(F.col("bucket").isin(touched))
+        merged = applied.select(*cols, "bucket").unionByName(known.select(*cols, "bucket")).dropDuplicates(["review_id"])
+        overwrite_buckets(spark, merged, out_dir, "applied_reviews", batch_id)
+        now = _table(spark, out_dir, "applied_reviews", reviews_like).filter(F.col("bucket").isin(touched)).drop("bucket")
+        docs = append_reviews(base, now).withColumn("bucket", bucket_of(F.col("product_id"), BUCKETS))
+        overwrite_buckets(spark, docs, out_dir, "catalog", batch_id)
 
     return run_available(stream.writeStream.foreachBatch(each_batch), checkpoint)
 
 
 def current_catalog(spark: SparkSession, out_dir: str, base_docs: DataFrame) -> DataFrame:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(f"{out_dir.rstrip('/')}/catalog")
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
+    if not path_exists(spark, f"{out_dir.rstrip('/')}/catalog"):
         return base_docs
-    ids = sorted(int(s.getPath().getName().split("=")[1]) for s in fs.listStatus(p) if "=" in s.getPath().getName())
-    return _latest_version(spark, out_dir, "catalog", ids[-1] + 1, base_docs.schema) if ids else base_docs
+    return _table(spark, out_dir, "catalog", base_docs).select(*base_docs.columns)
