@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlake.functions import clean_phone, parse_decimal, parse_mixed_date, parse_whole_number
+from martlake.functions import parse_decimal, parse_mixed_date, parse_whole_number
 from martlake.operators import cleaning, reports
 from martlake.operators import analytics as _analytics
 from martlake.operators import approx as _approx
@@ -25,7 +25,7 @@ from martlake.operators import facts as _facts
 from martlake.operators import olap as _olap
 from martlake.plans.warehouse import Warehouse, build_warehouse
 from martlake.operators.constraints import check_constraints as _check_constraints
-from martlake.operators.keys import number_rows, rank_in_table, with_file_position
+from martlake.operators.keys import left_join_on_present, number_rows, rank_in_table, with_file_position
 from martlake.operators.loads import match_or_insert
 from martlake.plans.etl import (
     LoadStopped,
@@ -139,7 +139,7 @@ def drop_orphans(spark: SparkSession, input_dir: str) -> DataFrame:
     raw = read_input(spark, input_dir, "raw_sales")
     known_c = load.customer_key_map.select(F.col("source_customer_id").alias("customer_id"), F.lit(True).alias("_kc"))
     known_p = load.product_key_map.select(F.col("source_product_id").alias("product_id"), F.lit(True).alias("_kp"))
-    r = raw.join(known_c, "customer_id", "left").join(known_p, "product_id", "left")
+    r = left_join_on_present(left_join_on_present(raw, known_c, "customer_id"), known_p, "product_id")
     kc, kp = F.col("_kc").isNotNull(), F.col("_kp").isNotNull()
     missing = F.when(kc & kp, F.lit(None).cast("string")).when(kp, "customer").when(kc, "product").otherwise("both")
     return r.select("source_file", "line_number", "customer_id", "product_id", missing.alias("missing_parent"))

@@ -107,3 +107,17 @@ def rank_in_table(df: DataFrame, order_cols: list[str], name: str, id_col: str =
     numbered = number_rows(df, list(order_cols) + [id_col], "_rank_rn")
     first = numbered.groupBy(*order_cols).agg(F.min("_rank_rn").alias(name))
     return numbered.drop("_rank_rn").join(first, list(order_cols), "left")
+
+
+def left_join_on_present(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """``df LEFT JOIN other USING (key)``, with rows whose key is NULL kept out of the join.
+
+    NULL keys never match, but a shuffle join would still send all of them to
+    one partition; they are passed through with NULL columns instead.
+    """
+    present = df.filter(F.col(key).isNotNull()).join(other, key, "left")
+    absent = df.filter(F.col(key).isNull())
+    for f in other.schema.fields:
+        if f.name != key:
+            absent = absent.withColumn(f.name, F.lit(None).cast(f.dataType))
+    return present.unionByName(absent.select(*present.columns))

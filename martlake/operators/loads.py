@@ -205,7 +205,16 @@ def tag_sales(raw_sales: DataFrame, customer_map: DataFrame, product_map: DataFr
         F.col("source_customer_id").alias("customer_id"), F.col("customer_id").alias("customer_key")
     )
     pmap = product_map.select(F.col("source_product_id").alias("product_id"), F.col("product_id").alias("product_key"))
-    r = r.join(cmap, "customer_id", "left").join(pmap, "product_id", "left")
+    # Lines missing an id cannot match; keeping them out of the joins stops all
+    # NULL keys from landing in one shuffle partition.
+    with_ids = F.col("customer_id").isNotNull() & F.col("product_id").isNotNull()
+    joined = r.filter(with_ids).join(cmap, "customer_id", "left").join(pmap, "product_id", "left")
+    partial = (
+        r.filter(~with_ids)
+        .withColumn("customer_key", F.lit(None).cast("bigint"))
+        .withColumn("product_key", F.lit(None).cast("bigint"))
+    )
+    r = joined.unionByName(partial.select(*joined.columns))
     qty = parse_whole_number("quantity")
     price = parse_money("unit_price")
     r = (

@@ -51,3 +51,12 @@ def test_number_rows_partition_independent(spark):
     a = {r["v"]: r["k"] for r in number_rows(df.repartition(3), ["v"], "k", num_partitions=2).collect()}
     b = {r["v"]: r["k"] for r in number_rows(df.repartition(11), ["v"], "k", num_partitions=9).collect()}
     assert a == b and a[0] == 1 and a[1999] == 2000
+
+
+def test_left_join_on_present_keeps_null_keys(spark):
+    from martlake.operators.keys import left_join_on_present
+
+    left = spark.createDataFrame([("a", 1), (None, 2), ("b", 3)], "k string, v int")
+    right = spark.createDataFrame([("a", 10)], "k string, w int")
+    got = sorted((r["v"], r["w"]) for r in left_join_on_present(left, right, "k").collect())
+    assert got == [(1, 10), (2, None), (3, None)]
