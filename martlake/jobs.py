@@ -535,14 +535,14 @@ def fact_incremental_load(spark: SparkSession, input_dir: str, batches: int = 4)
     root = _folder(spark, input_dir, "fact-incremental")
     days = sorted(r[0] for r in lines.select(utc_date("received_at").alias("d")).distinct().collect())
     groups = [days[i::batches] for i in range(batches)][::-1]
-    for g in groups:
+    for i, g in enumerate(groups):
         done = set(loaded_days(spark, root, g))
         todo = [d for d in g if d not in done]
         if todo:
-            load_fact_days(spark, lines, dim, root, todo)
+            load_fact_days(spark, lines, dim, root, todo, tag=f"batch-{i}")
     if groups and groups[0]:
-        load_fact_days(spark, lines, dim, root, groups[0])
-    return spark.read.parquet(root).select(*INCREMENTAL_COLUMNS)
+        load_fact_days(spark, lines, dim, root, groups[0], tag="reload-0")
+    return spark.read.parquet(f"{root}/facts").select(*INCREMENTAL_COLUMNS)
 
 
 def rollup_product_hierarchy(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -93,38 +93,45 @@ INCREMENTAL_COLUMNS = [
 
 
 def load_fact_days(spark: SparkSession, sales_lines: DataFrame, dim_product: DataFrame, fact_root: str,
-                   days: list) -> None:
+                   days: list, tag: str = "batch") -> None:
     """Load the items that arrived on ``days`` (UTC dates of ``received_at``) into the fact table.
 
-    Facts are stored under ``sale_month=<yyyymm>/load_day=<date>``: a late item
-    lands in the month of its sale, and a load replaces only the (month, day)
-    partitions it writes (dynamic partition overwrite), so loading a day again,
-    or loading days in any order, gives the same facts.  ``sale_key`` is the
-    item's id, stable across reloads.  Each loaded day is then recorded.
+    The fact table is partitioned by sale month; a late item lands in the
+    month of its sale.  Only the months the batch touches are rewritten: their
+    current rows minus this batch's items, plus the batch's facts.
+    ``sale_key`` is the item's id, so loading a day again, or loading days in
+    any order, gives the same facts.  The loaded days are then recorded.
     """
     from martlake.operators.catalog import utc_date
     from martlake.operators.facts import fact_rows
+    from martlake.sources.sinks import overwrite_partitions
 
     day_lit = [F.lit(d) for d in days]
     batch = sales_lines.withColumn("load_day", utc_date("received_at")).filter(F.col("load_day").isin(*day_lit))
-    facts = fact_rows(batch, dim_product).join(
-        batch.select("order_item_id", "load_day"), "order_item_id"
-    ).select(
+    facts = fact_rows(batch, dim_product).select(
         F.col("order_item_id").alias("sale_key"), *INCREMENTAL_COLUMNS[1:],
-        (F.col("date_key") / 100).cast("int").alias("sale_month"), F.col("load_day").cast("string").alias("load_day"),
+        (F.col("date_key") / 100).cast("int").alias("sale_month"),
     )
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        facts.write.mode("overwrite").partitionBy("sale_month", "load_day").parquet(fact_root)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    months = [r[0] for r in facts.select("sale_month").distinct().collect()]
+    if months:
+        new = facts
+        if _exists(spark, f"{fact_root.rstrip('/')}/facts"):
+            current = spark.read.parquet(f"{fact_root.rstrip('/')}/facts").filter(F.col("sale_month").isin(months))
+            kept = current.join(facts.select("sale_key"), "sale_key", "left_anti")
+            new = kept.select(*facts.columns).unionByName(facts)
+        overwrite_partitions(spark, new, f"{fact_root.rstrip('/')}/facts", "sale_month", tag)
     # Record the loaded days; repeated records of a day are harmless.
     spark.createDataFrame([(d,) for d in days], "day date").coalesce(1).write.mode("append").parquet(
         f"{fact_root.rstrip('/')}/_loaded_days"
     )
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
 def loaded_days(spark: SparkSession, fact_root: str, days: list) -> list:
     """The subset of ``days`` already loaded (for resuming a run of daily loads)."""
     path = f"{fact_root.rstrip('/')}/_loaded_days"

@@ -39,3 +39,25 @@ def commit_marker(spark: SparkSession, root: str, stage: str) -> None:
 def is_committed(spark: SparkSession, root: str, stage: str) -> bool:
     fs, p = _fs(spark, f"{root.rstrip('/')}/{_MARKER}.{stage}")
     return bool(fs.exists(p))
+
+
+def overwrite_partitions(spark: SparkSession, df: DataFrame, path: str, partition_col: str, tag: str) -> None:
+    """Replace, in place, the partitions of the table at ``path`` that ``df`` holds.
+
+    ``df`` may read the same table, so it is first written to a staging folder
+    (named by ``tag``, beside the table) and then moved in with dynamic
+    partition overwrite; partitions not in ``df`` are untouched.  The staging
+    folder, made by this call, is removed afterwards.
+    """
+    parent = path.rstrip("/").rsplit("/", 1)[0]
+    staging = f"{parent}/_staging/{tag}"
+    df.write.mode("overwrite").parquet(staging)
+    staged = spark.read.parquet(staging)
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        staged.repartition(partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(path)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    fs, p = _fs(spark, staging)
+    fs.delete(p, True)
