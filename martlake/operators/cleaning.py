@@ -15,6 +15,30 @@ from martlake.operators.keys import flag_first, with_file_position
 from martlake.schemas import RAW_TEXT_COLUMNS
 
 
+# Text tokens that spreadsheet-style exports use for a missing value.
+NULL_TOKENS = ("", "NA", "N/A", "null", "NaN", "nan", "None", "NaT")
+
+
+def normalize_nulls(df: DataFrame, columns: list[str] | None = None, tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:
+    """Turn missing-value tokens into NULL in text columns, and NaN into NULL in floating columns.
+
+    Only exact tokens are replaced; other text, including its spaces, is kept.
+    ``columns`` defaults to every string and floating-point column.
+    """
+    from pyspark.sql import types as T
+
+    out = df
+    for f in df.schema.fields:
+        if columns is not None and f.name not in columns:
+            continue
+        c = F.col(f.name)
+        if isinstance(f.dataType, T.StringType):
+            out = out.withColumn(f.name, F.when(~c.isin(*tokens), c))
+        elif isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            out = out.withColumn(f.name, F.nanvl(c, F.lit(None).cast(f.dataType)))
+    return out
+
+
 def standardize_dates(raw_sales: DataFrame) -> DataFrame:
     """Parse each sales line's ``transaction_date`` into ``sale_date`` (or NULL)."""
     return raw_sales.select(

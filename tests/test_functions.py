@@ -73,3 +73,16 @@ def test_email_keys(spark):
     assert keys[0] == keys[1] != keys[2]
     norm = one_col(spark, values, normalized_email)
     assert norm[:3] == ["jose@example.test"] * 3 and norm[3] == "zoe@x.test"
+
+
+def test_normalize_nulls(spark):
+    from martlake.operators.cleaning import normalize_nulls
+
+    df = spark.createDataFrame(
+        [("NA", 1.0, "x"), ("N/A", float("nan"), " NA"), ("ok", None, "null"), ("", 2.0, None)],
+        "a string, b double, c string",
+    )
+    got = normalize_nulls(df).collect()
+    assert [tuple(r) for r in got] == [(None, 1.0, "x"), (None, None, " NA"), ("ok", None, None), (None, 2.0, None)]
+    only_a = normalize_nulls(df, ["a"]).collect()
+    assert only_a[2]["c"] == "null"

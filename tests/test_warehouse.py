@@ -113,3 +113,16 @@ def test_incremental_load_equals_full_build(spark):
     full = jobs.build_fact_sales(spark, data_dir())
     assert inc.select("sale_key").distinct().count() == inc.count()
     assert sorted(inc.select(cols).collect()) == sorted(full.select(cols).collect())
+
+
+def test_star_slice_joins_only_named_dimensions(spark):
+    fact = spark.createDataFrame(
+        [(20240106, 1, "T1", Decimal("5.00"), 1), (20240108, 1, "T2", Decimal("7.00"), 2), (20240106, 2, "T1", Decimal("1.00"), 3)],
+        "date_key int, product_key long, order_id string, total_amount decimal(12,2), quantity_sold int",
+    )
+    dd = spark.createDataFrame([(20240106, "Saturday", True), (20240108, "Monday", False)], "date_key int, day_of_week string, is_weekend boolean")
+    dp = spark.createDataFrame([(1, "Home"), (2, "Toys")], "product_key long, category string")
+    out = olap.star_slice(fact, {"date": (dd, "date_key"), "product": (dp, "product_key")}, ["is_weekend", "category"],
+                          where=F.col("category") == "Home").collect()
+    got = {(r["is_weekend"], r["category"]): (r["total_sales"], r["total_quantity"], r["orders"]) for r in out}
+    assert got == {(True, "Home"): (Decimal("5.00"), 1, 1), (False, "Home"): (Decimal("7.00"), 2, 1)}
