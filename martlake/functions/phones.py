@@ -11,14 +11,19 @@ from martlake.functions.numbers import parse_decimal
 PHONE_PREFIX = "+91-"
 
 
-def clean_phone(c: Column | str, prefix: str = PHONE_PREFIX, digits: int = 10) -> Column:
+def clean_phone(c: Column | str, prefix: str = PHONE_PREFIX, digits: int = 10, mode: str = "number") -> Column:
     """Rewrite a phone into ``prefix`` + its last ``digits`` digits, or NULL.
 
-    The trimmed text is read as a decimal number and truncated toward zero;
-    the digits of that integer (leading zeros are lost) must number at least
-    ``digits``.  Text that is not a number -- including the already formatted
-    ``+91-…`` form or a spaced number -- gives NULL.
+    ``mode="number"`` (the shop's rule): the trimmed text is read as a decimal
+    number and truncated toward zero; the digits of that integer (leading zeros
+    are lost) must number at least ``digits``.  Text that is not a number --
+    including the already formatted ``+91-…`` form or a spaced number -- gives
+    NULL.  ``mode="digits"`` instead keeps every digit character of the text,
+    so formatted and spaced numbers are recovered too.
     """
+    if mode == "digits":
+        only = F.regexp_replace(F.col(c) if isinstance(c, str) else c, r"[^0-9]", "")
+        return F.when(F.length(only) >= digits, F.concat(F.lit(prefix), F.right(only, F.lit(digits))))
     d = parse_decimal(c)
     whole = F.when(d >= 0, F.floor(d)).otherwise(F.ceil(d))
     text = F.regexp_replace(F.abs(whole).cast("string"), r"\.0*$", "")

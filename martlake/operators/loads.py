@@ -246,13 +246,16 @@ class SalesLoad:
 
 
 def load_sales(raw_sales: DataFrame, customer_map: DataFrame, product_map: DataFrame,
-               order_base: int = 0, item_base: int = 0) -> SalesLoad:
+               order_base: int = 0, item_base: int = 0,
+               order_status: str | None = LOADED_ORDER_STATUS) -> SalesLoad:
     """Turn raw sales lines into orders and order items.
 
     One order per transaction id, numbered in transaction id text order; its
     customer and date come from its first kept line in file order; its total is
     the sum of its line subtotals.  Items are numbered by (transaction id, file
-    order).  Every order is stored as ``Completed``.
+    order).  Every order is stored with ``order_status`` (``Completed``, as the
+    shop's loader does); with ``None`` the order keeps the status its first
+    line reported, trimmed and title-cased.
     """
     tagged = materialize(tag_sales(raw_sales, customer_map, product_map), "sales_tagged")
     kept = tagged.filter(F.col("outcome").isNull())
@@ -261,14 +264,16 @@ def load_sales(raw_sales: DataFrame, customer_map: DataFrame, product_map: DataF
         .agg(
             F.min_by("customer_key", "_pos").alias("customer_id"),
             F.min_by("sale_date", "_pos").alias("order_date"),
+            F.min_by("status", "_pos").alias("_first_status"),
             F.sum("subtotal").cast("decimal(14,2)").alias("total_amount"),
             F.count(F.lit(1)).cast("int").alias("line_count"),
         )
-        .select("transaction_id", "customer_id", "order_date", "total_amount", "line_count")
+        .select("transaction_id", "customer_id", "order_date", "total_amount", "line_count", "_first_status")
     )
+    status = F.lit(order_status) if order_status is not None else F.initcap(F.trim("_first_status"))
     orders = number_rows(orders, ["transaction_id"], "order_id", start=order_base + 1).withColumn(
-        "status", F.lit(LOADED_ORDER_STATUS)
-    )
+        "status", status
+    ).drop("_first_status")
     lines = kept.withColumnRenamed("status", "source_status").join(
         orders.select(
             "transaction_id", "order_id", F.col("customer_id").alias("order_customer_id"), "order_date",

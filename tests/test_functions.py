@@ -86,3 +86,9 @@ def test_normalize_nulls(spark):
     assert [tuple(r) for r in got] == [(None, 1.0, "x"), (None, None, " NA"), ("ok", None, None), (None, 2.0, None)]
     only_a = normalize_nulls(df, ["a"]).collect()
     assert only_a[2]["c"] == "null"
+
+
+def test_phone_digits_mode(spark):
+    values = ["+91-9876543210", "98765 43210", "(0) 98765-43210", "12345", None]
+    got = one_col(spark, values, lambda c: clean_phone(c, mode="digits"))
+    assert got == ["+91-9876543210", "+91-9876543210", "+91-9876543210", None, None]

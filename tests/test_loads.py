@@ -145,3 +145,12 @@ def test_restart_after_partial_write(spark, workdir):
     assert sorted(done.sales_lines.select(cols).collect()) == sorted(single.sales_lines.select(cols).collect())
     assert sorted(done.order_items.collect()) == sorted(single.order_items.collect())
     assert sorted(done.report.collect()) == sorted(single.report.collect())
+
+
+def test_orders_can_keep_source_status(spark, tmp_path):
+    from martlake.operators.loads import load_sales
+
+    first = run_cleaning_load(spark, customers(spark), products(spark), sales(spark), stored(spark), str(tmp_path / "l"))
+    s = load_sales(sales(spark), first.customer_key_map, first.product_key_map, order_status=None)
+    got = {r["transaction_id"]: r["status"] for r in s.orders.collect()}
+    assert got == {"T1": "Cancelled", "T2": "Completed", "T6": None}
