@@ -101,9 +101,13 @@ def rank_in_table(df: DataFrame, order_cols: list[str], name: str, id_col: str =
 
     Standard ``rank`` semantics: rows with equal order values (verbatim copies
     of a line) share the rank of the first of them and the next row skips.
-    Rows are numbered in ``order_cols`` + ``id_col`` order, then each group of
-    equal order values takes its smallest number.
+    Rows are numbered in order (ties broken by ``id_col``), then each group of
+    equal order values takes its smallest number.  File order
+    (``source_file``, ``line_number``) is ranked on the numeric file position.
     """
+    if list(order_cols) == ["source_file", "line_number"]:
+        df = with_file_position(df) if "_pos" not in df.columns else df
+        order_cols = ["_pos"]
     numbered = number_rows(df, list(order_cols) + [id_col], "_rank_rn")
     first = numbered.groupBy(*order_cols).agg(F.min("_rank_rn").alias(name))
     return numbered.drop("_rank_rn").join(first, list(order_cols), "left")
