@@ -27,3 +27,16 @@ def test_catalog_filter_pushes_predicate_and_prunes_columns(spark):
     p = plan(jobs.catalog_filter(spark, data_dir()))
     assert "PushedFilters: [IsNotNull(category), IsNotNull(price), EqualTo(category,Electronics)" in p
     assert "ReadSchema: struct<product_id:string,name:string,category:string,price:decimal(10,2),stock:int>" in p
+
+
+def test_cleaning_load_has_no_python_in_plan(spark):
+    from martlake.operators.loads import tag_sales
+    from martlake.sources.tables import read_input
+
+    raw = read_input(spark, data_dir(), "raw_sales")
+    cmap = spark.createDataFrame([("C1", 1)], "source_customer_id string, customer_id long")
+    pmap = spark.createDataFrame([("P1", 1)], "source_product_id string, product_id long")
+    p = tag_sales(raw, cmap, pmap)._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in p
+    # the first-copy aggregation is hash-based on the numeric file position
+    assert "HashAggregate" in p and "SortAggregate" not in p
