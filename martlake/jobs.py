@@ -1,8 +1,11 @@
 """Named jobs of the shop, each a function of (spark, input_dir) returning a DataFrame.
 
 ``input_dir`` holds the input tables as ``<name>.parquet``.  Jobs that need the
-cleaning load or the warehouse run it once per session and input folder and
-reuse its written tables (under the session's ``spark.checkpoint.dir``).
+cleaning load or the warehouse build them once and reuse the written tables.
+They live under the session's ``spark.checkpoint.dir`` in folders keyed by a
+fingerprint of the input files (names, sizes, modification times, taken once per
+process) and of this package's code, so a later session on unchanged inputs
+and code reuses the committed stages instead of recomputing them.
 """
 
 from __future__ import annotations
