@@ -27,41 +27,34 @@ def email_variant_groups(raw_customers: DataFrame, stored_customers: DataFrame)
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Smallest member id of each member's component in a bipartite member–key graph.
 
-    ``edges`` has columns ``member`` (bigint) and ``key`` (string): members
-    sharing a key are linked.  Each round propagates labels through the keys
-    (key label = min of its members' labels, member label = min of its keys'
-    labels) and then jumps pointers (label = min(label, label of label)), so
-    long chains shorten quickly.  Rounds stop when no label changes.  Each
-    round is materialized to the shared scratch area, so lineage stays short
-    and lost executors only recompute one round; the aggregations combine
-    map-side, so a key shared by a large share of the members costs one partial
-    minimum per task.
+    ``edges`` has columns ``member`` (bigint) and ``key``: members sharing a key are
+    linked.  Each round finds the smallest label within reach of every member
+    (through its keys), hands it also to the root the member points to, and then
+    follows labels once.  Whole groups move at a time, so the number of rounds
+    grows with the logarithm of a chain's length, whatever the order of its ids.
+    Rounds end when no label changes.  Each one is materialized to the shared scratch
+    area, so a lost executor recomputes one round at most; the aggregations combine
+    map-side, so a key shared by many members costs one partial minimum per task.
     """
     e = materialize(edges.select("member", "key").distinct(), "cc_edges")
-    labels = materialize(e.select("member").distinct().withColumn("label", F.col("member")), "cc_labels")
-    for _ in range(max_rounds):
+    # Round one needs no labels yet: a member's label is its own id.
+    key_label = e.groupBy("key").agg(F.min("member").alias("klabel"))
+    labels = materialize(e.join(key_label, "key").groupBy("member").agg(F.min("klabel").alias("label")), "cc_labels")
+    while True:
         key_label = e.join(labels, "member").groupBy("key").agg(F.min("label").alias("klabel"))
-        prop = e.join(key_label, "key").groupBy("member").agg(F.min("klabel").alias("plabel"))
-        step = materialize(
-            labels.join(prop, "member", "left").select(
-                "member", F.col("label").alias("old"), F.least("label", F.coalesce("plabel", "label")).alias("l1")
-            ),
-            "cc_step",
-        )
-        hop = step.select(F.col("member").alias("l1"), F.col("l1").alias("l2"))
-        new = materialize(
-            step.join(hop, "l1", "left").select(
-                "member", F.least("l1", F.coalesce("l2", "l1")).alias("label"), "old"
-            ).withColumn("changed", F.col("label") < F.col("old")),
-            "cc_labels",
-        )
-        labels = new.select("member", "label")
-        if new.filter("changed").limit(1).count() == 0:
+        reached = e.join(key_label, "key").groupBy("member").agg(F.min("klabel").alias("reached"))
+        near = materialize(labels.join(reached, "member"), "cc_near")
+        if near.where("reached < label").isEmpty() and labels.join(
+                labels.select(F.col("member").alias("label"), F.col("label").alias("up")), "label").where("up < label").isEmpty():
             return labels
-    raise RuntimeError(f"labels did not converge in {max_rounds} rounds")
+        handed = near.groupBy(F.col("label").alias("member")).agg(F.min("reached").alias("handed"))
+        step = materialize(near.join(handed, "member", "left").select(
+            "member", F.least("label", "reached", "handed").alias("label")), "cc_step")  # least skips missing values
+        up = step.select(F.col("member").alias("label"), F.col("label").alias("up"))
+        labels = materialize(step.join(up, "label", "left").select("member", F.least("label", "up").alias("label")), "cc_labels")
 
 
 def customer_identity_clusters(ranked: DataFrame) -> DataFrame:
