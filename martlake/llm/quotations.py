@@ -37,14 +37,14 @@ def _passage(line: Column) -> Column:
 
 
 def answered_messages(messages: DataFrame) -> DataFrame:
-    """``message_id`` and the ``parent_id`` it answers, for messages that quote an earlier one."""
+    """``message_id`` and the ``parent_id`` it answers, for messages that quote one sent before them."""
     lines = messages.select("message_id", "sent", F.explode("lines").alias("l")).where(F.trim("l.line") != "").select(
         "message_id", "sent", F.col("l.level").alias("level"), _passage(F.col("l.line")).alias("passage"), F.length("l.line").alias("size"))
     moment = F.struct("sent", "message_id")
     origin = lines.where("level = 0").groupBy("passage").agg(F.min(moment).alias("origin"))
     # A passage quoted at several places of a message counts once for each level.
     quoted = lines.where("level > 0").groupBy("message_id", "sent", "level", "passage").agg(F.max("size").alias("size"))
-    votes = quoted.join(origin, "passage").where(F.col("origin") < moment).groupBy("message_id", "level", "origin").agg(
+    votes = quoted.join(origin, "passage").where(F.col("origin.sent") < F.col("sent")).groupBy("message_id", "level", "origin").agg(
         F.sum("size").alias("size"))
     closest = F.struct(F.col("level"), (-F.col("size")).alias("less"), F.col("origin"))
     return votes.groupBy("message_id").agg(F.min(closest).alias("best")).select("message_id", F.col("best.origin.message_id").alias("parent_id"))
@@ -55,14 +55,15 @@ def conversation_roots(links: DataFrame) -> DataFrame:
 
     Every round doubles the steps a message has looked up, until all have arrived.
     """
-    ways = materialize(links.select("message_id", F.col("parent_id").alias("root"), F.lit(1).cast("bigint").alias("steps")), "reply_links")
-    while True:
+    ways = materialize(links.select("message_id", F.col("parent_id").alias("root"), F.lit(1).cast("bigint").alias("steps"),
+                                    F.lit(True).alias("moving")), "reply_links")
+    while not ways.where("moving").isEmpty():
         above = ways.select(F.col("message_id").alias("root"), F.col("root").alias("_next"), F.col("steps").alias("_more"))
-        ways = materialize(ways.join(above, "root", "left").select(
+        moved = ways.where("moving").join(above, "root", "left").select(
             "message_id", F.coalesce("_next", "root").alias("root"), (F.col("steps") + F.coalesce("_more", F.lit(0))).alias("steps"),
-            F.col("_next").isNotNull().alias("moved")), "reply_links")
-        if ways.where("moved").isEmpty():
-            return ways.drop("moved")
+            F.col("_next").isNotNull().alias("moving"))
+        ways = materialize(ways.where("NOT moving").unionByName(moved), "reply_links")
+    return ways.drop("moving")
 
 
 def link_quotations(messages: DataFrame) -> DataFrame:
