@@ -189,7 +189,8 @@ def similar_documents(documents: DataFrame, n: int = 3, percent: int = 90, block
 
     sizes = families.groupBy("label").agg((F.floor((F.count("*") - 1) / block) + 1).cast("int").alias("blocks"))
     members = families.join(sizes, "label").withColumnRenamed("label", "family")
-    texts = materialize(members.join(documents.select(F.col("doc_id").alias("member"), "text"), "member"), "family_texts")
+    # The number of members has no bound, so they are never broadcast, whatever a small input would allow.
+    texts = materialize(members.hint("merge").join(documents.select(F.col("doc_id").alias("member"), "text"), "member"), "family_texts")
     texts = texts.withColumn("known", F.col("member"))
     part = lambda column, blocks: F.pmod(F.xxhash64("member", F.lit(column)), blocks).cast("int")
     every = lambda blocks: F.sequence(F.lit(0), blocks - 1)
