@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import re
 from collections.abc import Iterator
+from struct import pack
 from zlib import crc32
 
 import numpy as np
@@ -30,6 +31,10 @@ _PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 _UNCLEAR_SPACE = re.compile(r" (?:\s|\Z)")
 
 
+def _bytes_of(ids: list[int]) -> bytes:
+    return pack(f"<{len(ids)}I", *ids)
+
+
 class ByteEncoder:
     """Byte-level BPE ids of whole texts, remembering the ids of frequent words.
 
@@ -40,18 +45,16 @@ class ByteEncoder:
     def __init__(self, ranks: bytes):
         table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
         self.library = tiktoken.Encoding("ranks", pat_str=_PATTERN, mergeable_ranks=table, special_tokens=SPECIAL)
-        self.after_space = Memo(lambda word: self._ids(" " + word), limit=400_000)
-
-    def _ids(self, text: str) -> bytes:
-        return np.array(self.library.encode(text, allowed_special="all"), "<u4").tobytes()
+        ordinary = self.library.encode_ordinary
+        self.after_space = Memo(lambda word: _bytes_of(ordinary(" " + word)), limit=400_000)
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit numbers."""
         if _UNCLEAR_SPACE.search(text) or any(special in text for special in SPECIAL):
-            return self._ids(text)
+            return _bytes_of(self.library.encode(text, allowed_special="all"))
         first, *rest = text.split(" ")
         known = self.after_space
-        return self._ids(first) + b"".join([known[word] for word in rest])
+        return _bytes_of(self.library.encode_ordinary(first)) + b"".join([known[word] for word in rest])
 
 
 def bm25_postings(ids: list[np.ndarray], k1: float = 1.2, b: float = 0.75) -> tuple[np.ndarray, ...]:
