@@ -57,13 +57,17 @@ def _announced(name: str, attributes: str) -> bool:
     return any(_ASIDE_NAME.search(w) and not _NOT_ASIDE.search(w) for w in words)
 
 
+# Before anything is learned: what running text is made of costs little.
+_TEXT_TAGS = dict.fromkeys("p h1 h2 h3 h4 h5 h6 b i em strong span br blockquote code pre".split(), -0.1) | {"li": -0.5, "a": -0.5}
+
+
 @dataclass
 class Weights:
     """Score of a word, and of each tag name; ``other`` is for tags never seen."""
 
     word: float = 1.0
     other: float = -3.0
-    tags: dict[str, float] = field(default_factory=dict)
+    tags: dict[str, float] = field(default_factory=_TEXT_TAGS.copy)
 
 
 def _tokens(html: str) -> list[tuple[str, str, bool, str]]:
@@ -121,7 +125,7 @@ def learn_weights(pages: list[str]) -> Weights:
         return Weights()
     odds = lambda name: log((inside[name] + 1) / (outside[name] + 1))
     return Weights(word=min(3.0, max(0.5, odds(""))),
-                   tags={name: -min(3.0, max(0.1, 1 - odds(name))) for name in {*inside, *outside} if name})
+                   tags=_TEXT_TAGS | {name: -min(3.0, max(0.1, 1 - odds(name))) for name in {*inside, *outside} if name})
 
 
 def main_text(html: str, weights: Weights) -> str:
