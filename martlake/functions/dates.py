@@ -12,10 +12,10 @@ DATE_FORMATS = ("yyyy-M-d", "d/M/yyyy", "M-d-yyyy", "M/d/yyyy")
 
 # Each layout as a full-text pattern capturing (year, month, day).
 _LAYOUTS = {
-    "yyyy-M-d": (r"^(\d{4})-(\d{1,2})-(\d{1,2})$", (1, 2, 3)),
-    "d/M/yyyy": (r"^(\d{1,2})/(\d{1,2})/(\d{4})$", (3, 2, 1)),
-    "M-d-yyyy": (r"^(\d{1,2})-(\d{1,2})-(\d{4})$", (3, 1, 2)),
-    "M/d/yyyy": (r"^(\d{1,2})/(\d{1,2})/(\d{4})$", (3, 1, 2)),
+    "yyyy-M-d": (r"^(\d{4})-(\d{1,2})-(\d{1,2})\z", (1, 2, 3)),
+    "d/M/yyyy": (r"^(\d{1,2})/(\d{1,2})/(\d{4})\z", (3, 2, 1)),
+    "M-d-yyyy": (r"^(\d{1,2})-(\d{1,2})-(\d{4})\z", (3, 1, 2)),
+    "M/d/yyyy": (r"^(\d{1,2})/(\d{1,2})/(\d{4})\z", (3, 1, 2)),
 }
 
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Wide enough for any id-like or money value in the exports; six fraction
-# digits keep exponent forms such as 9.87654321E9 exact.
-WIDE_DECIMAL = "decimal(38,6)"
+# Wide enough for any amount in the exports, with enough fraction digits that
+# reading a number never rounds it to the next cent or whole number.
+WIDE_DECIMAL = "decimal(38,18)"
 
 
 def _col(c: Column | str) -> Column:

@@ -24,7 +24,7 @@ def clean_phone(c: Column | str, prefix: str = PHONE_PREFIX, digits: int = 10, m
     if mode == "digits":
         only = F.regexp_replace(F.col(c) if isinstance(c, str) else c, r"[^0-9]", "")
         return F.when(F.length(only) >= digits, F.concat(F.lit(prefix), F.right(only, F.lit(digits))))
-    d = parse_decimal(c)
-    whole = F.when(d >= 0, F.floor(d)).otherwise(F.ceil(d))
-    text = F.regexp_replace(F.abs(whole).cast("string"), r"\.0*$", "")
+    whole = lambda d: F.regexp_extract(d.cast("string"), r"^-?0*(\d+)", 1)
+    # Numbers of more than 20 digits only fit with fewer fraction digits.
+    text = F.coalesce(whole(parse_decimal(c)), whole(parse_decimal(c, "decimal(38,0)")))
     return F.when(F.length(text) >= digits, F.concat(F.lit(prefix), F.right(text, F.lit(digits))))

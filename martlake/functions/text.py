@@ -28,14 +28,13 @@ def title_case(c: Column | str) -> Column:
 def _accent_table() -> tuple[str, str]:
     """Characters with a one-letter base form, built from Unicode decomposition.
 
-    Covers Latin-1 Supplement, Latin Extended-A/B and Latin Extended Additional;
-    a character maps to its decomposition with combining marks removed when
-    that leaves exactly one character.
+    A letter maps to its decomposition with combining marks removed when that
+    leaves exactly one character.
     """
     src, dst = [], []
-    for cp in list(range(0x00C0, 0x0250)) + list(range(0x1E00, 0x1F00)):
+    for cp in range(0x00C0, 0xD800):
         ch = chr(cp)
-        base = "".join(b for b in unicodedata.normalize("NFKD", ch) if not unicodedata.combining(b))
+        base = "".join(b for b in unicodedata.normalize("NFD", ch) if not unicodedata.combining(b))
         if len(base) == 1 and base != ch:
             src.append(ch)
             dst.append(base)
@@ -46,8 +45,8 @@ _ACCENTED, _PLAIN = _accent_table()
 
 
 def fold_accents(c: Column | str) -> Column:
-    """Replace accented Latin letters by their base letter (``é`` → ``e``)."""
-    return F.translate(_col(c), _ACCENTED, _PLAIN)
+    """Replace accented letters by their base letter (``é`` → ``e``), however the accent is stored."""
+    return F.translate(F.regexp_replace(_col(c), r"\p{M}+", ""), _ACCENTED, _PLAIN)
 
 
 def email_match_key(c: Column | str) -> Column:

@@ -19,7 +19,7 @@ def _empty_reviews() -> Column:
 
 def review_count(reviews: str = "reviews") -> Column:
     """Number of review elements; 0 when the array is missing."""
-    return F.coalesce(F.size(reviews), F.lit(0)).cast("int")
+    return F.coalesce(F.array_size(reviews), F.lit(0)).cast("int")
 
 
 def rated(reviews: str = "reviews") -> Column:
@@ -45,7 +45,7 @@ def catalog_import(docs: DataFrame) -> DataFrame:
         "product_id", "name", "category", "price",
         review_count().alias("review_count"),
         F.size(rated()).cast("int").alias("rated_reviews"),
-        F.coalesce(F.size(F.map_keys("specifications")), F.lit(0)).cast("int").alias("spec_count"),
+        F.coalesce(F.array_size(F.map_keys("specifications")), F.lit(0)).cast("int").alias("spec_count"),
         valid.alias("valid"),
     )
 
@@ -99,7 +99,9 @@ def last_reviews(docs: DataFrame, n: int = 1) -> DataFrame:
 
 def category_prices(docs: DataFrame) -> DataFrame:
     """Mean price (half-even, 2 places) and documents per category, by unrounded mean descending."""
-    g = docs.groupBy("category").agg(F.avg("price").alias("_avg"), F.count(F.lit(1)).alias("product_count"))
+    # ``avg`` keeps six places only, which can round a mean onto a tie.
+    mean = F.try_divide(F.sum("price").cast("decimal(27,2)"), F.count("price").cast("decimal(10,0)"))
+    g = docs.groupBy("category").agg(mean.alias("_avg"), F.count(F.lit(1)).alias("product_count"))
     return g.orderBy(F.col("_avg").desc_nulls_last(), "category").select(
         "category", F.bround("_avg", 2).cast("double").alias("avg_price"), "product_count"
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from martlake.operators.catalog import utc_date
 from martlake.functions import date_key
 from martlake.operators.keys import number_rows
 from martlake.operators.reports import full_name
@@ -105,7 +106,7 @@ def scd2_versions(product_changes: DataFrame) -> DataFrame:
     """
     tie = F.struct("changed_at", "unit_price", "stock_quantity", "category", "subcategory", "product_name")
     daily = (
-        product_changes.withColumn("day", F.to_date("changed_at"))
+        product_changes.withColumn("day", utc_date("changed_at"))
         .groupBy("product_id", "day")
         .agg(F.max_by(F.struct("product_name", "category", "subcategory", "unit_price", "stock_quantity"), tie).alias("s"))
         .select(

@@ -51,7 +51,7 @@ def top_products(fact: DataFrame, dim_product: DataFrame, k: int = 10) -> DataFr
     if total is None or total == 0:
         pct = F.lit(None).cast("decimal(5,2)")
     else:
-        pct = F.round(F.col("revenue").cast("decimal(38,6)") * 100 / F.lit(total).cast("decimal(38,6)"), 2).cast("decimal(5,2)")
+        pct = F.round(F.col("revenue").cast("decimal(24,2)") * 100 / F.lit(total).cast("decimal(22,2)"), 2).cast("decimal(5,2)")
     return (
         top.join(dim_product.select("product_key", "product_name", "category"), "product_key", "left")
         .select("product_key", "product_name", "category", "units_sold", "revenue", pct.alias("revenue_percentage"))

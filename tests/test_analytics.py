@@ -3,6 +3,7 @@ import itertools
 import random
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from martlake import jobs
@@ -75,6 +76,16 @@ def test_identity_clusters_brute_force(spark):
         assert got[(r[3], r[4])] == (min(seq[j] for j in members), len(members))
 
 
+@pytest.mark.parametrize("order", ["shuffled", "descending"])
+def test_components_of_long_chains(spark, order):
+    ids = list(range(2, 1201))
+    random.Random(8).shuffle(ids) if order == "shuffled" else ids.reverse()
+    chain = [1, *ids]
+    edges = [(member, k) for k, pair in enumerate(zip(chain, chain[1:])) for member in pair] + [(5000, -1), (4000, -1), (9000, -2)]
+    found = identity.connected_components(spark.createDataFrame(edges, "member long, key long")).collect()
+    assert {r["member"]: r["label"] for r in found} == {**dict.fromkeys(chain, 1), 4000: 4000, 5000: 4000, 9000: 9000}
+
+
 def test_approximations_within_bounds(spark):
     d = data_dir()
     orders = jobs.cleaning_load(spark, d).orders
