@@ -155,7 +155,7 @@ def identify_language(text: Column, model: ChainModel) -> Column:
                     scores.append(score)
             yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
 
-    return run(text)
+    return run.asNondeterministic()(text)  # else a filter on the result would compute it a second time
 
 
 def _label(texts: list[str], model: ChainModel, known: Memo) -> list[tuple[str, float]]:
