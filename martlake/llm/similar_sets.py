@@ -143,10 +143,10 @@ def _linked_within(rows: DataFrame, keys: list[str], n: int, percent: int) -> Da
         table = table.drop_duplicates("member")
         sets = [ngram_set(text, n) for text in table["text"]]
         labels = SignatureTree(sets, percent, table["known"].to_numpy()).link()
-        name = ":".join(map(str, group))
-        return pd.DataFrame({"member": table["member"], "key": [f"{name}:{x}" for x in labels]})
+        return pd.DataFrame({"member": table["member"], "key": [f"{group[0]}:{x}" for x in labels]})
 
-    return rows.groupBy(*keys).applyInPandas(join, "member bigint, key string")
+    # One column for all keys: rows that a join has dealt out by family are dealt out anew by block.
+    return rows.withColumn("group", F.concat_ws(":", *keys)).groupBy("group").applyInPandas(join, "member bigint, key string")
 
 
 def similar_documents(documents: DataFrame, n: int = 3, percent: int = 90, block: int = 1500) -> DataFrame:
