@@ -46,7 +46,7 @@ class ByteEncoder:
         table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
         self.library = tiktoken.Encoding("ranks", pat_str=_PATTERN, mergeable_ranks=table, special_tokens=SPECIAL)
         ordinary = self.library.encode_ordinary
-        self.after_space = Memo(lambda word: _bytes_of(ordinary(" " + word)), limit=400_000)
+        self.after_space = Memo(lambda word: _bytes_of(ordinary(" " + word)), limit=250_000)
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit numbers."""
@@ -140,7 +140,7 @@ def _powers_of_two(pieces: list[tuple[int, int, int]]) -> Iterator[list[tuple[in
             yield sequence
 
 
-def pack_documents(documents: DataFrame, ranks: bytes, end_id: int = 1, shard_tokens: int = 3_000_000,
+def pack_documents(documents: DataFrame, ranks: bytes, end_id: int = 1, shard_tokens: int = 2_000_000,
                    with_ids: bool = False) -> DataFrame:
     """Pack all ``documents`` (``doc_id``, ``text``) into sequences of at most ``WINDOW`` ids.
 
