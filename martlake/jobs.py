@@ -26,6 +26,7 @@ from martlake.operators import dimensions as _dims
 from martlake.operators import identity as _identity
 from martlake.operators import facts as _facts
 from martlake.operators import olap as _olap
+from martlake.operators import planning as _planning
 from martlake.plans.warehouse import Warehouse, build_warehouse
 from martlake.operators.constraints import check_constraints as _check_constraints
 from martlake.operators.keys import left_join_on_present, number_rows, rank_in_table, with_file_position
@@ -37,8 +38,9 @@ from martlake.plans.etl import (
     reject_quarantine,
     run_cleaning_load,
 )
-from martlake.session import CODE_FINGERPRINT, input_fingerprint, shared_dir
-from martlake.sources.sinks import commit_marker, is_committed
+from martlake.schemas import RAW_TEXT_COLUMNS
+from martlake.session import CODE_FINGERPRINT, input_fingerprint, new_scratch_path, shared_dir, table_path
+from martlake.sources.sinks import commit_marker, is_committed, write_table
 from martlake.sources.tables import read_input, with_row_id
 
 _LOADS: dict[tuple, LoadTables] = {}
@@ -104,6 +106,17 @@ def raw_sales_scan(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def normalize_missing_values(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every missing-value token of the raw exports; the exports are written anew with NULL in its place."""
+    folder = new_scratch_path(spark, "exports-with-nulls")
+    found = []
+    for source, columns in RAW_TEXT_COLUMNS.items():
+        raw = read_input(spark, input_dir, f"raw_{source}")
+        write_table(cleaning.normalize_nulls(raw, columns), folder, f"raw_{source}")
+        found.append(cleaning.missing_value_tokens(raw, source))
+    return found[0].unionByName(found[1]).unionByName(found[2])
+
+
 def standardize_dates(spark: SparkSession, input_dir: str) -> DataFrame:
     return cleaning.standardize_dates(read_input(spark, input_dir, "raw_sales"))
 
@@ -292,7 +305,12 @@ def warehouse(spark: SparkSession, input_dir: str) -> Warehouse:
 
 
 def _dim_product(spark: SparkSession, input_dir: str) -> DataFrame:
-    return warehouse(spark, input_dir).dim_product
+    """The product dimension, which needs the product changes only; written once."""
+    folder = _folder(spark, input_dir, "dim-product")
+    if not is_committed(spark, folder, "dim_product"):
+        write_table(_dims.scd2_merge(read_input(spark, input_dir, "product_changes")), folder, "dim_product")
+        commit_marker(spark, folder, "dim_product")
+    return spark.read.parquet(table_path(folder, "dim_product"))
 
 
 def build_dim_date(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -305,10 +323,12 @@ def build_dim_customer(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def scd1_merge(spark: SparkSession, input_dir: str) -> DataFrame:
-    return _dims.scd1_merge(
+    """The customer dimension after its changes, written as a new version of the table."""
+    merged = _dims.scd1_merge(
         build_dim_customer(spark, input_dir), read_input(spark, input_dir, "customer_changes"),
         read_input(spark, input_dir, "city_states"),
     )
+    return write_table(merged, new_scratch_path(spark, "dim-customer-version"), "dim_customer")
 
 
 def scd2_merge(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -510,6 +530,29 @@ def market_basket_pairs(spark: SparkSession, input_dir: str) -> DataFrame:
     return _baskets.market_basket_pairs(cleaning_load(spark, input_dir).sales_lines)
 
 
+def cross_sell_suggestions(spark: SparkSession, input_dir: str) -> DataFrame:
+    return _planning.cross_sell_suggestions(
+        cleaning_load(spark, input_dir).sales_lines, market_basket_pairs(spark, input_dir)
+    )
+
+
+def stock_cover(spark: SparkSession, input_dir: str) -> DataFrame:
+    load = cleaning_load(spark, input_dir)
+    return _planning.stock_cover(load.products, load.sales_lines)
+
+
+def region_brand_trend(spark: SparkSession, input_dir: str) -> DataFrame:
+    w = warehouse(spark, input_dir)
+    return _planning.region_brand_trend(w.fact_sales, w.dim_customer, w.dim_product, _docs(spark, input_dir))
+
+
+def product_source_comparison(spark: SparkSession, input_dir: str) -> DataFrame:
+    load = cleaning_load(spark, input_dir)
+    return _planning.product_source_comparison(
+        load.products, load.product_key_map, _docs(spark, input_dir), _dim_product(spark, input_dir)
+    )
+
+
 def email_variant_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     return _identity.email_variant_groups(
         read_input(spark, input_dir, "raw_customers"), read_input(spark, input_dir, "stored_customers")

@@ -15,8 +15,11 @@ from martlake.operators.keys import flag_first, with_file_position
 from martlake.schemas import RAW_TEXT_COLUMNS
 
 
-# Text tokens that spreadsheet-style exports use for a missing value.
-NULL_TOKENS = ("", "NA", "N/A", "null", "NaN", "nan", "None", "NaT")
+# Texts that stand for a missing value in exports of spreadsheets and data frames.
+NULL_TOKENS = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA",
+    "NULL", "NaN", "None", "n/a", "nan", "null",
+)
 
 
 def normalize_nulls(df: DataFrame, columns: list[str] | None = None, tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:
@@ -39,6 +42,17 @@ def normalize_nulls(df: DataFrame, columns: list[str] | None = None, tokens: tup
     return out
 
 
+def missing_value_tokens(df: DataFrame, source: str, tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:
+    """One row per missing-value token in the text columns of a raw export, with its place."""
+    cells = F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("token")) for c in RAW_TEXT_COLUMNS[source]
+    ])
+    found = F.explode(F.filter(cells, lambda cell: cell["token"].isin(*tokens)))
+    return df.select(F.lit(source).alias("source"), "source_file", "line_number", found.alias("cell")).select(
+        "source", "source_file", "line_number", "cell.*"
+    )
+
+
 def standardize_dates(raw_sales: DataFrame) -> DataFrame:
     """Parse each sales line's ``transaction_date`` into ``sale_date`` (or NULL)."""
     return raw_sales.select(

@@ -257,6 +257,8 @@ def load_sales(raw_sales: DataFrame, customer_map: DataFrame, product_map: DataF
     shop's loader does); with ``None`` the order keeps the status its first
     line reported, trimmed and title-cased.
     """
+    if "received_at" not in raw_sales.columns:  # files on disk don't say when a line arrived
+        raw_sales = raw_sales.withColumn("received_at", F.lit(None).cast("timestamp"))
     tagged = materialize(tag_sales(raw_sales, customer_map, product_map), "sales_tagged")
     kept = tagged.filter(F.col("outcome").isNull())
     orders = (

@@ -24,6 +24,9 @@ from martlake.operators.loads import (
     load_sales,
     raw_row_json,
 )
+from martlake.operators.cleaning import normalize_nulls
+from martlake.schemas import RAW_TEXT_COLUMNS
+from martlake.sources.files import read_csv_text
 from martlake.sources.sinks import commit_marker, is_committed, write_table
 
 STAGES = ("customers", "products", "sales", "report")
@@ -209,22 +212,13 @@ def _max(df: DataFrame, col: str) -> int:
     return int(v) if v is not None else 0
 
 
-def read_load(spark: SparkSession, out_dir: str) -> LoadTables:
-    """Open the tables of a finished load."""
-    outcomes = (
-        _read(spark, out_dir, "outcomes_customers")
-        .unionByName(_read(spark, out_dir, "outcomes_products"))
-        .unionByName(_read(spark, out_dir, "outcomes_sales"))
-    )
-    return LoadTables(
-        root=out_dir,
-        customers=_read(spark, out_dir, "customers"),
-        customer_key_map=_read(spark, out_dir, "customer_key_map"),
-        products=_read(spark, out_dir, "products"),
-        product_key_map=_read(spark, out_dir, "product_key_map"),
-        orders=_read(spark, out_dir, "orders"),
-        order_items=_read(spark, out_dir, "order_items"),
-        sales_lines=_read(spark, out_dir, "sales_lines"),
-        outcomes=outcomes,
-        report=_read(spark, out_dir, "quality_report"),
-    )
+def load_csv_exports(spark: SparkSession, csv_dir: str, stored_customers: DataFrame, out_dir: str) -> LoadTables:
+    """Run the cleaning load on CSV files in the folders ``customers``, ``products`` and ``sales`` of ``csv_dir``.
+
+    Fields that hold a missing-value token are NULL; all other text is kept as it is.
+    """
+    raw = [
+        normalize_nulls(read_csv_text(spark, f"{csv_dir.rstrip('/')}/{source}", RAW_TEXT_COLUMNS[source]), RAW_TEXT_COLUMNS[source])
+        for source in SOURCES
+    ]
+    return run_cleaning_load(spark, *raw, stored_customers, out_dir)

@@ -60,7 +60,8 @@ def build_warehouse(spark: SparkSession, orders: DataFrame, customers: DataFrame
             "sale_month", (F.col("date_key") / 100).cast("int")
         )
         fact = write_table(fact, out_dir, "fact_sales", partition_by=["sale_month"])
-        orphans = orphan_key_count(fact, dim_date, dim_customer, dim_product).first()["orphan_keys"]
+        checked = write_table(orphan_key_count(fact, dim_date, dim_customer, dim_product), out_dir, "orphan_keys")
+        orphans = checked.first()["orphan_keys"]
         if orphans:
             raise UnresolvedFactKeys(f"{orphans} facts reference missing dimension keys")
         commit_marker(spark, out_dir, "warehouse")
@@ -73,7 +74,7 @@ def open_warehouse(spark: SparkSession, out_dir: str) -> Warehouse:
 
     dim_date, dim_customer, dim_product = read("dim_date"), read("dim_customer"), read("dim_product")
     fact = read("fact_sales")
-    orphans = orphan_key_count(fact, dim_date, dim_customer, dim_product)
+    orphans = read("orphan_keys")
     counts = [
         dim_date.agg(F.lit("dim_date").alias("table_name"), F.count(F.lit(1)).alias("row_count")),
         dim_customer.agg(F.lit("dim_customer").alias("table_name"), F.count(F.lit(1)).alias("row_count")),

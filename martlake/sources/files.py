@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martlake.schemas import PRODUCT_DOCS
+from martlake.session import materialize
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
@@ -14,9 +17,10 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFra
 
     Adds ``source_file`` (the file name) and ``line_number`` (1-based data line
     within the file), which downstream jobs use as the file order.  Empty fields
-    are NULL; nothing is trimmed.  Line numbers are taken from the scan position
-    within each file, so each file must be read by one task (``multiLine`` keeps
-    a file unsplit).
+    are NULL; nothing is trimmed.  Quoted fields may hold commas, line breaks and
+    doubled quotes; as only a reader from the start can tell where such a field
+    ends, each file is read by one task.  Its rows then have consecutive scan
+    positions, from which the line numbers follow without sorting.
     """
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
     df = (
@@ -25,15 +29,17 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFra
         .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("escape", '"')
         .option("mode", "PERMISSIVE")
         .csv(path)
         .withColumn("source_file", F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1))
         .withColumn("_pos", F.monotonically_increasing_id())
     )
-    from pyspark.sql import Window
-
-    w = Window.partitionBy("source_file").orderBy("_pos")
-    return df.withColumn("line_number", F.row_number().over(w).cast("int")).drop("_pos")
+    lines = materialize(df, "csv_lines")
+    starts = lines.groupBy("source_file").agg(F.min("_pos").alias("_start"))
+    return lines.join(starts, "source_file").select(
+        *columns, "source_file", (F.col("_pos") - F.col("_start") + 1).cast("int").alias("line_number")
+    )
 
 
 def _as_text_times(t: T.DataType) -> T.DataType:
@@ -61,15 +67,17 @@ def _cast_times(c, t: T.DataType):
 def read_catalog_json(spark: SparkSession, path: str, schema: T.StructType = PRODUCT_DOCS) -> DataFrame:
     """Read product documents with an explicit nested schema.
 
-    Accepts both a top-level JSON array per file and one document per line:
-    a line-delimited read is splittable, and files starting with ``[`` are read
-    whole with ``multiLine`` (an array file cannot be split).  Instants may be
-    written as a date only (``2024-01-15``) or as a full ISO-8601 time.
+    Each file holds either a JSON array or one document per line.  Only an array
+    has lines that start with ``[``; such files are read whole, as they can't be
+    split, and the others line by line.  Instants may be written as a date only
+    (``2024-01-15``) or as a full ISO-8601 time.
     """
-    first = spark.read.text(path).limit(1).collect()
-    head = first[0][0].lstrip() if first else ""
+    opens_array = F.startswith(F.ltrim("value"), F.lit("["))
+    files = spark.read.text(path).groupBy(F.input_file_name().alias("file")).agg(F.max(opens_array).alias("whole")).collect()
     reader = spark.read.schema(_as_text_times(schema))
-    if head.startswith("["):
-        reader = reader.option("multiLine", True)
-    raw = reader.json(path)
+    raw = spark.createDataFrame([], _as_text_times(schema))
+    for whole in (False, True):
+        chosen = [unquote(f["file"]) for f in files if f["whole"] == whole]
+        if chosen:
+            raw = raw.unionByName(reader.option("multiLine", whole).json(chosen))
     return raw.select(*[_cast_times(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martlake.session import table_path
 
@@ -16,6 +17,15 @@ def _fs(spark: SparkSession, path: str):
     return fs, hpath
 
 
+def gathered(df: DataFrame, *columns: str) -> DataFrame:
+    """``df`` dealt out by ``columns`` before a partitioned write.
+
+    Each folder gets few files, and adaptive execution splits the rows of a
+    large one over as many tasks as their size asks for.
+    """
+    return df.hint("rebalance", *[F.col(c) for c in columns])
+
+
 def write_table(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None,
                 mode: str = "overwrite") -> DataFrame:
     """Write ``df`` as ``<root>/<name>.parquet`` and return the written table.
@@ -24,7 +34,7 @@ def write_table(df: DataFrame, root: str, name: str, partition_by: list[str] | N
     """
     w = df.write.mode(mode)
     if partition_by:
-        w = w.partitionBy(*partition_by)
+        w = gathered(df, *partition_by).write.mode(mode).partitionBy(*partition_by)
     path = table_path(root, name)
     w.parquet(path)
     return df.sparkSession.read.parquet(path)
@@ -56,7 +66,7 @@ def overwrite_partitions(spark: SparkSession, df: DataFrame, path: str, partitio
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        staged.repartition(partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(path)
+        gathered(staged, partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     fs, p = _fs(spark, staging)

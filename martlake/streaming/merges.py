@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from martlake.operators.catalog import append_reviews
 from martlake.operators.dimensions import CUSTOMER_TYPE1, scd1_merge
 from martlake.schemas import CUSTOMER_CHANGES, NEW_REVIEWS
+from martlake.sources.sinks import gathered
 from martlake.streaming.common import bucket_of, overwrite_buckets, path_exists, run_available
 
 # Buckets of the merged tables; a batch rewrites the buckets it touches.
@@ -35,7 +36,7 @@ def _table(spark: SparkSession, root: str, name: str, like: DataFrame) -> DataFr
 def _init(spark: SparkSession, df: DataFrame, root: str, name: str) -> None:
     """Write the starting content of a bucketed table once."""
     if not path_exists(spark, f"{root.rstrip('/')}/{name}/_SUCCESS"):
-        df.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{root.rstrip('/')}/{name}")
+        gathered(df, "bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{root.rstrip('/')}/{name}")
 
 
 def start_customer_upserts(spark: SparkSession, changes_dir: str, base_dim: DataFrame, city_states: DataFrame,
