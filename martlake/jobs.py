@@ -27,7 +27,7 @@ from martlake.operators import identity as _identity
 from martlake.operators import facts as _facts
 from martlake.operators import olap as _olap
 from martlake.operators import planning as _planning
-from martlake.plans.warehouse import Warehouse, build_warehouse
+from martlake.plans.warehouse import Warehouse, build_warehouse, merge_product_changes
 from martlake.operators.constraints import check_constraints as _check_constraints
 from martlake.operators.keys import left_join_on_present, number_rows, rank_in_table, with_file_position
 from martlake.operators.loads import match_or_insert
@@ -335,6 +335,13 @@ def scd2_merge(spark: SparkSession, input_dir: str) -> DataFrame:
     return _dim_product(spark, input_dir)
 
 
+def dim_product_incremental_merge(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The product dimension merged batch by batch; a key never changes once it is given."""
+    return merge_product_changes(
+        spark, read_input(spark, input_dir, "product_changes"), _folder(spark, input_dir, "dim-product-merged")
+    )
+
+
 def scd2_point_in_time(spark: SparkSession, input_dir: str) -> DataFrame:
     lines = cleaning_load(spark, input_dir).sales_lines
     linked = _dims.link_versions(lines, _dim_product(spark, input_dir))

@@ -97,15 +97,10 @@ def stock_status(stock: F.Column) -> F.Column:
     return F.when(stock > 0, F.lit("In Stock")).otherwise(F.lit("Out of Stock"))
 
 
-def scd2_versions(product_changes: DataFrame) -> DataFrame:
-    """Product versions (without keys) from a dated feed of full product states.
-
-    Per product and UTC day the last change wins.  A day opens a version when a
-    tracked attribute differs from the day before (NULL equals NULL); the
-    version ends where the next one starts.
-    """
+def daily_states(product_changes: DataFrame) -> DataFrame:
+    """State of each product at the end of each UTC ``day`` with changes; the last change wins."""
     tie = F.struct("changed_at", "unit_price", "stock_quantity", "category", "subcategory", "product_name")
-    daily = (
+    return (
         product_changes.withColumn("day", utc_date("changed_at"))
         .groupBy("product_id", "day")
         .agg(F.max_by(F.struct("product_name", "category", "subcategory", "unit_price", "stock_quantity"), tie).alias("s"))
@@ -114,6 +109,14 @@ def scd2_versions(product_changes: DataFrame) -> DataFrame:
             stock_status(F.col("s.stock_quantity")).alias("stock_status"),
         )
     )
+
+
+def versions_of(daily: DataFrame) -> DataFrame:
+    """Versions from daily states.
+
+    A day opens a version when a tracked attribute differs from the day before
+    (NULL equals NULL); the version ends where the next one starts.
+    """
     by_day = Window.partitionBy("product_id").orderBy("day")
     same = F.lit(True)
     for c in PRODUCT_TRACKED:
@@ -127,6 +130,30 @@ def scd2_versions(product_changes: DataFrame) -> DataFrame:
     ).withColumn("is_current", F.col("effective_end_date").isNull())
 
 
+def scd2_versions(product_changes: DataFrame) -> DataFrame:
+    """Product versions (without keys) from a dated feed of full product states."""
+    return versions_of(daily_states(product_changes))
+
+
+def scd2_merge_days(dim_product: DataFrame, product_changes: DataFrame) -> DataFrame:
+    """``dim_product`` after the changes of whole days that follow those merged before.
+
+    The current version of a changed product counts as one more daily state, so
+    it is closed or goes on.  Stored keys stay; new versions are numbered after
+    them by start date and product id.
+    """
+    states = daily_states(product_changes)
+    current = dim_product.filter("is_current").join(states.select("product_id").distinct(), "product_id", "left_semi")
+    before = current.select("product_id", F.col("effective_start_date").alias("day"), *PRODUCT_TRACKED)
+    versions = versions_of(states.unionByName(before)).join(
+        current.select("product_id", "effective_start_date", "product_key"), ["product_id", "effective_start_date"], "left")
+    last = dim_product.agg(F.max("product_key")).first()[0] or 0
+    new = number_rows(versions.filter(F.col("product_key").isNull()).drop("product_key"),
+                      ["effective_start_date", "product_id"], "product_key", start=last + 1)
+    untouched = dim_product.join(current.select("product_key"), "product_key", "left_anti").select(*dim_product.columns)
+    return untouched.unionByName(versions.filter(F.col("product_key").isNotNull())).unionByName(new)
+
+
 def scd2_merge(product_changes: DataFrame) -> DataFrame:
     """Product dimension with full history, keys numbered by (product id, start date)."""
     v = number_rows(scd2_versions(product_changes), ["product_id", "effective_start_date"], "product_key")

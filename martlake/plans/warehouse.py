@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlake.operators import dimensions as dims
+from martlake.operators.catalog import utc_date
 from martlake.operators.facts import build_fact_sales
+from martlake.schemas import PRODUCT_DIMENSION
+from martlake.session import table_path
 from martlake.sources.sinks import commit_marker, is_committed, write_table
 
 
@@ -88,6 +91,25 @@ def open_warehouse(spark: SparkSession, out_dir: str) -> Warehouse:
     return Warehouse(out_dir, dim_date, dim_customer, dim_product, fact, summary)
 
 
+def merge_product_changes(spark: SparkSession, product_changes: DataFrame, out_dir: str, days: int = 90) -> DataFrame:
+    """The product dimension, built by merging the changes in batches of ``days`` change days.
+
+    Every batch writes a new version of the table, named after its last day, and
+    then its marker; a run that was stopped goes on after the last marker.
+    """
+    dim = spark.createDataFrame([], PRODUCT_DIMENSION)
+    changed = sorted(r[0] for r in product_changes.select(utc_date("changed_at")).distinct().collect())  # one per day
+    for at in range(0, len(changed), days):
+        first, last = changed[at], changed[at:at + days][-1]
+        name = f"dim_product-{last}"
+        if not is_committed(spark, out_dir, name):
+            batch = product_changes.filter(utc_date("changed_at").between(F.lit(first), F.lit(last)))
+            write_table(dims.scd2_merge_days(dim, batch), out_dir, name)
+            commit_marker(spark, out_dir, name)
+        dim = spark.read.schema(PRODUCT_DIMENSION).parquet(table_path(out_dir, name))
+    return dim
+
+
 INCREMENTAL_COLUMNS = [
     "sale_key", "order_id", "date_key", "product_key", "customer_key", "quantity_sold", "unit_price", "total_amount",
 ]
@@ -103,7 +125,6 @@ def load_fact_days(spark: SparkSession, sales_lines: DataFrame, dim_product: Dat
     ``sale_key`` is the item's id, so loading a day again, or loading days in
     any order, gives the same facts.  The loaded days are then recorded.
     """
-    from martlake.operators.catalog import utc_date
     from martlake.operators.facts import fact_rows
     from martlake.sources.sinks import overwrite_partitions
 

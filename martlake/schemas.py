@@ -70,6 +70,12 @@ INPUT_SCHEMAS = {
     "customer_changes": CUSTOMER_CHANGES,
 }
 
+PRODUCT_DIMENSION = _struct(
+    ("product_key", L), ("product_id", S), ("product_name", S), ("category", S), ("subcategory", S), ("unit_price", MONEY),
+    ("stock_status", S), ("effective_start_date", T.DateType()), ("effective_end_date", T.DateType()),
+    ("is_current", T.BooleanType()),
+)
+
 # Normalized tables written by the cleaning load.
 CUSTOMERS = STORED_CUSTOMERS
 PRODUCTS = _struct(("product_id", L), ("product_name", S), ("category", S), ("price", MONEY), ("stock_quantity", I))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from martlake import functions as fn
 from martlake.operators import catalog, dimensions, olap, reports
+from martlake.plans.warehouse import merge_product_changes
 
 DAY = dt.date
 
@@ -83,3 +84,18 @@ def test_versions_start_on_the_utc_day(spark):
         assert dimensions.scd2_versions(changes).first()["effective_start_date"] == DAY(2024, 1, 1)
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_merging_days_in_batches_gives_the_same_versions(spark, workdir):
+    at = lambda day, hour=0: dt.datetime(2024, 1, day, hour)
+    changes = spark.createDataFrame(
+        [("p", at(1), "a", "c", None, D("1.00"), 1), ("q", at(1), "b", "c", None, D("5.00"), 0), ("p", at(2), "a", "c", None, D("1.00"), 9),
+         ("p", at(3), "a", "c", None, D("2.00"), 1), ("p", at(3, 5), "a", "c", None, D("3.00"), 1), ("p", at(5), "a", "c", None, D("1.00"), 1),
+         ("o", at(5), "z", "c", "s", None, None)],
+        "product_id string, changed_at timestamp, product_name string, category string, subcategory string, unit_price decimal(10,2), stock_quantity int")
+    versions = sorted(tuple(r)[1:] for r in dimensions.scd2_merge(changes).collect())
+    for days in (1, 2, 9):
+        merged = merge_product_changes(spark, changes, f"{workdir}/{days}", days).collect()
+        assert sorted(tuple(r)[1:] for r in merged) == versions
+        assert [(r["product_key"], r["product_id"], r["effective_start_date"].day) for r in sorted(merged)] == [
+            (1, "p", 1), (2, "q", 1), (3, "p", 3), (4, "o", 5), (5, "p", 5)]
