@@ -81,21 +81,27 @@ def scan_list(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queri
     turned = (lengthened(vectors, length) @ rotation).astype(np.float32)
     asked = (np.hstack([queries / np.linalg.norm(queries, axis=1, keepdims=True) * length, np.zeros((len(queries), 1))]) @ rotation).astype(np.float32)
     columns = [np.ascontiguousarray(turned[:, a:a + STEP]) for a in range(0, size, STEP)]
-    squares = (columns[0] ** 2).sum(axis=1)
+    squares = [(c**2).sum(axis=1) for c in columns]
+    rounding = 1e-5 * length**2  # of distances in single precision
     for query_id, query, point in zip(query_ids, queries, asked):
         left = np.flatnonzero(ids != query_id)
         if len(left) > k:
-            partial = (squares - 2 * (columns[0] @ point[:STEP]) + (point[:STEP] ** 2).sum())[left]
+            partial = (squares[0] - 2 * (columns[0] @ point[:STEP]) + (point[:STEP] ** 2).sum())[left]
             first = left[np.argpartition(partial, k - 1)[:k]]
             bound = ((turned[first] - point) ** 2).sum(axis=1).max()
             for b in range(1, len(columns) + 1):
                 seen = min(b * STEP, size)
-                limit = bound * (1 + DOUBT / np.sqrt(seen)) ** 2 * seen / size if seen < size else bound * (1 + 1e-4)
-                keep = partial <= limit
+                limit = bound * (1 + DOUBT / np.sqrt(seen)) ** 2 * seen / size if seen < size else min(bound, np.partition(partial, k - 1)[k - 1] if len(partial) >= k else bound)
+                keep = partial <= limit + rounding
                 left, partial = left[keep], partial[keep]
                 if b < len(columns):
-                    partial = partial + ((columns[b][left] - point[b * STEP:(b + 1) * STEP]) ** 2).sum(axis=1)
-            left = np.union1d(left, first)
+                    own = point[b * STEP:(b + 1) * STEP]
+                    # A product with the whole block is faster than picking out most of its rows.
+                    products = (columns[b] @ own)[left] if 8 * len(left) > len(ids) else columns[b][left] @ own
+                    partial = partial + squares[b][left] - 2 * products + own @ own
+            kept = np.zeros(len(ids), bool)
+            kept[left] = kept[first] = True
+            left = np.flatnonzero(kept)
         score = (vectors[left] * query).sum(axis=1)
         best = np.lexsort((ids[left], -score))[:k]
         yield query_id, ids[left][best], score[best]
