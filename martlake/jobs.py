@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,13 @@ from martlake.operators import identity as _identity
 from martlake.operators import facts as _facts
 from martlake.operators import olap as _olap
 from martlake.operators import planning as _planning
-from martlake.plans.warehouse import Warehouse, build_warehouse, merge_product_changes
+from martlake.plans.warehouse import (
+    Warehouse,
+    build_warehouse,
+    merge_product_changes,
+    reload_warehouse,
+    table_changes,
+)
 from martlake.operators.constraints import check_constraints as _check_constraints
 from martlake.operators.keys import left_join_on_present, number_rows, rank_in_table, with_file_position
 from martlake.operators.loads import match_or_insert
@@ -363,6 +370,17 @@ def warehouse_build(spark: SparkSession, input_dir: str) -> DataFrame:
     return warehouse(spark, input_dir).summary
 
 
+def warehouse_rerun(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Load the warehouse again onto its own tables and count the rows that changed (none should)."""
+    first, load = warehouse(spark, input_dir), cleaning_load(spark, input_dir)
+    second = reload_warehouse(
+        first, load.orders, load.customers, load.customer_key_map, load.sales_lines,
+        read_input(spark, input_dir, "product_changes"), read_input(spark, input_dir, "customer_changes"),
+        read_input(spark, input_dir, "city_states"), new_scratch_path(spark, "warehouse-version"),
+    )
+    return reduce(DataFrame.unionByName, [table_changes(n, getattr(first, n), t) for n, t in second.items()])
+
+
 def product_version_revenue(spark: SparkSession, input_dir: str) -> DataFrame:
     """Revenue and units per product version, each sale linked to the version of its date."""
     dim = _dim_product(spark, input_dir)

@@ -163,6 +163,22 @@ def scd2_merge(product_changes: DataFrame) -> DataFrame:
     )
 
 
+def scd2_rebuild(dim_product: DataFrame, product_changes: DataFrame) -> DataFrame:
+    """Product dimension from the whole feed, with the keys that ``dim_product`` already gave.
+
+    A version is known by product id and start date; new ones are numbered after the stored keys.
+    """
+    stored = dim_product.select(
+        "product_key", F.col("product_id").alias("_product"), F.col("effective_start_date").alias("_start"))
+    versions = scd2_versions(product_changes).join(
+        stored, F.col("product_id").eqNullSafe(F.col("_product")) & (F.col("effective_start_date") == F.col("_start")), "left",
+    ).drop("_product", "_start")
+    last = dim_product.agg(F.max("product_key")).first()[0] or 0
+    new = number_rows(versions.filter(F.col("product_key").isNull()).drop("product_key"),
+                      ["product_id", "effective_start_date"], "product_key", start=last + 1)
+    return versions.filter(F.col("product_key").isNotNull()).unionByName(new).select(*dim_product.columns)
+
+
 def link_versions(items: DataFrame, dim_product: DataFrame, product_col: str = "source_product_id",
                   date_col: str = "order_date") -> DataFrame:
     """Attach the product version in force on each item's date (``product_key`` or NULL).

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from martlake.operators import dimensions as dims
 from martlake.operators.catalog import utc_date
-from martlake.operators.facts import build_fact_sales
+from martlake.operators.facts import build_fact_sales, insert_new_facts
 from martlake.schemas import PRODUCT_DIMENSION
 from martlake.session import table_path
 from martlake.sources.sinks import commit_marker, is_committed, write_table
@@ -91,6 +91,39 @@ def open_warehouse(spark: SparkSession, out_dir: str) -> Warehouse:
     return Warehouse(out_dir, dim_date, dim_customer, dim_product, fact, summary)
 
 
+def reload_warehouse(stored: Warehouse, orders: DataFrame, customers: DataFrame, customer_key_map: DataFrame,
+                     sales_lines: DataFrame, product_changes: DataFrame, customer_changes: DataFrame,
+                     city_states: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+    """Load the inputs onto the ``stored`` tables and write the result as their next version.
+
+    Rows are recognized by what they describe, so stored surrogate keys stay and
+    only new dates, customers, product versions and sales are added.
+    """
+    dates = orders.select("order_date").unionByName(stored.dim_date.select(F.col("full_date").alias("order_date")))
+    dim_date = write_table(dims.build_dim_date(dates), out_dir, "dim_date")
+    loaded = dims.build_dim_customer(customers, customer_key_map, city_states)
+    earlier = stored.dim_customer.join(loaded.select("customer_key"), "customer_key", "left_anti")
+    dim_customer = write_table(
+        dims.scd1_merge(loaded.unionByName(earlier), customer_changes, city_states), out_dir, "dim_customer")
+    dim_product = write_table(dims.scd2_rebuild(stored.dim_product, product_changes), out_dir, "dim_product")
+    fact = insert_new_facts(stored.fact_sales.drop("sale_month"), stored.dim_product, sales_lines, dim_product)
+    fact = write_table(fact.withColumn("sale_month", (F.col("date_key") / 100).cast("int")), out_dir, "fact_sales",
+                       partition_by=["sale_month"])
+    return {"dim_date": dim_date, "dim_customer": dim_customer, "dim_product": dim_product, "fact_sales": fact}
+
+
+def table_changes(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows of a table before and after, and how many only one of the two holds (copies count)."""
+    states = before.withColumn("_side", F.lit(0)).unionByName(after.withColumn("_side", F.lit(1)))
+    counted = states.groupBy(*before.columns).agg(
+        F.count_if(F.col("_side") == 0).alias("_before"), F.count_if(F.col("_side") == 1).alias("_after"))
+    return counted.agg(
+        F.coalesce(F.sum("_before"), F.lit(0)).alias("rows_first"),
+        F.coalesce(F.sum("_after"), F.lit(0)).alias("rows_second"),
+        F.coalesce(F.sum(F.abs(F.col("_before") - F.col("_after"))), F.lit(0)).alias("changed_rows"),
+    ).select(F.lit(name).alias("table_name"), "rows_first", "rows_second", "changed_rows")
+
+
 def merge_product_changes(spark: SparkSession, product_changes: DataFrame, out_dir: str, days: int = 90) -> DataFrame:
     """The product dimension, built by merging the changes in batches of ``days`` change days.
 

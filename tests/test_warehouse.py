@@ -126,3 +126,45 @@ def test_star_slice_joins_only_named_dimensions(spark):
                           where=F.col("category") == "Home").collect()
     got = {(r["is_weekend"], r["category"]): (r["total_sales"], r["total_quantity"], r["orders"]) for r in out}
     assert got == {(True, "Home"): (Decimal("5.00"), 1, 1), (False, "Home"): (Decimal("7.00"), 2, 1)}
+
+
+def test_second_load_changes_nothing(spark):
+    from martlake import jobs
+    from tests.conftest import data_dir
+
+    built = {r["table_name"]: r["row_count"] for r in jobs.warehouse_build(spark, data_dir()).collect()}
+    again = jobs.warehouse_rerun(spark, data_dir()).collect()
+    assert {r["table_name"]: r["rows_first"] for r in again} == built
+    assert all(r["rows_second"] == r["rows_first"] and r["changed_rows"] == 0 for r in again)
+
+
+def test_later_load_keeps_keys_and_adds_new_rows(spark):
+    from martlake.operators.facts import build_fact_sales, insert_new_facts
+
+    feed = [("B", D(2023, 1, 1), "Pen", "Office", None, Decimal("2.00"), 1)]
+    later = feed + [("A", D(2023, 1, 1), "Lamp", "Home", None, Decimal("9.00"), 1),
+                    ("B", D(2023, 6, 1), "Pen", "Office", None, Decimal("3.00"), 1)]
+    before = dims.scd2_merge(changes(spark, feed))
+    after = dims.scd2_rebuild(before, changes(spark, later))
+    got = {(r["product_id"], r["effective_start_date"]): (r["product_key"], r["is_current"]) for r in after.collect()}
+    assert got == {("B", dt.date(2023, 1, 1)): (1, False), ("A", dt.date(2023, 1, 1)): (2, True),
+                   ("B", dt.date(2023, 6, 1)): (3, True)}
+
+    schema = ("order_item_id long, source_product_id string, transaction_id string, order_date date, customer_id long, "
+              "quantity int, unit_price decimal(10,2), status string")
+    sale = ("B", "T2", dt.date(2023, 2, 1), 7, 1, Decimal("2.00"), "Completed")
+    first = [(1, *sale), (2, *sale)]  # two equal lines of one order
+    second = [(1, "A", "T1", dt.date(2023, 2, 1), 7, 1, Decimal("9.00"), "Completed"), (2, *sale), (3, *sale), (4, *sale)]
+    stored = build_fact_sales(spark.createDataFrame(first, schema), before)
+    facts = insert_new_facts(stored, before, spark.createDataFrame(second, schema), after).collect()
+    assert sorted((r["sale_key"], r["order_id"], r["product_key"]) for r in facts) == [
+        (1, "T2", 1), (2, "T2", 1), (3, "T1", 2), (4, "T2", 3)]
+
+
+def test_table_changes_counts_copies_and_equal_nulls(spark):
+    from martlake.plans.warehouse import table_changes
+
+    a = spark.createDataFrame([(1, None), (2, "x"), (2, "x")], "k int, v string")
+    b = spark.createDataFrame([(1, None), (2, "x"), (3, "y")], "k int, v string")
+    assert tuple(table_changes("t", a, b).first()) == ("t", 3, 3, 2)
+    assert tuple(table_changes("t", a.limit(0), b.limit(0)).first()) == ("t", 0, 0, 0)
