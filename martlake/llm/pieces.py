@@ -13,7 +13,7 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 from itertools import chain
 
 import ahocorasick
@@ -26,6 +26,7 @@ from sentencepiece import SentencePieceProcessor
 from martlake.llm.common import Memo, texts_of
 
 SPACE = "▁"  # the library's mark for a space
+MOST_PAIRS = 1_000_000  # compatibility tests remembered at a time
 
 
 class PieceEncoder:
@@ -41,8 +42,10 @@ class PieceEncoder:
         self.bytes = [lib.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.by_byte = lib.is_byte(self.bytes[0])
         self.automaton = ahocorasick.Automaton()
-        for piece in self.ids:
-            self.automaton.add_word(piece, (len(piece), piece, Memo(partial(self._stay_apart, piece), 20_000)))
+        self.follows = {piece: Memo(partial(self._stay_apart, piece)) for piece in self.ids}
+        self.pairs = 0  # held in all of ``follows``
+        for piece, follows in self.follows.items():
+            self.automaton.add_word(piece, (len(piece), piece, follows))
         self.automaton.make_automaton()
         self.edges = Memo(self._edges)
         self.segments = Memo(self._encode_segment)
@@ -88,6 +91,11 @@ class PieceEncoder:
 
     def _stay_apart(self, after: str, before: str) -> bool:
         """No merge across the border of the two tokens comes before those inside them."""
+        if self.pairs >= MOST_PAIRS:
+            for follows in self.follows.values():
+                follows.clear()
+            self.pairs = 0
+        self.pairs += 1
         before, after = self.edges[before], self.edges[after]
         if not before or not after:
             return False
@@ -153,6 +161,12 @@ class PieceEncoder:
         return text[1:] if text[:1] == " " else text
 
 
+@lru_cache(maxsize=1)
+def encoder_of(model: bytes) -> PieceEncoder:
+    """The encoder of this Python process: later tasks of a worker go on with its tables."""
+    return PieceEncoder(model)
+
+
 def encode_pieces(text: Column, model: bytes) -> Column:
     """Struct of ``ids`` and ``decoded``: a text's piece ids and what they decode to.
 
@@ -163,7 +177,7 @@ def encode_pieces(text: Column, model: bytes) -> Column:
 
     @F.arrow_udf("struct<ids: array<int>, decoded: string>")
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = PieceEncoder(model)
+        encoder = encoder_of(model)
         for column in columns:
             ids, ends, decoded = array("i"), array("i", [0]), []
             for text in chain.from_iterable(texts_of(column)):
