@@ -114,6 +114,20 @@ def test_packing_prefers_related_documents():
         assert len({document % 4 for document, _, _ in sequence}) == 1
 
 
+def test_packing_brings_related_documents_of_all_partitions_together(spark):
+    rng = random.Random(8)
+    topics = [[f"{a}{b}" for b in ("stone", "river", "cloud", "grass", "metal")] for a in ("north", "under", "over", "sun", "black", "wind", "fire", "snow")]
+    rows = [(k, " ".join(rng.choices(topics[k % 8], k=250))) for k in range(320)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(8)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        packed = packing.pack_documents(table, file.read(), shard_tokens=20_000).collect()
+    members = defaultdict(set)
+    for r in packed:
+        members[r["sequence_id"]].add(r["doc_id"] % 8)
+    assert {r["doc_id"] for r in packed} == set(range(320))
+    assert sum(len(m) == 1 for m in members.values()) > 0.7 * len(members)
+
+
 def test_neighbours_equal_brute_force(spark):
     rng = np.random.default_rng(7)
     vectors = [x.tolist() for x in rng.standard_normal((300, 12))]
