@@ -1,8 +1,9 @@
 """Conversations rebuilt from messages that quote each other, in built-in functions only.
 
 Replies repeat what they answer behind ``>`` marks, one per level.  Each quoted line is
-normalised, hashed and joined to the first message that wrote it; the message with
-most of the text quoted at the lowest level is the one answered.  Following these
+normalised, hashed and joined to the first message that wrote it in answer to the same
+line, as the next quote level shows; the message with most of the text quoted at the
+lowest level is the one answered.  Following these
 links gives whole conversations, whose messages then need no quotes any more.
 """
 
@@ -36,16 +37,32 @@ def _passage(line: Column) -> Column:
     return F.xxhash64(F.lower(F.regexp_replace(F.trim(line), r"\s+", " ")))
 
 
+def _first_lines(lines: Column) -> Column:
+    """Map from each quote level of a message to its first line of text, as a passage."""
+    telling = lambda level: lambda x: (x["level"] == level) & (F.trim(x["line"]) != "") & ~x["line"].rlike(_ATTRIBUTION)
+    levels = F.array_distinct(F.transform(F.filter(lines, lambda x: x["level"] > 0), lambda x: x["level"]))
+    return F.map_from_entries(F.transform(levels, lambda level: F.struct(
+        level.alias("level"), _passage(F.coalesce(F.get(F.filter(lines, telling(level)), 0)["line"], F.lit(""))).alias("passage"))))
+
+
 def answered_messages(messages: DataFrame) -> DataFrame:
-    """``message_id`` and the ``parent_id`` it answers, for messages that quote one sent before them."""
-    lines = messages.select("message_id", "sent", F.explode("lines").alias("l")).where(F.trim("l.line") != "").select(
-        "message_id", "sent", F.col("l.level").alias("level"), _passage(F.col("l.line")).alias("passage"), F.length("l.line").alias("size"))
+    """``message_id`` and the ``parent_id`` it answers, for messages that quote one sent before them.
+
+    Of several messages that wrote a passage, the first one that quotes what is quoted
+    below the passage is taken, or else the first of all.
+    """
+    lines = messages.select("message_id", "sent", _first_lines(F.col("lines")).alias("firsts"), F.explode("lines").alias("l")).where(
+        F.trim("l.line") != "").select(
+        "message_id", "sent", F.col("l.level").alias("level"), _passage(F.col("l.line")).alias("passage"), F.length("l.line").alias("size"),
+        F.coalesce(F.try_element_at("firsts", F.col("l.level") + 1), F.lit(0)).alias("below"))
     moment = F.struct("sent", "message_id")
-    origin = lines.where("level = 0").groupBy("passage").agg(F.min(moment).alias("origin"))
+    same = lines.where("level = 0").groupBy("passage", "below").agg(F.min(moment).alias("same"))
+    first = same.groupBy("passage").agg(F.min("same").alias("first"))
     # A passage quoted at several places of a message counts once for each level.
-    quoted = lines.where("level > 0").groupBy("message_id", "sent", "level", "passage").agg(F.max("size").alias("size"))
-    votes = quoted.join(origin, "passage").where(F.col("origin.sent") < F.col("sent")).groupBy("message_id", "level", "origin").agg(
-        F.sum("size").alias("size"))
+    quoted = lines.where("level > 0").groupBy("message_id", "sent", "level", "passage", "below").agg(F.max("size").alias("size"))
+    origin = F.when(F.col("same.sent") < F.col("sent"), F.col("same")).when(F.col("first.sent") < F.col("sent"), F.col("first"))
+    votes = quoted.join(first, "passage").join(same, ["passage", "below"], "left").withColumn("origin", origin).where(
+        "origin IS NOT NULL").groupBy("message_id", "level", "origin").agg(F.sum("size").alias("size"))
     closest = F.struct(F.col("level"), (-F.col("size")).alias("less"), F.col("origin"))
     return votes.groupBy("message_id").agg(F.min(closest).alias("best")).select("message_id", F.col("best.origin.message_id").alias("parent_id"))
 
@@ -72,8 +89,8 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     One row per message: its conversation (the id of the first message), its place
     there from 1 in the order of sending, the message it answers, the number of
     replies above it, and its own text.  A message that quotes nothing known opens a
-    conversation; null texts count as empty.  A passage written by several messages
-    belongs to the first.
+    conversation; null texts count as empty.  A passage written by several messages in
+    answer to the same line belongs to the first.
     """
     parsed = materialize(messages.select("message_id", "sent", quote_lines(F.col("text")).alias("lines")), "quote_lines")
     links = materialize(answered_messages(parsed), "answers")

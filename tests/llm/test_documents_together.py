@@ -170,3 +170,14 @@ def test_quotations_build_conversations(spark):
         ("a", 1, 0), ("a", 2, 1), ("a", 3, 2), ("a", 4, 1), ("a", 5, 2)]
     assert [found[k]["text"] for k in "bcf"] == ["Yes.", "Good.\nAt ten.", ""]
     assert quotations.link_quotations(table.limit(0)).count() == 0
+
+
+def test_quotations_tell_equal_answers_apart(spark):
+    messages = []
+    for k, question in enumerate(["Is the report ready?", "Shall I book the room?", "Did the parcel arrive?"]):
+        messages += [(f"{k}a", 1, question), (f"{k}b", 2, f"> {question}\n\nYes, thanks"),
+                     (f"{k}c", 3, f"B wrote:\n> A wrote:\n> > {question}\n> Yes, thanks\n\nGood {k}")]
+    messages.append(("x", 4, "> Yes, thanks\nWhich one?"))  # nothing tells whom it answers
+    table = spark.createDataFrame(messages, "message_id string, sent int, text string")
+    found = {r["message_id"]: r["parent_id"] for r in quotations.link_quotations(table).collect()}
+    assert found == {"0a": None, "0b": "0a", "0c": "0b", "1a": None, "1b": "1a", "1c": "1b", "2a": None, "2b": "2a", "2c": "2b", "x": "0b"}
