@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martlake.session import table_path
 
@@ -14,6 +15,11 @@ def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(input_dir, name))
 
 
+def hash_place(column: str) -> Column:
+    """Place of a value's hash between 0 and 1, in steps of 2^-53, for samples of any share."""
+    return F.shiftrightunsigned(F.xxhash64(column), 11) / F.lit(float(1 << 53))
+
+
 class Memo(dict):
     """Values of a pure function by key, emptied when ``limit`` keys are held.
 

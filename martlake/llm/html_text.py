@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martlake.llm.common import texts_of
+from martlake.llm.common import hash_place, texts_of
 
 _TOKEN = re.compile(
     r"""(?isx)
@@ -38,7 +38,11 @@ _INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img
               "small span strike strong sub sup time tt u var wbr br".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 
-_ATTRIBUTE = re.compile(r"""(?i)\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
+_CONTAINERS = set("div section ul ol dl table figure details fieldset".split())
+# Their ids are often made from a heading's words.
+_ANCHORED = {"section", "p", "h1", "h2", "h3", "h4", "h5", "h6"}
+
+_ATTRIBUTE = re.compile(r"""(?i)(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
 # Names by which elements announce that they aren't part of the article.
 _ASIDE_NAME = re.compile(
     r"(?i)(?<![a-z])(?:ads?|adverts?|advertisement|advertising|adsense|banner|sponsor(?:ed)?|promo(?:tion)?|cookies?|consent|gdpr|"
@@ -48,13 +52,19 @@ _ASIDE_NAME = re.compile(
 _NOT_ASIDE = re.compile(r"(?i)^(?:has|with|no|without)-|^(?:article|post|entry|story|content)-?(?:header|banner)")
 
 
-def _announced(name: str, attributes: str) -> bool:
+def _announced(name: str, attributes: str, content: bool = False) -> bool:
+    """Whether an element says that it isn't part of the article.
+
+    Inside a ``content`` element only a whole class or role of a container does.
+    """
     if name in _ASIDE:
         return True
     if not attributes or name in _CONTENT | {"html", "body"} and "comment" not in attributes.lower():
         return False
-    words = " ".join(x for m in _ATTRIBUTE.findall(attributes) for x in m).split()
-    return any(_ASIDE_NAME.search(w) and not _NOT_ASIDE.search(w) for w in words)
+    named = [(kind.lower(), w) for kind, *values in _ATTRIBUTE.findall(attributes) for w in " ".join(values).split()]
+    if content or name in _ANCHORED:
+        return name in _CONTAINERS and any(kind != "id" and _ASIDE_NAME.fullmatch(w) for kind, w in named)
+    return any(_ASIDE_NAME.search(w) and not _NOT_ASIDE.search(w) for _, w in named)
 
 
 # Before anything is learned: what running text is made of costs little.
@@ -146,7 +156,7 @@ def main_text(html: str, weights: Weights) -> str:
                 run += words
                 if run > best:
                     best, found = run, (start, len(blocks))
-        elif not closing and name not in _VOID and _announced(name, attributes) and not (name == "header" and content):
+        elif not closing and name not in _VOID and _announced(name, attributes, content > 0) and not (name == "header" and content):
             k = _end_of(tokens, k)
             if name not in _INLINE:
                 blocks.append([])
@@ -169,8 +179,7 @@ def main_text(html: str, weights: Weights) -> str:
 def fit_weights(pages: DataFrame, rows: int = 500) -> Weights:
     """Learn weights from about ``rows`` pages, chosen by a hash of their ``html``; the bound of what reaches Spark's driver."""
     pages = pages.where("html IS NOT NULL").select("html")
-    share = min(1.0, rows / max(1, pages.count()))
-    sample = pages.where(F.pmod(F.xxhash64("html"), F.lit(1 << 20)) < int(share * (1 << 20))).collect()
+    sample = pages.where(hash_place("html") < rows / max(1, pages.count())).collect()
     return learn_weights([r["html"] for r in sample])
 
 
