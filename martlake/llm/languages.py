@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martlake.llm.common import Memo, texts_of
+from martlake.llm.common import Memo, hash_place, texts_of
 
 UNDETERMINED = "und"
 BLOCK = 64  # words of one chain; longer texts are labelled in consecutive chains
@@ -126,15 +126,17 @@ def fit(texts: list[str], languages: list[str], rounds: int = 25, rate: float =
     return model
 
 
-def fit_languages(labelled: DataFrame, rows: int = 800) -> ChainModel:
-    """Fit a model on about ``rows`` documents with ``text`` and ``lang``, chosen by a hash of their text.
+def fit_languages(labelled: DataFrame, rows: int = 200) -> ChainModel:
+    """Fit a model on about ``rows`` different texts of each ``lang``, chosen by a hash of the text.
 
-    ``rows`` bounds what reaches Spark's driver.  Without labelled rows the model
-    knows no language.
+    A language with fewer texts gives all of them, however large the table is.
+    ``rows`` times the number of languages bounds what reaches Spark's driver.
+    Without labelled rows the model knows no language.
     """
     labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("text", "lang")
-    share = min(1.0, rows / max(1, labelled.count()))
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20))).collect()
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("text").alias("n"))
+    sample = labelled.join(F.broadcast(sizes), "lang").where(hash_place("text") < rows / F.col("n"))
+    sample = sorted(sample.select("text", "lang").distinct().collect())
     return fit([r["text"] for r in sample], [r["lang"] for r in sample])
 
 
@@ -185,7 +187,7 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
 
 
-def language_report(documents: DataFrame, rows: int = 800) -> DataFrame:
+def language_report(documents: DataFrame, rows: int = 200) -> DataFrame:
     """Predicted language of every document, learned from the documents outside the held-out quarter."""
     model = fit_languages(documents.where(~held_out(F.col("doc_id"))), rows)
     return documents.select(
