@@ -13,6 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 K = 3  # words of a k-mer
+# A word ends at white space.  In scripts without spaces, and in runs of 32 characters or more, each character is a word.
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+_WORD = rf"(?U)(?:\G(?<=\S)|(?=\S{{32}}))\S|[{_UNSPACED}]|[^\s{_UNSPACED}]+"
 TUPLES = 32  # hashes in a fingerprint
 # A k-mer is one number: its bin (2 * TUPLES of them), its hash, its place in the text.
 _PLACE, _HASH = 31, 26  # bits; a string is shorter than 2^31
@@ -23,14 +26,15 @@ def add_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
     """Add ``name``, an array of up to ``TUPLES`` hashes, for the text column ``text``.
 
     Equal texts have equal fingerprints.  A null text counts as empty; a text of
-    fewer than ``K`` words is one k-mer.  Words are what single spaces separate.
+    fewer than ``K`` words is one k-mer.  Words are what white space separates, or single
+    characters where a text has none.
     """
     words, kmers, turns, minima = (f"_{name}_{x}" for x in ("words", "kmers", "turns", "minima"))
     place = (1 << _PLACE) - 1
     at = lambda column, i: F.get(F.col(column), i)
     same = lambda x, y, bits: F.shiftright(x, bits) == F.shiftright(y, bits)
 
-    df = df.withColumn(words, F.split(F.coalesce(F.col(text), F.lit("")), " "))
+    df = df.withColumn(words, F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(_WORD), F.lit(0)))
     df = df.withColumn(kmers, F.array_sort(F.transform(
         F.sequence(F.lit(0), F.greatest(F.size(words) - K, F.lit(0))),
         lambda i: F.shiftrightunsigned(F.xxhash64(*[at(words, i + k) for k in range(K)]), 1)

@@ -181,3 +181,17 @@ def test_quotations_tell_equal_answers_apart(spark):
     table = spark.createDataFrame(messages, "message_id string, sent int, text string")
     found = {r["message_id"]: r["parent_id"] for r in quotations.link_quotations(table).collect()}
     assert found == {"0a": None, "0b": "0a", "0c": "0b", "1a": None, "1b": "1a", "1c": "1b", "2a": None, "2b": "2a", "2c": "2b", "x": "0b"}
+
+
+def test_fingerprints_of_texts_without_spaces(spark):
+    rng = random.Random(12)
+    letters = [chr(0x4E00 + k) for k in range(900)]
+    chinese = "".join(rng.choices(letters, k=900))
+    words = [f"w{rng.randint(0, 400)}" for _ in range(900)]
+    run = "".join(rng.choices("abcdefghijklmnop", k=900))
+    texts = [chinese, chinese[:600] + "".join(rng.choices(letters, k=300)), " ".join(words), "\n".join(words), "\t".join(words), run, run[:700]]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    prints = {r["doc_id"]: r["f"] for r in fingerprints.add_fingerprint(table, "text", "f").collect()}
+    alike = lambda a, b: len(set(prints[a]) & set(prints[b])) / max(len(prints[a]), len(prints[b]))
+    assert 0.2 < alike(0, 1) < 0.8 and alike(5, 6) > 0.3
+    assert prints[2] == prints[3] == prints[4]
