@@ -27,8 +27,10 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 
-# Strings that may hold a key: long enough, with a digit among letters or marks.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,40}[0-9])[A-Za-z0-9+/_=-]{16,}")
+# Strings that are long enough to hold a key.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
+# Words of a name, as case and marks divide it.
+_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Words that make their surroundings sensitive.
 SENSITIVE = re.compile(
     r"passw|passphrase|secret|token|credential|private|signature|bearer|auth|api.?key|access.?key|login", re.I | re.ASCII)
@@ -45,6 +47,12 @@ IDENTIFIERS = (
 )
 
 
+def reads_as_name(string: str) -> bool:
+    """Whether a string without digits has words of usual length; long names add as many compressed bytes as keys."""
+    parts = _PART.findall(string)
+    return not any(c.isdigit() for c in string) and sum(map(len, parts)) >= 3.5 * len(parts)
+
+
 class SecretScanner:
     """Finds ``(start, end, kind)`` spans, in code points with the end exclusive.
 
@@ -74,7 +82,7 @@ class SecretScanner:
             if any(a < end and start < b for a, b, _ in known):
                 continue
             before, after = text[max(0, start - self.context):start], text[end:end + self.context]
-            if SENSITIVE.search(before) or SENSITIVE.search(after):
+            if (SENSITIVE.search(before) or SENSITIVE.search(after)) and not reads_as_name(m[0]):
                 if self.added_bytes(before + after, m[0]) >= self.novelty * len(m[0]):
                     spans.append((start, end, 3))
         return [(start, end, KINDS[kind]) for start, end, kind in sorted(spans, key=lambda s: (s[0], s[2]))]
