@@ -4,13 +4,13 @@ A text is reduced to its words.  Each notice of ``n`` characters may appear with
 up to ``k`` inserted, deleted or replaced characters.  Cut into ``k + 1`` parts,
 at least one part must then stand in the text unchanged, so an automaton over all
 parts locates every candidate, and fuzzy matching of the whole notice around it
-decides and gives the span.  Exact phrases are counted beside the notices.
+decides and gives the span.  Words that tell licences apart must stand unchanged.  Exact phrases are counted beside the notices.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, groupby
 
 import ahocorasick
 import pyarrow as pa
@@ -42,16 +42,32 @@ NOTICES = {
     "permission to use copy modify and or distribute this software for any purpose": "isc",
     "licensed under a creative commons attribution": "creative-commons",
     "this work is licensed under a creative commons": "creative-commons",
+    "licensed under cc by": "cc-by",
+    "licensed under cc by nd": "cc-by-nd",
     "licensed under cc by nc": "cc-by-nc",
+    "licensed under cc by nc sa": "cc-by-nc-sa",
+    "licensed under cc by nc nd": "cc-by-nc-nd",
     "licensed under cc by sa": "cc-by-sa",
     "this is free and unencumbered software released into the public domain": "unlicense",
 }
 
+# Short words and numbers that tell licences apart; an edit would make another licence of them.
+EXACT = {"mit", "cc", "by", "nc", "nd", "sa", "2"}
+
 # Digits, lower-case letters and every non-ASCII byte belong to words; A-Z is lower-cased.
 _WORD_BYTES = bytes(
     c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 
 
+def notice_pattern(notice: str, edits: int) -> regex.Pattern:
+    """The notice with up to ``edits`` edits in each stretch between words of :data:`EXACT`."""
+    parts = []
+    for exact, words in groupby(notice.split(), EXACT.__contains__):
+        part = regex.escape(" ".join(words), special_only=True)
+        parts.append(rf"(?<= ){part}(?= )" if exact else f"(?:{part}){{e<={edits}}}")
+    return regex.compile("(?b)" + " ".join(parts))
+
+
 class NoticeScanner:
     """Finds phrases exactly and notices with one edit per ``chars_per_edit`` characters."""
 
@@ -61,7 +77,7 @@ class NoticeScanner:
         seeds: dict[str, list[tuple[int, int]]] = {}
         for k, (notice, label) in enumerate(notices.items()):
             edits = len(notice) // chars_per_edit
-            self.notices.append((label, len(notice), edits, regex.compile(f"(?b)(?:{regex.escape(notice)}){{e<={edits}}}")))
+            self.notices.append((label, len(notice), edits, notice_pattern(notice, edits)))
             cuts = [len(notice) * i // (edits + 1) for i in range(edits + 2)]
             for a, b in zip(cuts, cuts[1:]):
                 seeds.setdefault(notice[a:b], []).append((k, a))
@@ -89,8 +105,8 @@ class NoticeScanner:
                 if (k, start) in tried:
                     continue
                 tried.add((k, start))
-                m = pattern.search(line, max(0, start - edits), start + size + edits)
-                if m:
+                m = pattern.search(line, max(0, start - edits), start + size + edits + 1)
+                if m and sum(m.fuzzy_counts) <= edits:
                     found.append((1 - sum(m.fuzzy_counts) / size, *m.span(), label))
         taken: list[tuple[int, int]] = []
         for likeness, a, b, label in sorted(set(found), key=lambda x: (-x[0], x[1] - x[2], x)):
