@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -42,3 +43,13 @@ def texts_of(column: pa.Array, rows: int = 256) -> Iterator[list[str]]:
     """The strings of an Arrow column in slices of ``rows``; null becomes the empty text."""
     for at in range(0, len(column), rows):
         yield [x or "" for x in column.slice(at, rows).to_pylist()]
+
+
+def stretches(text: bytes, gap: re.Pattern, size: int = 1 << 20) -> Iterator[bytes]:
+    """``text`` in pieces of about ``size`` bytes that end after a match of ``gap``, so no word is cut."""
+    at = 0
+    while at < len(text):
+        found = gap.search(text, at + size)
+        end = found.end() if found else len(text)
+        yield text[at:end]
+        at = end

@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from martlake.llm.common import read_table
+from martlake.llm.divergence import source_divergence
 from martlake.llm.fingerprints import fingerprint_report
 from martlake.llm.html_text import page_texts
 from martlake.llm.languages import language_report
@@ -21,6 +22,11 @@ from martlake.llm.packing import pack_documents
 from martlake.llm.pieces import token_digests
 from martlake.llm.secrets import secret_report
 from martlake.llm.similar_sets import similar_documents
+from martlake.llm.spellings import spelling_variants
+from martlake.llm.url_filter import url_report
+
+# Sites and folders with a fixed verdict; the longest rule that fits an address decides.
+SITE_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
 
 def tokenizer_file(name: str, tokenizers: str | None = None) -> str:
@@ -71,3 +77,18 @@ def search_embeddings(spark: SparkSession, input_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Groups of documents that share at least 90 % of their word triples."""
     return similar_documents(read_table(spark, input_dir, "documents"))
+
+
+def judge_urls(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Which web pages to leave out, by site rules and the words in their addresses."""
+    return url_report(read_table(spark, input_dir, "pages"), SITE_RULES)
+
+
+def compare_sources(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How differently the sources of each language use words, and the words that set them apart."""
+    return source_divergence(read_table(spark, input_dir, "documents"))
+
+
+def group_spellings(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Words of all documents with the spelling that each probably stands for."""
+    return spelling_variants(read_table(spark, input_dir, "documents"))
