@@ -207,7 +207,7 @@ def etl_run(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def etl_drop_reasons(spark: SparkSession, input_dir: str) -> DataFrame:
-    return drop_reasons(cleaning_load(spark, input_dir).outcomes)
+    return drop_reasons(cleaning_load(spark, input_dir).counts)
 
 
 def etl_reject_quarantine(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -225,8 +225,8 @@ def etl_second_load(spark: SparkSession, input_dir: str) -> DataFrame:
             read_input(spark, input_dir, "raw_products"),
             read_input(spark, input_dir, "raw_sales"),
             first.customers,
-            _folder(spark, input_dir, "second-load"),
-            previous=first,
+            first.root,
+            run="second",
         )
     return _LOADS[k].report
 

@@ -12,7 +12,8 @@ Check order per source (a row counts under the first failing check):
 * products: duplicate id → ``missing_category`` → ``missing_price``
 * sales: exact copy → ``orphan_record_missing_parent`` →
   ``invalid_transaction_date`` → ``missing_transaction_id`` →
-  ``invalid_quantity`` → ``invalid_price``
+  ``invalid_quantity`` → ``invalid_price`` → ``oversize_amount`` (quantity times
+  price doesn't fit the money column)
 """
 
 from __future__ import annotations
@@ -41,6 +42,7 @@ SALES_REASONS = (
     "missing_transaction_id",
     "invalid_quantity",
     "invalid_price",
+    "oversize_amount",
 )
 PRODUCT_REASONS = ("missing_category", "missing_price")
 CUSTOMER_REASONS = ("missing_email",)
@@ -103,6 +105,7 @@ def match_or_insert(rows: DataFrame, stored_customers: DataFrame, email_col: str
 class CustomerLoad:
     tagged: DataFrame      # every raw row with outcome, cleaned values and customer_key
     table: DataFrame       # stored customers plus inserted ones
+    inserted: DataFrame    # the new ones only
     key_map: DataFrame     # source_customer_id -> customer_id
 
 
@@ -143,7 +146,7 @@ def load_customers(raw_customers: DataFrame, stored_customers: DataFrame) -> Cus
         .groupBy(F.col("customer_id").alias("source_customer_id"))
         .agg(F.max_by("customer_key", "_pos").alias("customer_id"))
     )
-    return CustomerLoad(tagged=tagged, table=table, key_map=key_map)
+    return CustomerLoad(tagged=tagged, table=table, inserted=inserted, key_map=key_map)
 
 
 @dataclass
@@ -221,6 +224,7 @@ def tag_sales(raw_sales: DataFrame, customer_map: DataFrame, product_map: DataFr
         r.withColumn("sale_date", parse_mixed_date("transaction_date"))
         .withColumn("qty", qty)
         .withColumn("price", price)
+        .withColumn("subtotal", (F.col("qty") * F.col("price")).try_cast("decimal(12,2)"))
         .withColumn(
             "outcome",
             F.when(~F.col("_is_first"), F.lit("duplicate"))
@@ -228,9 +232,9 @@ def tag_sales(raw_sales: DataFrame, customer_map: DataFrame, product_map: DataFr
             .when(F.col("sale_date").isNull(), F.lit(SALES_REASONS[1]))
             .when(F.col("transaction_id").isNull(), F.lit(SALES_REASONS[2]))
             .when(F.col("qty").isNull(), F.lit(SALES_REASONS[3]))
-            .when(F.col("price").isNull(), F.lit(SALES_REASONS[4])),
+            .when(F.col("price").isNull(), F.lit(SALES_REASONS[4]))
+            .when(F.col("subtotal").isNull(), F.lit(SALES_REASONS[5])),
         )
-        .withColumn("subtotal", (F.col("qty") * F.col("price")).try_cast("decimal(12,2)"))
         .withColumn("filled", F.lit(False))
         .drop("_is_first")
     )

@@ -77,7 +77,8 @@ stag AS (
          WHEN sd IS NULL THEN 'invalid_transaction_date'
          WHEN transaction_id IS NULL THEN 'missing_transaction_id'
          WHEN q IS NULL THEN 'invalid_quantity'
-         WHEN p IS NULL THEN 'invalid_price' END AS outcome
+         WHEN p IS NULL THEN 'invalid_price'
+         WHEN TRY_CAST(q * p AS DECIMAL(12,2)) IS NULL THEN 'oversize_amount' END AS outcome
   FROM s2),
 kept AS (SELECT *, CAST(q * p AS DECIMAL(12,2)) AS subtotal FROM stag WHERE outcome IS NULL),
 firstline AS (

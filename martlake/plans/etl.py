@@ -1,18 +1,18 @@
 """The cleaning load: customers, then products, then sales, then the report.
 
-Each stage writes its tables under the load folder and then a commit marker.
-Started again on the same folder, the load skips committed stages (reading
-their tables back) and overwrites whatever an unfinished stage left behind, so
-a stopped and resumed load ends with exactly the tables of one uninterrupted
-run.  All keys are deterministic functions of the inputs, which is what makes
-the resumed stages agree with the committed ones.
+The load's tables grow by runs (see ``sources.versions``): each run writes only its new
+rows, and all of its tables appear at once when it is complete.  Within a run, each stage
+writes its tables and then a commit marker.  Started again, the run skips committed
+stages and overwrites whatever an unfinished one left behind, so a stopped and resumed run
+ends with exactly the tables of an uninterrupted one.  All keys are deterministic functions
+of the inputs and of the tables that the run started from.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from martlake.operators.loads import (
@@ -27,16 +27,28 @@ from martlake.operators.loads import (
 from martlake.operators.cleaning import normalize_nulls
 from martlake.schemas import RAW_TEXT_COLUMNS
 from martlake.sources.files import read_csv_text
-from martlake.sources.sinks import commit_marker, is_committed, write_table
+from martlake.sources.sinks import commit_marker, is_committed
+from martlake.sources.versions import (
+    Version,
+    VersionConflict,
+    latest_version,
+    publish,
+    read_stored,
+    stored_run,
+    version_of_run,
+    write_run,
+)
 
-STAGES = ("customers", "products", "sales", "report")
 SOURCES = ("customers", "products", "sales")
 
 # Reasons listed in the drop counts even when nothing was dropped for them.
 ALWAYS_REPORTED = {"customers": "missing_email", "products": "missing_price", "sales": "orphan_record_missing_parent"}
-REASON_ORDER = {"customers": CUSTOMER_REASONS, "products": PRODUCT_REASONS, "sales": SALES_REASONS}
+REASONS = {"customers": CUSTOMER_REASONS, "products": PRODUCT_REASONS, "sales": SALES_REASONS}
 
-OUTCOME_COLUMNS = ["source", "source_file", "line_number", "outcome", "filled", "raw_row"]
+# Tables that runs append to; the others describe one run.
+GROWING = ("customers", "products", "orders", "order_items")
+COUNTS = ("source string, records_read long, duplicates_removed long, missing_filled long, existing_matched long,"
+          " records_loaded long, dropped map<string, long>")
 
 
 class LoadStopped(Exception):
@@ -45,9 +57,13 @@ class LoadStopped(Exception):
 
 @dataclass
 class LoadTables:
-    """The tables of one cleaning load, as written under its folder."""
+    """The tables as one run of the cleaning load left them.
+
+    ``customers``, ``products``, ``orders`` and ``order_items`` hold the rows of all runs so far.
+    """
 
     root: str
+    version: Version
     customers: DataFrame
     customer_key_map: DataFrame
     products: DataFrame
@@ -56,6 +72,7 @@ class LoadTables:
     order_items: DataFrame
     sales_lines: DataFrame
     outcomes: DataFrame
+    counts: DataFrame
     report: DataFrame
 
 
@@ -66,28 +83,33 @@ def _outcomes(tagged: DataFrame, source: str) -> DataFrame:
     )
 
 
-def quality_report(outcomes: DataFrame) -> DataFrame:
+def write_outcomes(tagged: DataFrame, source: str, root: str, run: str) -> None:
+    """Write the outcome of every raw row, and count the outcomes while they are written."""
+    o, counted = F.col("outcome"), Observation()
+    observed = _outcomes(tagged, source).observe(
+        counted,
+        F.count(F.lit(1)).alias("records_read"),
+        F.count_if(o == "duplicate").alias("duplicates_removed"),
+        F.count_if("filled").alias("missing_filled"),
+        F.count_if(o == "existing").alias("existing_matched"),
+        F.count_if(o.isNull()).alias("records_loaded"),
+        *[F.count_if(o == reason).alias(reason) for reason in REASONS[source]],
+    )
+    write_run(observed, root, f"outcomes_{source}", run)
+    counts = dict(counted.get)
+    dropped = {reason: counts.pop(reason) for reason in REASONS[source]}
+    row = {"source": source, **counts, "dropped": dropped}
+    write_run(tagged.sparkSession.createDataFrame([row], COUNTS), root, f"counts_{source}", run)
+
+
+def quality_report(counts: DataFrame) -> DataFrame:
     """Per-source counters: read, duplicates, filled, dropped, existing, loaded.
 
-    Always one row per source, also for an empty source.
     Law: read = duplicates + dropped + existing + loaded.
     """
-    o = F.col("outcome")
-    parts = []
-    for source in SOURCES:
-        parts.append(
-            outcomes.filter(F.col("source") == source).agg(
-                F.count(F.lit(1)).alias("records_read"),
-                F.count_if(o == "duplicate").alias("duplicates_removed"),
-                F.count_if(F.col("filled")).alias("missing_filled"),
-                F.count_if(o.isNotNull() & ~o.isin("duplicate", "existing")).alias("records_dropped"),
-                F.count_if(o == "existing").alias("existing_matched"),
-                F.count_if(o.isNull()).alias("records_loaded"),
-            ).withColumn("source", F.lit(source))
-        )
-    df = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    dropped = F.aggregate(F.map_values("dropped"), F.lit(0).cast("long"), lambda total, rows: total + rows)
     rate = F.round(F.try_divide(F.col("records_loaded").cast("decimal(20,0)") * 100, F.col("records_read")), 2)
-    return df.select(
+    return counts.withColumn("records_dropped", dropped).select(
         "source", "records_read", "duplicates_removed", "missing_filled", "records_dropped",
         "existing_matched", "records_loaded",
         (F.col("missing_filled") + F.col("records_dropped")).alias("issues_handled"),
@@ -95,19 +117,13 @@ def quality_report(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def drop_reasons(outcomes: DataFrame) -> DataFrame:
+def drop_reasons(counts: DataFrame) -> DataFrame:
     """Rejected rows per (source, reason); three core reasons appear even at zero."""
-    spark = outcomes.sparkSession
-    o = F.col("outcome")
-    counted = (
-        outcomes.filter(o.isNotNull() & ~o.isin("duplicate", "existing"))
-        .groupBy("source", F.col("outcome").alias("reason"))
-        .agg(F.count(F.lit(1)).alias("rows_dropped"))
-    )
-    zeros = spark.createDataFrame(
-        [(s, r, 0) for s, r in ALWAYS_REPORTED.items()], "source string, reason string, rows_dropped bigint"
-    )
-    return counted.unionByName(zeros).groupBy("source", "reason").agg(F.sum("rows_dropped").alias("rows_dropped"))
+    always = F.lit(False)
+    for source, reason in ALWAYS_REPORTED.items():
+        always |= (F.col("source") == source) & (F.col("reason") == reason)
+    return counts.select("source", F.explode("dropped").alias("reason", "rows_dropped")).where(
+        always | (F.col("rows_dropped") > 0))
 
 
 def reject_quarantine(outcomes: DataFrame) -> DataFrame:
@@ -117,10 +133,6 @@ def reject_quarantine(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
-
-
 def run_cleaning_load(
     spark: SparkSession,
     raw_customers: DataFrame,
@@ -129,87 +141,90 @@ def run_cleaning_load(
     stored_customers: DataFrame,
     out_dir: str,
     *,
+    run: str = "first",
     stop_after: str | None = None,
-    previous: LoadTables | None = None,
 ) -> LoadTables:
-    """Run (or resume) the cleaning load into ``out_dir``.
+    """Run (or resume) the cleaning load ``run`` onto the tables in ``out_dir``.
 
-    ``previous`` is the result of an earlier load onto the same target: its
-    customers act as the stored customers, and products, orders and items are
-    appended after its largest keys, as a rerun of the load does.
+    The first run starts from ``stored_customers``.  A later one adds to the tables there:
+    their customers act as the stored ones, and products, orders and items get keys after
+    the largest so far.  A run that is complete isn't repeated.  If another run is published
+    in the meantime, this one starts again from its tables.
     ``stop_after`` ends the run after that stage has committed (raising
     :class:`LoadStopped`); running again resumes with the next stage.
     """
-    product_base = order_base = item_base = 0
-    if previous is not None:
-        stored_customers = previous.customers
-        product_base = _max(previous.products, "product_id")
-        order_base = _max(previous.orders, "order_id")
-        item_base = _max(previous.order_items, "order_item_id")
+    while True:
+        done = version_of_run(spark, out_dir, run)
+        if done is None:
+            base = latest_version(spark, out_dir)
+            try:
+                done = _run_onto(spark, base, raw_customers, raw_products, raw_sales, stored_customers, out_dir, run, stop_after)
+            except VersionConflict:
+                continue
+        return open_load(spark, out_dir, done)
+
+
+def _run_onto(spark: SparkSession, base: Version, raw_customers: DataFrame, raw_products: DataFrame, raw_sales: DataFrame,
+              stored_customers: DataFrame, out_dir: str, run: str, stop_after: str | None) -> Version:
+    """One attempt of a run on the tables of ``base``; its folders are named after both."""
+    attempt = f"{run}-on-{base.number}"
+    earlier = {name: read_stored(spark, out_dir, name, base.tables[name]) for name in GROWING if base.number}
+    largest = lambda name, key: _max(earlier[name], key) if earlier else 0
+    own = lambda name: read_stored(spark, out_dir, name, stored_run(spark, out_dir, name, attempt))
+
+    def begun(stage: str) -> bool:
+        return not is_committed(spark, out_dir, f"{attempt}.{stage}")
 
     def done(stage: str) -> None:
-        commit_marker(spark, out_dir, stage)
+        commit_marker(spark, out_dir, f"{attempt}.{stage}")
         if stop_after == stage:
             raise LoadStopped(stage)
 
-    # Stage 1: customers.
-    if not is_committed(spark, out_dir, "customers"):
-        c = load_customers(raw_customers, stored_customers)
-        write_table(c.table, out_dir, "customers")
-        write_table(c.key_map, out_dir, "customer_key_map")
-        write_table(_outcomes(c.tagged, "customers"), out_dir, "outcomes_customers")
+    if begun("customers"):
+        c = load_customers(raw_customers, earlier.get("customers", stored_customers))
+        write_run(c.inserted if earlier else c.table, out_dir, "customers", attempt)
+        write_run(c.key_map, out_dir, "customer_key_map", attempt)
+        write_outcomes(c.tagged, "customers", out_dir, attempt)
         done("customers")
-    # Stage 2: products.
-    if not is_committed(spark, out_dir, "products"):
-        p = load_products(raw_products, key_base=product_base)
-        table = p.table if previous is None else previous.products.unionByName(p.table)
-        write_table(table, out_dir, "products")
-        write_table(p.key_map, out_dir, "product_key_map")
-        write_table(_outcomes(p.tagged, "products"), out_dir, "outcomes_products")
+    if begun("products"):
+        p = load_products(raw_products, key_base=largest("products", "product_id"))
+        write_run(p.table, out_dir, "products", attempt)
+        write_run(p.key_map, out_dir, "product_key_map", attempt)
+        write_outcomes(p.tagged, "products", out_dir, attempt)
         done("products")
-    # Stage 3: sales, using the key maps committed by stages 1 and 2.
-    if not is_committed(spark, out_dir, "sales"):
-        s = load_sales(
-            raw_sales, _read(spark, out_dir, "customer_key_map"), _read(spark, out_dir, "product_key_map"),
-            order_base=order_base, item_base=item_base,
-        )
-        lines = write_table(s.lines, out_dir, "sales_lines")
-        orders = s.orders if previous is None else previous.orders.unionByName(s.orders)
-        items = lines.select("order_item_id", "order_id", "product_id", "quantity", "unit_price", "subtotal")
-        if previous is not None:
-            items = previous.order_items.unionByName(items)
-        write_table(orders, out_dir, "orders")
-        write_table(items, out_dir, "order_items")
-        write_table(_outcomes(s.tagged, "sales"), out_dir, "outcomes_sales")
+    if begun("sales"):
+        s = load_sales(raw_sales, own("customer_key_map"), own("product_key_map"),
+                       order_base=largest("orders", "order_id"), item_base=largest("order_items", "order_item_id"))
+        write_run(s.lines, out_dir, "sales_lines", attempt)
+        write_run(s.orders, out_dir, "orders", attempt)
+        write_run(own("sales_lines").select(s.order_items.columns), out_dir, "order_items", attempt)
+        write_outcomes(s.tagged, "sales", out_dir, attempt)
         done("sales")
-    outcomes = (
-        _read(spark, out_dir, "outcomes_customers")
-        .unionByName(_read(spark, out_dir, "outcomes_products"))
-        .unionByName(_read(spark, out_dir, "outcomes_sales"))
-    )
-    # Stage 4: report, drop counts and quarantine.
-    if not is_committed(spark, out_dir, "report"):
-        write_table(quality_report(outcomes), out_dir, "quality_report")
-        write_table(drop_reasons(outcomes), out_dir, "drop_reasons")
-        write_table(reject_quarantine(outcomes), out_dir, "quarantine")
+    if begun("report"):
+        counts = own("counts_customers").unionByName(own("counts_products")).unionByName(own("counts_sales"))
+        write_run(counts, out_dir, "counts", attempt)
+        write_run(quality_report(counts), out_dir, "quality_report", attempt)
         done("report")
+    names = [*GROWING, "customer_key_map", "product_key_map", "sales_lines", "counts", "quality_report",
+             *[f"outcomes_{source}" for source in SOURCES]]
+    written = {name: stored_run(spark, out_dir, name, attempt) for name in names}
+    grown = {name: base.tables[name].plus(written[name]) for name in GROWING if earlier}
+    return publish(spark, out_dir, base, run, written | grown)
+
+
+def open_load(spark: SparkSession, out_dir: str, version: Version) -> LoadTables:
+    """The tables of the cleaning load at one version."""
+    read = lambda name: read_stored(spark, out_dir, name, version.tables[name])
     return LoadTables(
-        root=out_dir,
-        customers=_read(spark, out_dir, "customers"),
-        customer_key_map=_read(spark, out_dir, "customer_key_map"),
-        products=_read(spark, out_dir, "products"),
-        product_key_map=_read(spark, out_dir, "product_key_map"),
-        orders=_read(spark, out_dir, "orders"),
-        order_items=_read(spark, out_dir, "order_items"),
-        sales_lines=_read(spark, out_dir, "sales_lines"),
-        outcomes=outcomes,
-        report=_read(spark, out_dir, "quality_report"),
+        out_dir, version, read("customers"), read("customer_key_map"), read("products"), read("product_key_map"),
+        read("orders"), read("order_items"), read("sales_lines"),
+        outcomes=read("outcomes_customers").unionByName(read("outcomes_products")).unionByName(read("outcomes_sales")),
+        counts=read("counts"), report=read("quality_report"),
     )
 
 
 def _max(df: DataFrame, col: str) -> int:
-    v = df.agg(F.max(col)).first()[0]
-    return int(v) if v is not None else 0
+    return int(df.agg(F.max(col)).first()[0] or 0)
 
 
 def load_csv_exports(spark: SparkSession, csv_dir: str, stored_customers: DataFrame, out_dir: str) -> LoadTables:

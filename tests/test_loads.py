@@ -2,12 +2,16 @@
 
 import datetime as dt
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from martlake.operators.loads import load_sales
+from martlake.plans import etl
 from martlake.plans.etl import LoadStopped, run_cleaning_load
 from martlake.schemas import RAW_CUSTOMERS, RAW_PRODUCTS, RAW_SALES, STORED_CUSTOMERS
+from martlake.sources.versions import latest_version
 
 TS = dt.datetime(2024, 1, 10, 8, 0)
 
@@ -122,8 +126,17 @@ def test_orders_and_items(load):
 
 
 def test_second_load_appends(spark, load, workdir):
-    again = run_cleaning_load(spark, customers(spark), products(spark), sales(spark), load.customers,
-                              workdir + "/second", previous=load)
+    files = lambda: {path for path in Path(load.root).rglob("*") if "_versions" not in path.parts}
+    before, counts = files(), {name: getattr(load, name).count() for name in ("customers", "products", "order_items")}
+    args = [customers(spark), products(spark), sales(spark), stored(spark), load.root]
+    with pytest.raises(LoadStopped):
+        run_cleaning_load(spark, *args, run="second", stop_after="report")
+    assert latest_version(spark, load.root) == load.version  # nothing of a stopped run is visible
+    again = run_cleaning_load(spark, *args, run="second")
+    assert before < files()
+    new = [path for path in files() - before if path.suffix == ".parquet" and path.parts[-3] in ("customers", "products", "order_items")]
+    assert spark.read.parquet(*map(str, new)).count() == 6  # no customers, two products, four items
+    assert {name: getattr(load, name).count() for name in counts} == counts  # the earlier version is still there
     rep = {r["source"]: r.asDict() for r in again.report.collect()}
     assert rep["customers"]["records_loaded"] == 0 and rep["customers"]["existing_matched"] == 6
     assert again.customers.count() == load.customers.count()
@@ -132,13 +145,35 @@ def test_second_load_appends(spark, load, workdir):
     assert again.order_items.count() == 8
 
 
+def test_a_run_starts_again_when_another_is_published_first(spark, load, monkeypatch):
+    publish, latest = etl.publish, latest_version(spark, load.root)
+
+    def publish_late(spark_, root, base, run, tables):
+        if base == latest:
+            publish(spark_, root, base, "meanwhile", {"orders": base.tables["orders"].plus(load.version.tables["orders"])})
+        return publish(spark_, root, base, run, tables)
+
+    monkeypatch.setattr(etl, "publish", publish_late)
+    late = run_cleaning_load(spark, customers(spark), products(spark), sales(spark), stored(spark), load.root, run="late")
+    assert late.version.number == latest.number + 2
+    assert late.orders.count() == etl.open_load(spark, load.root, latest).orders.count() + 6
+
+
+def test_oversize_lines_are_rejected(spark, load):
+    rows = [("T1", "C1", "P1", "2000000", "9999.99", "2024-01-02", "Completed", TS, "s.csv", 1),
+            ("T1", "C1", "P1", "1", "9999.99", "2024-01-02", "Completed", TS, "s.csv", 2)]
+    found = load_sales(spark.createDataFrame(rows, RAW_SALES), load.customer_key_map, load.product_key_map)
+    assert {r["line_number"]: r["outcome"] for r in found.tagged.collect()} == {1: "oversize_amount", 2: None}
+    assert [tuple(r) for r in found.orders.select("total_amount", "line_count").collect()] == [(Decimal("9999.99"), 1)]
+
+
 def test_restart_after_partial_write(spark, workdir):
     folder = workdir + "/restart"
     args = [customers(spark), products(spark), sales(spark), stored(spark), folder]
     with pytest.raises(LoadStopped):
         run_cleaning_load(spark, *args, stop_after="products")
     # A stopped sales stage left a partial table behind (made-up garbage rows).
-    spark.range(3).write.mode("overwrite").parquet(folder + "/order_items.parquet")
+    spark.range(3).write.mode("overwrite").parquet(folder + "/order_items/run=first-on-0")
     done = run_cleaning_load(spark, *args)
     single = run_cleaning_load(spark, *args[:-1], workdir + "/single")
     cols = ["order_item_id", "order_id", "transaction_id", "customer_id", "product_id", "quantity", "subtotal"]
@@ -147,10 +182,7 @@ def test_restart_after_partial_write(spark, workdir):
     assert sorted(done.report.collect()) == sorted(single.report.collect())
 
 
-def test_orders_can_keep_source_status(spark, tmp_path):
-    from martlake.operators.loads import load_sales
-
-    first = run_cleaning_load(spark, customers(spark), products(spark), sales(spark), stored(spark), str(tmp_path / "l"))
-    s = load_sales(sales(spark), first.customer_key_map, first.product_key_map, order_status=None)
+def test_orders_can_keep_source_status(spark, load):
+    s = load_sales(sales(spark), load.customer_key_map, load.product_key_map, order_status=None)
     got = {r["transaction_id"]: r["status"] for r in s.orders.collect()}
     assert got == {"T1": "Cancelled", "T2": "Completed", "T6": None}
