@@ -30,9 +30,8 @@ from martlake.operators import olap as _olap
 from martlake.operators import planning as _planning
 from martlake.plans.warehouse import (
     Warehouse,
-    build_warehouse,
+    load_warehouse,
     merge_product_changes,
-    reload_warehouse,
     table_changes,
 )
 from martlake.operators.constraints import check_constraints as _check_constraints
@@ -303,10 +302,11 @@ def warehouse(spark: SparkSession, input_dir: str) -> Warehouse:
     k = _key(spark, input_dir, "warehouse")
     if k not in _WAREHOUSES:
         load = cleaning_load(spark, input_dir)
-        _WAREHOUSES[k] = build_warehouse(
+        _WAREHOUSES[k] = load_warehouse(
             spark, load.orders, load.customers, load.customer_key_map, load.sales_lines,
             read_input(spark, input_dir, "product_changes"), read_input(spark, input_dir, "customer_changes"),
             read_input(spark, input_dir, "city_states"), _folder(spark, input_dir, "warehouse"),
+            dim_product=_dim_product(spark, input_dir),
         )
     return _WAREHOUSES[k]
 
@@ -373,12 +373,13 @@ def warehouse_build(spark: SparkSession, input_dir: str) -> DataFrame:
 def warehouse_rerun(spark: SparkSession, input_dir: str) -> DataFrame:
     """Load the warehouse again onto its own tables and count the rows that changed (none should)."""
     first, load = warehouse(spark, input_dir), cleaning_load(spark, input_dir)
-    second = reload_warehouse(
-        first, load.orders, load.customers, load.customer_key_map, load.sales_lines,
+    second = load_warehouse(
+        spark, load.orders, load.customers, load.customer_key_map, load.sales_lines,
         read_input(spark, input_dir, "product_changes"), read_input(spark, input_dir, "customer_changes"),
-        read_input(spark, input_dir, "city_states"), new_scratch_path(spark, "warehouse-version"),
+        read_input(spark, input_dir, "city_states"), first.root, run="second",
     )
-    return reduce(DataFrame.unionByName, [table_changes(n, getattr(first, n), t) for n, t in second.items()])
+    tables = ("dim_date", "dim_customer", "dim_product", "fact_sales")
+    return reduce(DataFrame.unionByName, [table_changes(n, getattr(first, n), getattr(second, n)) for n in tables])
 
 
 def product_version_revenue(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -28,16 +28,7 @@ from martlake.operators.cleaning import normalize_nulls
 from martlake.schemas import RAW_TEXT_COLUMNS
 from martlake.sources.files import read_csv_text
 from martlake.sources.sinks import commit_marker, is_committed
-from martlake.sources.versions import (
-    Version,
-    VersionConflict,
-    latest_version,
-    publish,
-    read_stored,
-    stored_run,
-    version_of_run,
-    write_run,
-)
+from martlake.sources.versions import StoredTable, Version, read_stored, run_once, stored_run, write_run
 
 SOURCES = ("customers", "products", "sales")
 
@@ -153,19 +144,13 @@ def run_cleaning_load(
     ``stop_after`` ends the run after that stage has committed (raising
     :class:`LoadStopped`); running again resumes with the next stage.
     """
-    while True:
-        done = version_of_run(spark, out_dir, run)
-        if done is None:
-            base = latest_version(spark, out_dir)
-            try:
-                done = _run_onto(spark, base, raw_customers, raw_products, raw_sales, stored_customers, out_dir, run, stop_after)
-            except VersionConflict:
-                continue
-        return open_load(spark, out_dir, done)
+    write = lambda base: _run_onto(
+        spark, base, raw_customers, raw_products, raw_sales, stored_customers, out_dir, run, stop_after)
+    return open_load(spark, out_dir, run_once(spark, out_dir, run, write))
 
 
 def _run_onto(spark: SparkSession, base: Version, raw_customers: DataFrame, raw_products: DataFrame, raw_sales: DataFrame,
-              stored_customers: DataFrame, out_dir: str, run: str, stop_after: str | None) -> Version:
+              stored_customers: DataFrame, out_dir: str, run: str, stop_after: str | None) -> dict[str, StoredTable]:
     """One attempt of a run on the tables of ``base``; its folders are named after both."""
     attempt = f"{run}-on-{base.number}"
     earlier = {name: read_stored(spark, out_dir, name, base.tables[name]) for name in GROWING if base.number}
@@ -209,7 +194,7 @@ def _run_onto(spark: SparkSession, base: Version, raw_customers: DataFrame, raw_
              *[f"outcomes_{source}" for source in SOURCES]]
     written = {name: stored_run(spark, out_dir, name, attempt) for name in names}
     grown = {name: base.tables[name].plus(written[name]) for name in GROWING if earlier}
-    return publish(spark, out_dir, base, run, written | grown)
+    return written | grown
 
 
 def open_load(spark: SparkSession, out_dir: str, version: Version) -> LoadTables:

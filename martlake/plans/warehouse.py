@@ -8,25 +8,30 @@ build checks that every fact key resolves in its dimension.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlake.operators import dimensions as dims
 from martlake.operators.catalog import utc_date
-from martlake.operators.facts import build_fact_sales, insert_new_facts
+from martlake.operators.facts import FACT_COLUMNS, fact_rows, month_fingerprints, new_facts, sale_month
+from martlake.operators.keys import number_rows
 from martlake.schemas import PRODUCT_DIMENSION
 from martlake.session import table_path
 from martlake.sources.sinks import commit_marker, is_committed, write_table
+from martlake.sources.versions import StoredTable, Version, read_stored, run_once, write_run
 
 
 @dataclass
 class Warehouse:
     root: str
+    version: Version
     dim_date: DataFrame
     dim_customer: DataFrame
     dim_product: DataFrame
     fact_sales: DataFrame
+    fact_months: DataFrame  # sales, fingerprint and last key of each month, by run
     summary: DataFrame
 
 
@@ -47,69 +52,79 @@ def orphan_key_count(fact: DataFrame, dim_date: DataFrame, dim_customer: DataFra
     )
 
 
-def build_warehouse(spark: SparkSession, orders: DataFrame, customers: DataFrame, customer_key_map: DataFrame,
-                    sales_lines: DataFrame, product_changes: DataFrame, customer_changes: DataFrame,
-                    city_states: DataFrame, out_dir: str) -> Warehouse:
-    """Build dim_date, dim_customer (with type-1 changes), dim_product (type 2) and fact_sales."""
-    if not is_committed(spark, out_dir, "warehouse"):
-        dim_date = write_table(dims.build_dim_date(orders), out_dir, "dim_date")
-        dim_customer = write_table(
-            dims.scd1_merge(dims.build_dim_customer(customers, customer_key_map, city_states),
-                            customer_changes, city_states),
-            out_dir, "dim_customer",
-        )
-        dim_product = write_table(dims.scd2_merge(product_changes), out_dir, "dim_product")
-        fact = build_fact_sales(sales_lines, dim_product).withColumn(
-            "sale_month", (F.col("date_key") / 100).cast("int")
-        )
-        fact = write_table(fact, out_dir, "fact_sales", partition_by=["sale_month"])
-        checked = write_table(orphan_key_count(fact, dim_date, dim_customer, dim_product), out_dir, "orphan_keys")
-        orphans = checked.first()["orphan_keys"]
+def load_warehouse(spark: SparkSession, orders: DataFrame, customers: DataFrame, customer_key_map: DataFrame,
+                   sales_lines: DataFrame, product_changes: DataFrame, customer_changes: DataFrame,
+                   city_states: DataFrame, out_dir: str, run: str = "first", dim_product: DataFrame | None = None) -> Warehouse:
+    """Load dim_date, dim_customer (with type-1 changes), dim_product (type 2) and fact_sales.
+
+    Each ``run`` publishes the next version of the tables in ``out_dir``.  Rows are recognized
+    by what they describe, so stored surrogate keys stay.  Only what is new is written: new
+    sales of the months that changed, and dimensions that differ.  A run on the same inputs
+    as the last one therefore writes no facts.  ``dim_product`` is the product dimension
+    of the first run, if it has been built already.
+    """
+    def write(base: Version) -> dict[str, StoredTable]:
+        attempt, changed = f"{run}-on-{base.number}", {}
+        stored = open_warehouse(spark, out_dir, base) if base.number else None
+
+        def dimension(name: str, table: DataFrame) -> DataFrame:
+            before = getattr(stored, name) if stored else None
+            if before is not None and table_fingerprint(table) == table_fingerprint(before):
+                return before
+            changed[name] = write_run(table, out_dir, name, attempt)
+            return read_stored(spark, out_dir, name, changed[name])
+
+        dates, loaded = orders.select("order_date"), dims.build_dim_customer(customers, customer_key_map, city_states)
+        if stored:
+            dates = dates.unionByName(stored.dim_date.select(F.col("full_date").alias("order_date")))
+            loaded = loaded.unionByName(stored.dim_customer.join(loaded.select("customer_key"), "customer_key", "left_anti"))
+            versions = dims.scd2_rebuild(stored.dim_product, product_changes)
+        else:
+            versions = dims.scd2_merge(product_changes) if dim_product is None else dim_product
+        dates = dimension("dim_date", dims.build_dim_date(dates))
+        buyers = dimension("dim_customer", dims.scd1_merge(loaded, customer_changes, city_states))
+        products = dimension("dim_product", versions)
+
+        facts, last_key = fact_rows(sales_lines, products), 0
+        if stored:
+            known = stored.fact_months.groupBy("sale_month").agg(F.sum("sales").alias("sales"), F.sum("fingerprint").alias("fingerprint"))
+            months = [r[0] for r in month_fingerprints(facts).join(
+                known, ["sale_month", "sales", "fingerprint"], "left_anti").select("sale_month").collect()]  # bounded by the calendar
+            if not months:
+                return changed
+            last_key = stored.fact_months.agg(F.max("last_key")).first()[0] or 0
+            facts = new_facts(stored.fact_sales.where(F.col("sale_month").isin(months)), facts.where(sale_month().isin(months)))
+        numbered = number_rows(facts, ["order_item_id"], "sale_key", start=last_key + 1).withColumn("sale_month", sale_month())
+        sales = write_run(numbered.select(*FACT_COLUMNS, "source_product_id", "sale_month"), out_dir, "fact_sales", attempt, "sale_month")
+        written = read_stored(spark, out_dir, "fact_sales", sales)
+        counted = month_fingerprints(written).join(
+            written.groupBy("sale_month").agg(F.max("sale_key").alias("last_key")), "sale_month")
+        months = write_run(counted, out_dir, "fact_months", attempt)
+        checked = write_run(orphan_key_count(written, dates, buyers, products), out_dir, "orphan_keys", attempt)
+        orphans = read_stored(spark, out_dir, "orphan_keys", checked).first()["orphan_keys"]
         if orphans:
             raise UnresolvedFactKeys(f"{orphans} facts reference missing dimension keys")
-        commit_marker(spark, out_dir, "warehouse")
-    return open_warehouse(spark, out_dir)
-
-
-def open_warehouse(spark: SparkSession, out_dir: str) -> Warehouse:
-    def read(name: str) -> DataFrame:
-        return spark.read.parquet(f"{out_dir.rstrip('/')}/{name}.parquet")
-
-    dim_date, dim_customer, dim_product = read("dim_date"), read("dim_customer"), read("dim_product")
-    fact = read("fact_sales")
-    orphans = read("orphan_keys")
-    counts = [
-        dim_date.agg(F.lit("dim_date").alias("table_name"), F.count(F.lit(1)).alias("row_count")),
-        dim_customer.agg(F.lit("dim_customer").alias("table_name"), F.count(F.lit(1)).alias("row_count")),
-        dim_product.agg(F.lit("dim_product").alias("table_name"), F.count(F.lit(1)).alias("row_count")),
-        fact.agg(F.lit("fact_sales").alias("table_name"), F.count(F.lit(1)).alias("row_count")),
-    ]
-    summary = counts[0].unionByName(counts[1]).unionByName(counts[2]).unionByName(counts[3])
-    summary = summary.join(orphans.withColumn("table_name", F.lit("fact_sales")), "table_name", "left").select(
-        "table_name", "row_count", F.coalesce("orphan_keys", F.lit(0)).cast("bigint").alias("orphan_keys")
-    )
-    return Warehouse(out_dir, dim_date, dim_customer, dim_product, fact, summary)
+        if stored:
+            sales, months = base.tables["fact_sales"].plus(sales), base.tables["fact_months"].plus(months)
+        return changed | {"fact_sales": sales, "fact_months": months, "orphan_keys": checked}
 
+    return open_warehouse(spark, out_dir, run_once(spark, out_dir, run, write))
 
-def reload_warehouse(stored: Warehouse, orders: DataFrame, customers: DataFrame, customer_key_map: DataFrame,
-                     sales_lines: DataFrame, product_changes: DataFrame, customer_changes: DataFrame,
-                     city_states: DataFrame, out_dir: str) -> dict[str, DataFrame]:
-    """Load the inputs onto the ``stored`` tables and write the result as their next version.
 
-    Rows are recognized by what they describe, so stored surrogate keys stay and
-    only new dates, customers, product versions and sales are added.
-    """
-    dates = orders.select("order_date").unionByName(stored.dim_date.select(F.col("full_date").alias("order_date")))
-    dim_date = write_table(dims.build_dim_date(dates), out_dir, "dim_date")
-    loaded = dims.build_dim_customer(customers, customer_key_map, city_states)
-    earlier = stored.dim_customer.join(loaded.select("customer_key"), "customer_key", "left_anti")
-    dim_customer = write_table(
-        dims.scd1_merge(loaded.unionByName(earlier), customer_changes, city_states), out_dir, "dim_customer")
-    dim_product = write_table(dims.scd2_rebuild(stored.dim_product, product_changes), out_dir, "dim_product")
-    fact = insert_new_facts(stored.fact_sales.drop("sale_month"), stored.dim_product, sales_lines, dim_product)
-    fact = write_table(fact.withColumn("sale_month", (F.col("date_key") / 100).cast("int")), out_dir, "fact_sales",
-                       partition_by=["sale_month"])
-    return {"dim_date": dim_date, "dim_customer": dim_customer, "dim_product": dim_product, "fact_sales": fact}
+def table_fingerprint(table: DataFrame) -> tuple:
+    """Number of rows and sum of their hashes: equal for equal rows in any order."""
+    return tuple(table.agg(F.count("*"), F.sum(F.xxhash64(*sorted(table.columns)).cast("decimal(38,0)"))).first())
+
+
+def open_warehouse(spark: SparkSession, out_dir: str, version: Version) -> Warehouse:
+    """The star schema at one version."""
+    read = lambda name: read_stored(spark, out_dir, name, version.tables[name])
+    tables = {name: read(name) for name in ("dim_date", "dim_customer", "dim_product", "fact_sales")}
+    counts = [t.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count")) for name, t in tables.items()]
+    summary = reduce(DataFrame.unionByName, counts).join(
+        read("orphan_keys").withColumn("table_name", F.lit("fact_sales")), "table_name", "left"
+    ).select("table_name", "row_count", F.coalesce("orphan_keys", F.lit(0)).cast("bigint").alias("orphan_keys"))
+    return Warehouse(out_dir, version, **tables, fact_months=read("fact_months"), summary=summary)
 
 
 def table_changes(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
@@ -158,7 +173,6 @@ def load_fact_days(spark: SparkSession, sales_lines: DataFrame, dim_product: Dat
     ``sale_key`` is the item's id, so loading a day again, or loading days in
     any order, gives the same facts.  The loaded days are then recorded.
     """
-    from martlake.operators.facts import fact_rows
     from martlake.sources.sinks import overwrite_partitions
 
     day_lit = [F.lit(d) for d in days]

@@ -13,6 +13,7 @@ Of two runs that started from the same version, one is published first.  The oth
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
@@ -33,23 +34,33 @@ class StoredTable:
     schema: dict
     folders: tuple[str, ...]
 
+    def only(self, partitions: list[str]) -> StoredTable:
+        """The rows in ``partitions`` (such as ``month=202401``)."""
+        wanted = set(partitions)
+        return StoredTable(self.schema, tuple(f for f in self.folders if f.rsplit("/", 1)[-1] in wanted))
+
     def plus(self, new: StoredTable) -> StoredTable:
         """This table with the rows of ``new`` appended."""
         return StoredTable(self.schema, self.folders + new.folders)
 
     def replacing(self, new: StoredTable, partitions: list[str]) -> StoredTable:
-        """This table with its ``partitions`` (such as ``month=202401``) replaced by the rows of ``new``."""
-        kept = tuple(f for f in self.folders if f.rsplit("/", 1)[-1] not in partitions)
+        """This table with its ``partitions`` replaced by the rows of ``new``."""
+        gone = set(partitions)
+        kept = tuple(f for f in self.folders if f.rsplit("/", 1)[-1] not in gone)
         return StoredTable(self.schema, kept + new.folders)
 
 
 @dataclass(frozen=True)
 class Version:
-    """One published state of a group of tables; number 0 is the empty one before any run."""
+    """One published state of a group of tables; number 0 is the empty one before any run.
+
+    ``notes`` are a few numbers about the tables that runs hand on to the next.
+    """
 
     number: int = 0
     run: str | None = None
     tables: dict[str, StoredTable] = field(default_factory=dict)
+    notes: dict[str, int] = field(default_factory=dict)
 
 
 def _file(spark: SparkSession, path: str):
@@ -107,7 +118,7 @@ def read_version(spark: SparkSession, root: str, number: int) -> Version:
         stream.close()
     stored = json.loads(text)
     tables = {name: StoredTable(t["schema"], tuple(t["folders"])) for name, t in stored["tables"].items()}
-    return Version(number, stored["run"], tables)
+    return Version(number, stored["run"], tables, stored["notes"])
 
 
 def latest_version(spark: SparkSession, root: str) -> Version:
@@ -127,10 +138,11 @@ def version_of_run(spark: SparkSession, root: str, run: str) -> Version | None:
     return version if version.number else None
 
 
-def publish(spark: SparkSession, root: str, base: Version, run: str, changed: dict[str, StoredTable]) -> Version:
-    """Publish ``base`` with its ``changed`` tables as the next version."""
-    version = Version(base.number + 1, run, {**base.tables, **changed})
-    content = {"run": run, "tables": {n: {"schema": t.schema, "folders": t.folders} for n, t in version.tables.items()}}
+def publish(spark: SparkSession, root: str, base: Version, run: str, changed: dict[str, StoredTable],
+            notes: dict[str, int] | None = None) -> Version:
+    """Publish ``base`` with its ``changed`` tables and ``notes`` as the next version."""
+    version = Version(base.number + 1, run, {**base.tables, **changed}, {**base.notes, **(notes or {})})
+    content = {"run": run, "notes": version.notes, "tables": {n: {"schema": t.schema, "folders": t.folders} for n, t in version.tables.items()}}
     files, draft = _file(spark, f"{root}/_versions/.{run}.draft")
     stream = files.create(draft, True)
     stream.write(bytearray(json.dumps(content).encode()))
@@ -147,3 +159,19 @@ def publish(spark: SparkSession, root: str, base: Version, run: str, changed: di
             raise
         raise VersionConflict(f"version {version.number} of {root} was published by another run") from error
     return version
+
+
+def run_once(spark: SparkSession, root: str, run: str, write: Callable[[Version], dict[str, StoredTable]]) -> Version:
+    """The version that ``run`` publishes, made by ``write`` from the latest one unless it exists.
+
+    If another run is published in the meantime, ``write`` is called again with its version.
+    """
+    while True:
+        done = version_of_run(spark, root, run)
+        if done:
+            return done
+        base = latest_version(spark, root)
+        try:
+            return publish(spark, root, base, run, write(base))
+        except VersionConflict:
+            continue

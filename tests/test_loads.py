@@ -11,6 +11,7 @@ from martlake.operators.loads import load_sales
 from martlake.plans import etl
 from martlake.plans.etl import LoadStopped, run_cleaning_load
 from martlake.schemas import RAW_CUSTOMERS, RAW_PRODUCTS, RAW_SALES, STORED_CUSTOMERS
+from martlake.sources import versions
 from martlake.sources.versions import latest_version
 
 TS = dt.datetime(2024, 1, 10, 8, 0)
@@ -146,14 +147,14 @@ def test_second_load_appends(spark, load, workdir):
 
 
 def test_a_run_starts_again_when_another_is_published_first(spark, load, monkeypatch):
-    publish, latest = etl.publish, latest_version(spark, load.root)
+    publish, latest = versions.publish, latest_version(spark, load.root)
 
     def publish_late(spark_, root, base, run, tables):
         if base == latest:
             publish(spark_, root, base, "meanwhile", {"orders": base.tables["orders"].plus(load.version.tables["orders"])})
         return publish(spark_, root, base, run, tables)
 
-    monkeypatch.setattr(etl, "publish", publish_late)
+    monkeypatch.setattr(versions, "publish", publish_late)
     late = run_cleaning_load(spark, customers(spark), products(spark), sales(spark), stored(spark), load.root, run="late")
     assert late.version.number == latest.number + 2
     assert late.orders.count() == etl.open_load(spark, load.root, latest).orders.count() + 6

@@ -1,11 +1,15 @@
 import datetime as dt
+import os
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from martlake.operators import dimensions as dims
 from martlake.operators import olap
-from martlake.schemas import CUSTOMER_CHANGES, PRODUCT_CHANGES
+from martlake.plans.warehouse import UnresolvedFactKeys, load_warehouse
+from martlake.schemas import CUSTOMER_CHANGES, PRODUCT_CHANGES, STORED_CUSTOMERS
+from martlake.sources.versions import latest_version
 
 D = dt.datetime
 
@@ -128,7 +132,7 @@ def test_star_slice_joins_only_named_dimensions(spark):
     assert got == {(True, "Home"): (Decimal("5.00"), 1, 1), (False, "Home"): (Decimal("7.00"), 2, 1)}
 
 
-def test_second_load_changes_nothing(spark):
+def test_second_load_changes_nothing_and_writes_no_facts(spark):
     from martlake import jobs
     from tests.conftest import data_dir
 
@@ -136,10 +140,48 @@ def test_second_load_changes_nothing(spark):
     again = jobs.warehouse_rerun(spark, data_dir()).collect()
     assert {r["table_name"]: r["rows_first"] for r in again} == built
     assert all(r["rows_second"] == r["rows_first"] and r["changed_rows"] == 0 for r in again)
+    first = jobs.warehouse(spark, data_dir())
+    latest = latest_version(spark, first.root)
+    assert latest.run == "second" and latest.tables == first.version.tables
+    assert len(os.listdir(f"{first.root}/fact_sales")) == 1
+
+
+def warehouse_inputs(spark, sales):
+    """Tables to load a warehouse from: one customer, two products and ``sales`` (made up for the test)."""
+    schema = ("order_item_id long, transaction_id string, source_product_id string, order_date date, quantity int, "
+              "unit_price decimal(10,2)")
+    lines = spark.createDataFrame(sales, schema).withColumns({"customer_id": F.lit(7).cast("long"), "status": F.lit("Completed")})
+    customers = spark.createDataFrame([(7, "A", "B", "a@x.test", None, "Pune", None)], STORED_CUSTOMERS)
+    feed = [(p, D(2023, 1, 1), p, "Home", None, Decimal("2.00"), 1) for p in "AB"]
+    return [lines, customers, spark.createDataFrame([("C7", 7)], "source_customer_id string, customer_id long"), lines,
+            changes(spark, feed), spark.createDataFrame([], CUSTOMER_CHANGES),
+            spark.createDataFrame([("Pune", "MH")], "city string, state string")]
+
+
+def test_a_later_load_writes_only_months_with_new_sales(spark, workdir):
+    price = Decimal("2.00")
+    january = [(1, "T1", "A", dt.date(2024, 1, 5), 1, price), (2, "T1", "A", dt.date(2024, 1, 5), 1, price)]
+    first = load_warehouse(spark, *warehouse_inputs(spark, january), workdir)
+    february = [(3, "T2", "B", dt.date(2024, 2, 1), 3, price)]
+    second = load_warehouse(spark, *warehouse_inputs(spark, january + february), workdir, run="second")
+    assert sorted(r["sale_key"] for r in second.fact_sales.collect()) == [1, 2, 3] and first.fact_sales.count() == 2
+    assert [f for f in second.version.tables["fact_sales"].folders if "second" in f] == ["fact_sales/run=second-on-1/sale_month=202402"]
+    assert "dim_product/run=first-on-0" in second.version.tables["dim_product"].folders
+    third = load_warehouse(spark, *warehouse_inputs(spark, february + january), workdir, run="third")
+    assert third.version.tables == second.version.tables
+
+
+def test_facts_without_a_dimension_row_stop_the_load(spark, workdir):
+    inputs = warehouse_inputs(spark, [(1, "T1", "A", dt.date(2024, 1, 5), 1, Decimal("2.00"))])
+    inputs[3] = inputs[3].withColumn("customer_id", F.lit(8).cast("long"))
+    with pytest.raises(UnresolvedFactKeys, match="1 facts"):
+        load_warehouse(spark, *inputs, workdir)
+    assert latest_version(spark, workdir).number == 0
 
 
 def test_later_load_keeps_keys_and_adds_new_rows(spark):
-    from martlake.operators.facts import build_fact_sales, insert_new_facts
+    from martlake.operators.facts import fact_rows, new_facts
+    from martlake.operators.keys import number_rows
 
     feed = [("B", D(2023, 1, 1), "Pen", "Office", None, Decimal("2.00"), 1)]
     later = feed + [("A", D(2023, 1, 1), "Lamp", "Home", None, Decimal("9.00"), 1),
@@ -155,10 +197,9 @@ def test_later_load_keeps_keys_and_adds_new_rows(spark):
     sale = ("B", "T2", dt.date(2023, 2, 1), 7, 1, Decimal("2.00"), "Completed")
     first = [(1, *sale), (2, *sale)]  # two equal lines of one order
     second = [(1, "A", "T1", dt.date(2023, 2, 1), 7, 1, Decimal("9.00"), "Completed"), (2, *sale), (3, *sale), (4, *sale)]
-    stored = build_fact_sales(spark.createDataFrame(first, schema), before)
-    facts = insert_new_facts(stored, before, spark.createDataFrame(second, schema), after).collect()
-    assert sorted((r["sale_key"], r["order_id"], r["product_key"]) for r in facts) == [
-        (1, "T2", 1), (2, "T2", 1), (3, "T1", 2), (4, "T2", 3)]
+    stored = number_rows(fact_rows(spark.createDataFrame(first, schema), before), ["order_item_id"], "sale_key")
+    facts = new_facts(stored, fact_rows(spark.createDataFrame(second, schema), after)).collect()
+    assert sorted((r["order_item_id"], r["order_id"], r["product_key"]) for r in facts) == [(1, "T1", 2), (4, "T2", 3)]
 
 
 def test_table_changes_counts_copies_and_equal_nulls(spark):
