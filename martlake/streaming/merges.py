@@ -1,114 +1,78 @@
 """Streaming merges: customer changes into the customer dimension, reviews into the catalog.
 
-Both targets are stored partitioned by a hash bucket of their key and are
-updated in place: a micro-batch rewrites only the buckets its rows touch.
-The state kept beside each target is the winning input per key (the latest
-change per customer, the applied reviews per product); folding a batch into it
-is a maximum / set union, so the result does not depend on arrival order,
-batch sizes or replays after a restart.
+Both targets are stored in buckets by key (see ``buckets``), and every micro-batch publishes
+a new version of them.  The state kept beside each target is the winning input per key (the
+latest change per customer, the applied reviews per product); folding a batch into it is a
+maximum or a set union, so the result does not depend on arrival order, batch sizes or
+replays after a restart.
 """
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from martlake.operators.catalog import append_reviews
 from martlake.operators.dimensions import CUSTOMER_TYPE1, scd1_merge
 from martlake.schemas import CUSTOMER_CHANGES, NEW_REVIEWS
-from martlake.sources.sinks import gathered
-from martlake.streaming.common import bucket_of, overwrite_buckets, path_exists, run_available
-
-# Buckets of the merged tables; a batch rewrites the buckets it touches.
-BUCKETS = 64
+from martlake.streaming.buckets import current_table, merge_batch, start_tables
+from martlake.streaming.common import run_available
 
 
-def _table(spark: SparkSession, root: str, name: str, like: DataFrame) -> DataFrame:
-    """Read a bucketed table with the schema of ``like`` (plus ``bucket``); it may hold no rows yet."""
-    fields = list(like.schema.fields)
-    if "bucket" not in like.columns:
-        fields.append(T.StructField("bucket", T.IntegerType()))
-    schema = T.StructType(fields)
-    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{name}")
+def _merge_stream(stream: DataFrame, out_dir: str, checkpoint: str, key: str, merge: Callable):
+    """Merge what ``stream`` has available into the tables at ``out_dir``, batch by batch."""
+    query = hashlib.sha1(checkpoint.encode()).hexdigest()[:8]
 
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        merge_batch(batch.sparkSession, out_dir, f"{query}-{batch_id}", batch, key, merge)
 
-def _init(spark: SparkSession, df: DataFrame, root: str, name: str) -> None:
-    """Write the starting content of a bucketed table once."""
-    if not path_exists(spark, f"{root.rstrip('/')}/{name}/_SUCCESS"):
-        gathered(df, "bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{root.rstrip('/')}/{name}")
+    return run_available(stream.writeStream.foreachBatch(each_batch), checkpoint)
 
 
 def start_customer_upserts(spark: SparkSession, changes_dir: str, base_dim: DataFrame, city_states: DataFrame,
                            out_dir: str, checkpoint: str, files_per_trigger: int = 1):
-    """Merge newly arrived customer changes into the dimension, rewriting touched buckets only."""
-    _init(spark, base_dim.withColumn("bucket", bucket_of(F.col("customer_id"), BUCKETS)), out_dir, "dim_customer")
-    _init(spark, spark.createDataFrame([], CUSTOMER_CHANGES).withColumn("bucket", F.lit(0)), out_dir, "applied")
+    """Merge newly arrived customer changes into the dimension."""
+    start_tables(spark, out_dir, {"dim_customer": base_dim, "applied": spark.createDataFrame([], CUSTOMER_CHANGES)}, "customer_id")
     stream = spark.readStream.schema(CUSTOMER_CHANGES).option("maxFilesPerTrigger", files_per_trigger).parquet(changes_dir)
-    order = F.struct("changed_at", *CUSTOMER_TYPE1)
-    cols = CUSTOMER_CHANGES.fieldNames()
-    changes_like = spark.createDataFrame([], CUSTOMER_CHANGES)
+    order, columns = F.struct("changed_at", *CUSTOMER_TYPE1), CUSTOMER_CHANGES.fieldNames()
 
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        b = batch.select(*cols).withColumn("bucket", bucket_of(F.col("customer_id"), BUCKETS))
-        touched = [r[0] for r in b.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        applied = _table(spark, out_dir, "applied", changes_like).filter(F.col("bucket").isin(touched))
-        latest = (
-            applied.select(*cols, "bucket").unionByName(b)
-            .groupBy("bucket", "customer_id").agg(F.max_by(F.struct(*cols), order).alias("c"))
-            .select("c.*", "bucket")
-        )
-        overwrite_buckets(spark, latest, out_dir, "applied", batch_id)
-        now = _table(spark, out_dir, "applied", changes_like).filter(F.col("bucket").isin(touched)).drop("bucket")
-        dim = _table(spark, out_dir, "dim_customer", base_dim).filter(F.col("bucket").isin(touched)).drop("bucket")
-        merged = scd1_merge(dim, now, city_states).withColumn("bucket", bucket_of(F.col("customer_id"), BUCKETS))
-        overwrite_buckets(spark, merged, out_dir, "dim_customer", batch_id)
+    def merge(tables: dict[str, DataFrame], batch: DataFrame) -> dict[str, DataFrame]:
+        changes = tables["applied"].unionByName(batch.select(columns))
+        latest = changes.groupBy("customer_id").agg(F.max_by(F.struct(columns), order).alias("c")).select("c.*")
+        return {"applied": latest, "dim_customer": scd1_merge(tables["dim_customer"], latest, city_states)}
 
-    return run_available(stream.writeStream.foreachBatch(each_batch), checkpoint)
+    return _merge_stream(stream, out_dir, checkpoint, "customer_id", merge)
 
 
-def current_dimension(spark: SparkSession, out_dir: str, base_dim: DataFrame) -> DataFrame:
-    """The customer dimension as merged so far (the base one before any batch)."""
-    if not path_exists(spark, f"{out_dir.rstrip('/')}/dim_customer"):
-        return base_dim
-    return _table(spark, out_dir, "dim_customer", base_dim).select(*base_dim.columns)
+def current_dimension(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The customer dimension as merged so far."""
+    return current_table(spark, out_dir, "dim_customer")
 
 
 def start_review_append(spark: SparkSession, reviews_dir: str, base_docs: DataFrame, out_dir: str, checkpoint: str,
                         files_per_trigger: int = 1):
     """Append newly arrived reviews to the catalog, each review id at most once.
 
-    The catalog's original documents are kept beside it; a touched product's
-    array is rebuilt as its original elements followed by all of its applied
-    reviews in (posted_at, review_id) order.
+    Each document keeps the number of its original reviews, which are followed by all
+    applied ones in (posted_at, review_id) order.
     """
-    _init(spark, base_docs.withColumn("bucket", bucket_of(F.col("product_id"), BUCKETS)), out_dir, "base_catalog")
-    _init(spark, base_docs.withColumn("bucket", bucket_of(F.col("product_id"), BUCKETS)), out_dir, "catalog")
-    _init(spark, spark.createDataFrame([], NEW_REVIEWS).withColumn("bucket", F.lit(0)), out_dir, "applied_reviews")
+    start_tables(spark, out_dir, {
+        "catalog": base_docs.withColumn("original_reviews", F.size("reviews")),  # NULL for a missing array
+        "applied_reviews": spark.createDataFrame([], NEW_REVIEWS)}, "product_id")
     stream = spark.readStream.schema(NEW_REVIEWS).option("maxFilesPerTrigger", files_per_trigger).parquet(reviews_dir)
-    cols = NEW_REVIEWS.fieldNames()
-    reviews_like = spark.createDataFrame([], NEW_REVIEWS)
 
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        b = batch.select(*cols).withColumn("bucket", bucket_of(F.col("product_id"), BUCKETS))
-        touched = [r[0] for r in b.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        base = _table(spark, out_dir, "base_catalog", base_docs).filter(F.col("bucket").isin(touched)).drop("bucket")
-        known = b.join(base.select("product_id"), "product_id", "left_semi")
-        applied = _table(spark, out_dir, "applied_reviews", reviews_like).filter(F.col("bucket").isin(touched))
-        merged = applied.select(*cols, "bucket").unionByName(known.select(*cols, "bucket")).dropDuplicates(["review_id"])
-        overwrite_buckets(spark, merged, out_dir, "applied_reviews", batch_id)
-        now = _table(spark, out_dir, "applied_reviews", reviews_like).filter(F.col("bucket").isin(touched)).drop("bucket")
-        docs = append_reviews(base, now).withColumn("bucket", bucket_of(F.col("product_id"), BUCKETS))
-        overwrite_buckets(spark, docs, out_dir, "catalog", batch_id)
+    def merge(tables: dict[str, DataFrame], batch: DataFrame) -> dict[str, DataFrame]:
+        known = batch.select(NEW_REVIEWS.fieldNames()).join(tables["catalog"].select("product_id"), "product_id", "left_semi")
+        applied = tables["applied_reviews"].unionByName(known).dropDuplicates(["review_id"])
+        original = tables["catalog"].withColumn("reviews", F.slice("reviews", F.lit(1), F.col("original_reviews")))
+        return {"applied_reviews": applied, "catalog": append_reviews(original, applied)}
 
-    return run_available(stream.writeStream.foreachBatch(each_batch), checkpoint)
+    return _merge_stream(stream, out_dir, checkpoint, "product_id", merge)
 
 
-def current_catalog(spark: SparkSession, out_dir: str, base_docs: DataFrame) -> DataFrame:
-    if not path_exists(spark, f"{out_dir.rstrip('/')}/catalog"):
-        return base_docs
-    return _table(spark, out_dir, "catalog", base_docs).select(*base_docs.columns)
+def current_catalog(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The catalog as the last batch left it."""
+    return current_table(spark, out_dir, "catalog").drop("original_reviews")
