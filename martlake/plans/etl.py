@@ -26,7 +26,7 @@ from martlake.operators.loads import (
 )
 from martlake.operators.cleaning import normalize_nulls
 from martlake.schemas import RAW_TEXT_COLUMNS
-from martlake.sources.files import read_csv_text
+from martlake.sources.csv_text import read_csv_text
 from martlake.sources.sinks import commit_marker, is_committed
 from martlake.sources.versions import StoredTable, Version, read_stored, run_once, stored_run, write_run
 

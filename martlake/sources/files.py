@@ -1,4 +1,4 @@
-"""File sources: CSV drops read as text and JSON product catalogs."""
+"""JSON product catalogs."""
 
 from __future__ import annotations
 
@@ -9,37 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martlake.schemas import PRODUCT_DOCS
-from martlake.session import materialize
-
-
-def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read CSV files with a header, every column as text, in file order.
-
-    Adds ``source_file`` (the file name) and ``line_number`` (1-based data line
-    within the file), which downstream jobs use as the file order.  Empty fields
-    are NULL; nothing is trimmed.  Quoted fields may hold commas, line breaks and
-    doubled quotes; as only a reader from the start can tell where such a field
-    ends, each file is read by one task.  Its rows then have consecutive scan
-    positions, from which the line numbers follow without sorting.
-    """
-    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
-    df = (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("multiLine", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-        .withColumn("source_file", F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1))
-        .withColumn("_pos", F.monotonically_increasing_id())
-    )
-    lines = materialize(df, "csv_lines")
-    starts = lines.groupBy("source_file").agg(F.min("_pos").alias("_start"))
-    return lines.join(starts, "source_file").select(
-        *columns, "source_file", (F.col("_pos") - F.col("_start") + 1).cast("int").alias("line_number")
-    )
 
 
 def _as_text_times(t: T.DataType) -> T.DataType:

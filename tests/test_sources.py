@@ -1,12 +1,14 @@
 import json
 import os
+import random
 import tempfile
 
 import pytest
 
 from martlake.plans.etl import load_csv_exports
 from martlake.schemas import STORED_CUSTOMERS
-from martlake.sources.files import read_catalog_json, read_csv_text
+from martlake.sources.csv_text import ends_quoted, read_csv_text
+from martlake.sources.files import read_catalog_json
 from martlake.sources.sinks import commit_marker, is_committed, write_table
 
 
@@ -28,6 +30,42 @@ def test_csv_text_in_file_order(spark, workdir):
     ]
 
 
+def test_a_large_csv_is_read_by_many_tasks(spark, workdir):
+    # Made-up fields with what a quoted field may hold, in files cut every few hundred bytes.
+    rng = random.Random(3)
+    parts = ["a", "", ",", '"', "\n", "\r\n", '5" pipe', "é字", '","', "\n\n", "x" * 50]
+    rows = [["".join(rng.choices(parts, k=rng.randint(0, 6))) for _ in range(3)] for _ in range(900)]
+    rows += [["long", "line\n" * 600, 'quotes""' * 200], ["end", "1", "2"]]
+    for name, chosen in ("a", rows), ("b", rows[::-1]):
+        with open(f"{workdir}/{name}.csv", "w", newline="") as file:
+            file.write("k,v,w\r\n")
+            for number, row in enumerate(chosen):
+                quote = lambda text: '"' + text.replace('"', '""') + '"' if set(text) & set(',"\r\n') else text
+                file.write(",".join([f"r{number}", *map(quote, row[1:])]) + rng.choice(["\n", "\r\n"]))
+            file.write('bare,5" pipe,"last"')
+    sizes = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}
+    saved = {name: spark.conf.get(name) for name in sizes}
+    try:
+        for name, size in sizes.items():
+            spark.conf.set(name, size)
+        assert spark.read.text(workdir).rdd.getNumPartitions() > 50
+        found = read_csv_text(spark, workdir, ["k", "v", "w"]).orderBy("source_file", "line_number").collect()
+    finally:
+        for name, size in saved.items():
+            spark.conf.set(name, size)
+    expected = [(f"r{number}", row[1] or None, row[2] or None, f"{name}.csv", number + 1)
+                for name, chosen in (("a", rows), ("b", rows[::-1])) for number, row in enumerate([*chosen, None]) if row]
+    assert [tuple(r) for r in found if r["k"] != "bare"] == expected
+    assert [(r["v"], r["w"], r["line_number"]) for r in found if r["k"] == "bare"] == [('5" pipe', "last", len(rows) + 1)] * 2
+
+
+def test_a_line_tells_whether_a_quoted_field_is_open():
+    outside = {b'a,b': False, b'"a': True, b'"a"': False, b'"a""': True, b'5" pipe,b': False, b'x,"': True, b'"a"b,"c': True, b'"",a': False}
+    inside = {b'a,b': True, b'a"': False, b'a""': True, b'a","b': True, b'",5" pipe': False, b'"': False}
+    assert {line: ends_quoted(line, False) for line in outside} == outside
+    assert {line: ends_quoted(line, True) for line in inside} == inside
+
+
 @pytest.mark.parametrize("layout", ["array", "lines"])
 def test_catalog_json_layouts(spark, workdir, layout):
     # Made-up product documents and reviews.
