@@ -4,7 +4,8 @@ A page is read as a sequence of words and tags.  Words score positive and tags
 negative, so running text outweighs menus and link lists; a linear scan finds the
 contiguous stretch with the largest sum.  The weights are learned from pages that
 label their own content with an ``article`` or ``main`` element: a tag costs more
-the more often it stands outside of such elements.  Elements that announce
+the more often it stands outside of such elements.  Inside them, tags cost nothing, so
+that tables and lists of links don't break up an article.  Elements that announce
 themselves as something else (navigation, adverts, forms, comments ...) are left
 out before scoring and don't interrupt the text around them.
 """
@@ -27,12 +28,12 @@ from martlake.llm.common import hash_place, texts_of
 _TOKEN = re.compile(
     r"""(?isx)
     <!--.*?(?:-->|\Z) | <[!?][^>]*+>?
-    | <(?P<raw>script|style|noscript|template|textarea|title|iframe|svg|math|object|canvas|select|head(?=[\s>]))\b.*?(?:</(?P=raw)\s*>|\Z)
+    | <(?P<raw>script|style|noscript|template|textarea|title|iframe|svg|math|object|canvas|select)\b.*?(?:</(?P=raw)\s*>|\Z)
     | <(?P<close>/?)(?P<name>[a-z][^\s/>]*+)(?P<attributes>(?:"[^"]*"|'[^']*'|[^'">])*+)>
     | (?P<text>[^<]++|<)
     """)
 
-_CONTENT = {"article", "main"}
+_CONTENT = {"article", "main"}  # nothing in them costs anything
 _ASIDE = {"nav", "footer", "aside", "form", "button", "dialog", "menu", "header"}
 _INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp "
               "small span strike strong sub sup time tt u var wbr br".split())
@@ -67,8 +68,10 @@ def _announced(name: str, attributes: str, content: bool = False) -> bool:
     return any(_ASIDE_NAME.search(w) and not _NOT_ASIDE.search(w) for _, w in named)
 
 
+# The cells of a table of data are short, while a table of links pays for its links.
+_TABLE = dict.fromkeys("table thead tbody tfoot tr th td caption colgroup col".split(), -0.05)
 # Before anything is learned: what running text is made of costs little.
-_TEXT_TAGS = dict.fromkeys("p h1 h2 h3 h4 h5 h6 b i em strong span br blockquote code pre".split(), -0.1) | {"li": -0.5, "a": -0.5}
+_TEXT_TAGS = dict.fromkeys("p h1 h2 h3 h4 h5 h6 b i em strong span br blockquote code pre".split(), -0.1) | {"li": -0.5, "a": -0.5} | _TABLE
 
 
 @dataclass
@@ -135,7 +138,7 @@ def learn_weights(pages: list[str]) -> Weights:
         return Weights()
     odds = lambda name: log((inside[name] + 1) / (outside[name] + 1))
     return Weights(word=min(3.0, max(0.5, odds(""))),
-                   tags=_TEXT_TAGS | {name: -min(3.0, max(0.1, 1 - odds(name))) for name in {*inside, *outside} if name})
+                   tags=_TEXT_TAGS | {name: -min(3.0, max(0.1, 1 - odds(name))) for name in {*inside, *outside} if name} | _TABLE)
 
 
 def main_text(html: str, weights: Weights) -> str:
@@ -162,7 +165,8 @@ def main_text(html: str, weights: Weights) -> str:
                 blocks.append([])
             continue
         else:
-            run += weights.tags.get(name, weights.other)
+            if not content:
+                run += weights.tags.get(name, weights.other)
             if name in _CONTENT:
                 content = max(0, content + (-1 if closing else 1))
             if name == "br" or name in ("td", "th"):
@@ -184,7 +188,7 @@ def fit_weights(pages: DataFrame, rows: int = 500) -> Weights:
 
 
 def extract_text(html: Column, weights: Weights) -> Column:
-    """Main text of each page; "" for null, empty and contentless pages."""
+    """Main text of each page, which may have any length; "" for null, empty and contentless pages."""
 
     @F.arrow_udf("string")
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
