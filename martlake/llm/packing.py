@@ -13,11 +13,9 @@ sequence needs padding.
 from __future__ import annotations
 
 import base64
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from math import ceil
-from struct import pack
 from zlib import crc32
 
 import numpy as np
@@ -27,22 +25,16 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martlake.llm.common import Memo, texts_of
+from martlake.llm.common import texts_of
 from martlake.session import materialize
 
 WINDOW = 2048
 SPECIAL = {"<|endoftext|>": 50256}
 _PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# A single space always begins a token unless white space or the end follows it.
-_UNCLEAR_SPACE = re.compile(r" (?:\s|\Z)")
-
-
-def _bytes_of(ids: list[int]) -> bytes:
-    return pack(f"<{len(ids)}I", *ids)
 
 
 class ByteEncoder:
-    """Byte-level BPE ids of whole texts, remembering the ids of frequent words.
+    """Byte-level BPE ids of whole texts.
 
     ``ranks`` is the content of a rank file.  The special token's string becomes
     its id, as a plain ``tokenizers`` encode call has it.
@@ -51,16 +43,10 @@ class ByteEncoder:
     def __init__(self, ranks: bytes):
         table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
         self.library = tiktoken.Encoding("ranks", pat_str=_PATTERN, mergeable_ranks=table, special_tokens=SPECIAL)
-        ordinary = self.library.encode_ordinary
-        self.after_space = Memo(lambda word: _bytes_of(ordinary(" " + word)), limit=250_000)
 
-    def encode(self, text: str) -> bytes:
-        """Ids as little-endian unsigned 32-bit numbers."""
-        if _UNCLEAR_SPACE.search(text) or any(special in text for special in SPECIAL):
-            return _bytes_of(self.library.encode(text, allowed_special="all"))
-        first, *rest = text.split(" ")
-        known = self.after_space
-        return _bytes_of(self.library.encode_ordinary(first)) + b"".join([known[word] for word in rest])
+    def encode(self, text: str) -> np.ndarray:
+        """Ids as unsigned 32-bit numbers."""
+        return self.library.encode_to_numpy(text, allowed_special="all")
 
 
 @dataclass
@@ -217,7 +203,6 @@ def pack_documents(documents: DataFrame, ranks: bytes, end_id: int = 1, shard_to
     One row per piece: where it lies in its document (``start``, ``length``,
     ``doc_tokens``) and in its sequence (``sequence_id``, ``offset``), and a
     checksum of its ids; ``with_ids`` adds the ids.  ``ranks`` is the content of the
-    checksum of its ids; ``with_ids`` adds the ids.  ``ranks`` is the content of the
     tokenizer's rank file.  The documents are sorted by :func:`topic` over all tasks;
     a shard has about ``shard_tokens`` ids at most, which bounds a task's memory.  A
     topic of more documents than that goes on in the next shard.
@@ -241,11 +226,10 @@ def pack_documents(documents: DataFrame, ranks: bytes, end_id: int = 1, shard_to
 
     def encode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = ByteEncoder(ranks).encode
-        end = _bytes_of([end_id])
         for batch in batches:
             at = 0
             for texts in texts_of(batch.column(1)):
-                ids = [np.frombuffer(encode(text) + end, "<u4").astype(stored).tobytes() for text in texts]
+                ids = [np.append(encode(text), end_id).astype(stored).tobytes() for text in texts]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(texts)), pa.array(ids, pa.binary())], ["doc_id", "ids"])
                 at += len(texts)
 
