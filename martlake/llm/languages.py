@@ -6,6 +6,10 @@ n-grams (of UTF-8 bytes).  Learned transition weights tie neighbouring words tog
 the forward-backward algorithm turns both into the probability of each language
 at each word, so text that switches language is labelled part by part.  A
 document takes the language with the largest share of its words.
+
+A text is one chain, however long it is.  It is worked through in blocks side by side:
+each block is first summed up as a matrix that carries a message from its beginning
+to its end, and these matrices tell what every block gets from those before and after it.
 """
 
 from __future__ import annotations
@@ -24,14 +28,23 @@ from pyspark.sql import functions as F
 from martlake.llm.common import Memo, hash_place, texts_of
 
 UNDETERMINED = "und"
-BLOCK = 64  # words of one chain; longer texts are labelled in consecutive chains
+BLOCK = 64  # words that are worked through one after another
 SLOTS = 1 << 17  # hashed feature weights per language
 _LETTERS = re.compile(r"[^\W\d_]+")
+# Thai to Khmer, kana and Chinese characters: these scripts have no spaces, so each character counts as a word.
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff"
+_ANY_UNSPACED, _WORD = re.compile(f"[{_UNSPACED}]"), re.compile(f"[{_UNSPACED}]|[^\\s{_UNSPACED}]+")
+
+
+def words_of(text: str) -> list[str]:
+    if text.isascii() or not _ANY_UNSPACED.search(text):
+        return text.split()
+    return _WORD.findall(text)
 
 
 def word_features(word: str) -> list[int]:
     """Slots of a word's features; a word without letters has none."""
-    letters = "".join(_LETTERS.findall(word.lower()))[:60].encode(errors="replace")
+    letters = "".join(_LETTERS.findall(word.lower())).encode(errors="replace")
     if not letters:
         return []
     framed = b"<%b>" % letters
@@ -44,11 +57,15 @@ def word_features(word: str) -> list[int]:
 
 @dataclass
 class ChainModel:
-    """Languages with their hashed feature weights (slots x languages) and transitions."""
+    """Languages with their hashed feature weights (slots x languages) and transitions.
+
+    ``usual`` is the language that most texts are in.
+    """
 
     languages: list[str]
     weights: np.ndarray
     transitions: np.ndarray
+    usual: str = UNDETERMINED
 
     def emissions(self, words: list[str]) -> np.ndarray:
         out = np.zeros((len(words), len(self.languages)), np.float32)
@@ -59,38 +76,61 @@ class ChainModel:
 
 
 def blocks_of(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Chain of each word and its place in that chain, for texts of the given numbers of words."""
-    chains = -(-lengths // BLOCK)
-    first = np.repeat(np.cumsum(chains) - chains, lengths)
+    """Block of each word and its place in that block, for texts of the given numbers of words."""
+    blocks = -(-lengths // BLOCK)
+    first = np.repeat(np.cumsum(blocks) - blocks, lengths)
     place = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     return first + place // BLOCK, place % BLOCK
 
 
-def forward_backward(emissions: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, ...]:
+def _scaled(messages: np.ndarray) -> np.ndarray:
+    return messages / messages.max(axis=tuple(range(1, messages.ndim)), keepdims=True)
+
+
+def border_messages(likely: np.ndarray, moves: np.ndarray, inside: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What each block gets from those before and after it, for texts of the given numbers of ``blocks``."""
+    before, after = np.ones(likely.shape[1:], np.float32), np.ones(likely.shape[1:], np.float32)
+    if not len(blocks) or blocks.max() < 2:
+        return before, after
+    through = likely[0][:, :, None] * np.eye(likely.shape[2], dtype=np.float32)
+    for t in range(1, len(likely)):
+        through = np.where(inside[t][:, None, None], _scaled((through @ moves) * likely[t][:, None, :]), through)
+    first = np.cumsum(blocks) - blocks
+    for step in range(1, blocks.max()):
+        row = first[blocks > step] + step
+        before[row] = _scaled(np.einsum("ri,rij->rj", before[row - 1], through[row - 1]) @ moves)
+        row = (first + blocks)[blocks > step] - step
+        after[row - 1] = _scaled(np.einsum("rij,rj->ri", through[row], after[row]) @ moves.T)
+    return before, after
+
+
+def forward_backward(emissions: np.ndarray, transitions: np.ndarray, inside: np.ndarray,
+                     blocks: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
     """Word likelihoods, forward and backward messages, and language probabilities at each word.
 
-    All are grids of words x chains x languages.
+    All are grids of places x blocks x languages; ``inside`` tells which places hold a word.
+    With ``blocks``, so many consecutive blocks each form one chain; else every block does.
     """
     likely = np.exp(emissions - emissions.max(axis=2, keepdims=True))
     moves = np.exp(transitions)
+    before, after = border_messages(likely, moves, inside, np.ones(0, int) if blocks is None else blocks)
     ahead, behind = np.empty_like(likely), np.empty_like(likely)
-    ahead[0], behind[-1] = likely[0], 1
+    ahead[0], behind[-1] = before * likely[0], after
     for t in range(1, len(likely)):
-        ahead[t] = (ahead[t - 1] @ moves) * likely[t]
-        ahead[t] /= ahead[t].max(axis=1, keepdims=True)
+        ahead[t] = _scaled((ahead[t - 1] @ moves) * likely[t])
     for t in range(len(likely) - 2, -1, -1):
-        behind[t] = (behind[t + 1] * likely[t + 1]) @ moves.T
-        behind[t] /= behind[t].max(axis=1, keepdims=True)
+        behind[t] = np.where(inside[t + 1][:, None], _scaled((behind[t + 1] * likely[t + 1]) @ moves.T), after)
     both = ahead * behind
     return likely, ahead, behind, both / both.sum(axis=2, keepdims=True)
 
 
 def fit(texts: list[str], languages: list[str], rounds: int = 25, rate: float = 0.2, decay: float = 1e-3) -> ChainModel:
-    """Fit weights by gradient steps on the chains' likelihood, every word labelled with its text's language."""
+    """Fit weights by gradient steps on the likelihood of the texts' blocks, every word labelled with its text's language."""
     names = sorted(set(languages))
-    split = [text.split() for text in texts]
+    usual = max(names, key=languages.count, default=UNDETERMINED)
+    split = [words_of(text) for text in texts]
     lengths = np.array([len(words) for words in split], int)
-    model = ChainModel(names, np.zeros((SLOTS, len(names)), np.float32), np.zeros((len(names),) * 2, np.float32))
+    model = ChainModel(names, np.zeros((SLOTS, len(names)), np.float32), np.zeros((len(names),) * 2, np.float32), usual)
     if not lengths.sum():
         return model
     vocabulary: dict[str, int] = {}
@@ -113,7 +153,7 @@ def fit(texts: list[str], languages: list[str], rounds: int = 25, rate: float =
         scores = sum_by(owner, model.weights[flat], len(slots))
         grid = np.zeros(shape, np.float32)
         grid[column, row] = scores[word]
-        likely, ahead, behind, at_word = forward_backward(grid, model.transitions)
+        likely, ahead, behind, at_word = forward_backward(grid, model.transitions, inside)
         pairs = ahead[:-1, :, :, None] * np.exp(model.transitions) * (likely[1:] * behind[1:])[:, :, None, :]
         pairs *= linked[..., None, None] / pairs.sum(axis=(2, 3), keepdims=True)
         off = sum_by(word, (state - at_word)[column, row], len(slots))
@@ -134,16 +174,19 @@ def fit_languages(labelled: DataFrame, rows: int = 200) -> ChainModel:
     Without labelled rows the model knows no language.
     """
     labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("text", "lang")
-    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("text").alias("n"))
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("text").alias("n"), F.count("*").alias("texts"))
     sample = labelled.join(F.broadcast(sizes), "lang").where(hash_place("text") < rows / F.col("n"))
-    sample = sorted(sample.select("text", "lang").distinct().collect())
-    return fit([r["text"] for r in sample], [r["lang"] for r in sample])
+    sample = sorted(sample.select("text", "lang", "texts").distinct().collect())
+    model = fit([r["text"] for r in sample], [r["lang"] for r in sample])
+    model.usual = max(((r["texts"], r["lang"]) for r in sample), default=(0, UNDETERMINED))[1]
+    return model
 
 
 def identify_language(text: Column, model: ChainModel) -> Column:
     """Struct of ``lang`` and ``score``, the share of the text's words in that language.
 
-    Null texts and texts without a letter are ``und`` with score 0.
+    Null texts and texts without a letter are ``und`` with score 0.  Other texts of which nothing
+    is known take the model's usual language, with the score of a guess.  Texts may have any length.
     """
 
     @F.arrow_udf("struct<lang: string, score: double>")
@@ -161,23 +204,24 @@ def identify_language(text: Column, model: ChainModel) -> Column:
 
 
 def _label(texts: list[str], model: ChainModel, known: Memo) -> list[tuple[str, float]]:
-    split = [text.split() for text in texts]
+    split = [words_of(text) for text in texts]
     lengths = np.array([len(words) for words in split], int)
     size = len(model.languages)
     if not size or not lengths.sum():
         return [(UNDETERMINED, 0.0)] * len(texts)
     scores = np.frombuffer(b"".join([known[w] for words in split for w in words]), np.float32).reshape(-1, size)
     row, column = blocks_of(lengths)
-    grid = np.zeros((BLOCK, row.max() + 1, size), np.float32)
-    grid[column, row] = scores
-    at_word = forward_backward(grid, model.transitions)[-1]
+    grid, inside = np.zeros((BLOCK, row.max() + 1, size), np.float32), np.zeros((BLOCK, row.max() + 1), bool)
+    grid[column, row], inside[column, row] = scores, True
+    blocks = -(-lengths // BLOCK)
+    at_word = forward_backward(grid, model.transitions, inside, blocks[blocks > 0])[-1]
     counted = np.where(scores.any(axis=1)[:, None], at_word[column, row], 0)  # words with letters
     owner = np.repeat(np.arange(len(texts)), lengths)
     shares = np.stack([np.bincount(owner, counted[:, k], len(texts)) for k in range(size)], axis=1)
     total = shares.sum(axis=1)
     best = shares.argmax(axis=1)
     return [
-        (model.languages[b], float(s[b] / t)) if t > 0 and _LETTERS.search(text) else (UNDETERMINED, 0.0)
+        (UNDETERMINED, 0.0) if not _LETTERS.search(text) else (model.languages[b], float(s[b] / t)) if t > 0 else (model.usual, 1 / size)
         for text, b, s, t in zip(texts, best, shares, total)
     ]
 
