@@ -4,21 +4,25 @@ A text is reduced to its words.  Each notice of ``n`` characters may appear with
 up to ``k`` inserted, deleted or replaced characters.  Cut into ``k + 1`` parts,
 at least one part must then stand in the text unchanged, so an automaton over all
 parts locates every candidate, and fuzzy matching of the whole notice around it
-decides and gives the span.  Words that tell licences apart must stand unchanged.  Exact phrases are counted beside the notices.
+decides and gives the span.  Words that tell licences apart must stand unchanged.  Exact phrases are
+counted beside the notices.  Equal stretches of text are matched once, so the time a text takes
+grows in proportion to its length.
 """
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections.abc import Iterator
 from itertools import chain, groupby
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martlake.llm.common import texts_of
+from martlake.llm.common import Memo, texts_of
 
 # Phrases that name a licence wherever they stand.
 PHRASES = {
@@ -85,16 +89,32 @@ class NoticeScanner:
         for seed, uses in seeds.items():
             self.seeds.add_word(seed, (len(seed), uses))
         self.seeds.make_automaton()
+        self.closest = Memo(self._closest, limit=50_000)  # notices are mostly copied word by word
+
+    def _closest(self, key: tuple[int, str]) -> tuple[int, int, int] | None:
+        """Edits and span of notice ``k`` in a stretch of text, whose first character is only context."""
+        k, stretch = key
+        _, _, edits, pattern = self.notices[k]
+        m = pattern.search(stretch, 1)
+        return (sum(m.fuzzy_counts), *m.span()) if m and sum(m.fuzzy_counts) <= edits else None
 
     def scan(self, text: str) -> tuple[int, list[tuple[int, int, str, float, bool]]]:
         """Number of words, and spans ``(first word, end word, label, likeness, exact phrase)``."""
         words = text.encode(errors="replace").translate(_WORD_BYTES).split()
         line = " " + b" ".join(words).decode() + " "
-        spans = []
+        spans, spaces = [], None
+
+        def word_at(place: int) -> int:
+            """Number of the word after the space at ``place``."""
+            nonlocal spaces
+            if spaces is None:
+                spaces = np.flatnonzero(np.frombuffer(line.encode("utf-32-le"), "<u4") == 32)
+            return int(spaces.searchsorted(place))
+
         for phrase, label in self.phrases.items():
             at = line.find(f" {phrase} ")
             while at >= 0:
-                first = line.count(" ", 0, at)
+                first = word_at(at)
                 spans.append((first, first + phrase.count(" ") + 1, label, 1.0, True))
                 at = line.find(f" {phrase} ", at + 1)
         tried, found = set(), []
@@ -105,14 +125,18 @@ class NoticeScanner:
                 if (k, start) in tried:
                     continue
                 tried.add((k, start))
-                m = pattern.search(line, max(0, start - edits), start + size + edits + 1)
-                if m and sum(m.fuzzy_counts) <= edits:
-                    found.append((1 - sum(m.fuzzy_counts) / size, *m.span(), label))
-        taken: list[tuple[int, int]] = []
+                begin = max(0, start - edits)
+                before = line[begin - 1] if begin else "\n"
+                match = self.closest[k, before + line[begin:start + size + edits + 1]]
+                if match:
+                    changed, a, b = match
+                    found.append((1 - changed / size, begin + a - 1, begin + b - 1, label))
+        taken: list[tuple[int, int]] = []  # in text order
         for likeness, a, b, label in sorted(set(found), key=lambda x: (-x[0], x[1] - x[2], x)):
-            if all(b <= x or y <= a for x, y in taken):  # the closest notice holds the place
-                taken.append((a, b))
-                first = line.count(" ", 0, a + 1) - 1  # the line begins with a space
+            at = bisect(taken, (a, b))
+            if (at == 0 or taken[at - 1][1] <= a) and (at == len(taken) or b <= taken[at][0]):  # the closest notice holds the place
+                taken.insert(at, (a, b))
+                first = word_at(a + 1) - 1  # the line begins with a space
                 spans.append((first, first + len(line[a:b].split()), label, likeness, False))
         return len(words), sorted(spans)
 

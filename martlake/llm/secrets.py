@@ -76,10 +76,13 @@ class SecretScanner:
         spans = [(m.start(), m.end(), 0) for m in ASSIGN.finditer(text) if len(m[1]) >= 8]
         spans += [(m.start(), m.end(), 1) for m in ACCESS.finditer(text) if len(m[0]) >= 16]
         spans += [(m.start(), m.end(), 2) for m in HEX.finditer(text)]
-        known = sorted(spans)
+        known, at, covered = sorted(spans), 0, 0
         for m in CANDIDATE.finditer(text):
             start, end = m.span()
-            if any(a < end and start < b for a, b, _ in known):
+            while at < len(known) and known[at][0] < end:  # spans and candidates are passed in order
+                covered = max(covered, known[at][1])
+                at += 1
+            if start < covered:
                 continue
             before, after = text[max(0, start - self.context):start], text[end:end + self.context]
             if (SENSITIVE.search(before) or SENSITIVE.search(after)) and not reads_as_name(m[0]):
@@ -94,6 +97,8 @@ SPANS = "array<struct<start: int, end: int, kind: string>>"
 def secret_spans(text: Column, **settings) -> Column:
     """Secrets of each text, ordered by start and kind; empty for null and empty texts.
 
+    The time grows in proportion to the length of a text, which isn't bounded.
+
     ``settings`` are those of :class:`SecretScanner`.
     """
 
