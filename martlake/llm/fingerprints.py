@@ -17,6 +17,7 @@ K = 3  # words of a k-mer
 _UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
 _WORD = rf"(?U)(?:\G(?<=\S)|(?=\S{{32}}))\S|[{_UNSPACED}]|[^\s{_UNSPACED}]+"
 TUPLES = 32  # hashes in a fingerprint
+RANGE_BYTES = 32 << 20  # text of the documents that a task sees in order
 # A k-mer is one number: its bin (2 * TUPLES of them), its hash, its place in the text.
 _PLACE, _HASH = 31, 26  # bits; a string is shorter than 2^31
 _BIN = _PLACE + _HASH
@@ -107,7 +108,8 @@ def fingerprint_report(documents: DataFrame) -> DataFrame:
     """
     spark = documents.sparkSession
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    ranges = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    ranges = max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), size // RANGE_BYTES)
     pairs = with_next(add_fingerprint(texts, "text", "fingerprint"), "doc_id", ["text", "fingerprint"], ranges)
     cut = F.floor(F.col("n_chars") / 3).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), (F.col("n_chars") - cut).cast("int")), F.substring("next_text", F.lit(1), cut))
