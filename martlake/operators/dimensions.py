@@ -181,18 +181,23 @@ def scd2_rebuild(dim_product: DataFrame, product_changes: DataFrame) -> DataFram
 
 def link_versions(items: DataFrame, dim_product: DataFrame, product_col: str = "source_product_id",
                   date_col: str = "order_date") -> DataFrame:
-    """Attach the product version in force on each item's date (``product_key`` or NULL).
+    """Attach the product version in force on each item's date (``version_key`` or NULL).
 
-    An equi-join on the product id with the validity range as a join
-    condition; a sale on a change day takes the new version.
+    A sale on a change day takes the new version.  Every version is listed under each
+    month that it covers, so an item meets only the versions of its own month, a month's
+    days at most, and the items of a popular product are dealt out by month.
     """
+    last = items.agg(F.max(date_col)).first()[0]
+    month = lambda day: F.trunc(day, "month")
+    start, end = F.col("effective_start_date"), F.coalesce(F.date_sub("effective_end_date", 1), F.lit(last).cast("date"))
+    covered = F.sequence(month(start), month(F.greatest(start, end)), F.expr("INTERVAL 1 MONTH"))
     v = dim_product.select(
-        F.col("product_id").alias("_v_product"), F.col("product_key").alias("_v_key"),
-        F.col("effective_start_date").alias("_v_start"), F.col("effective_end_date").alias("_v_end"),
+        F.col("product_id").alias("_v_product"), F.explode(covered).alias("_v_month"), F.col("product_key").alias("version_key"),
+        start.alias("_v_start"), F.col("effective_end_date").alias("_v_end"),
     )
     cond = (
-        (F.col(product_col) == F.col("_v_product"))
+        (F.col(product_col) == F.col("_v_product")) & (month(F.col(date_col)) == F.col("_v_month"))
         & (F.col("_v_start") <= F.col(date_col))
         & (F.col("_v_end").isNull() | (F.col(date_col) < F.col("_v_end")))
     )
-    return items.join(v, cond, "left").withColumnRenamed("_v_key", "version_key").drop("_v_product", "_v_start", "_v_end")
+    return items.join(v, cond, "left").drop("_v_product", "_v_month", "_v_start", "_v_end")

@@ -95,10 +95,6 @@ UNION ALL SELECT 'fact_sales', count(*),
   (SELECT count(*) FROM fact f WHERE f.date_key NOT IN (SELECT date_key FROM dim_date)
      OR f.customer_key NOT IN (SELECT customer_key FROM dim_customer)
      OR f.product_key NOT IN (SELECT product_key FROM dim_product)) FROM fact"""
-MONTHLY_DRILLDOWN_SQL = WAREHOUSE_CTES + """
-SELECT d.year, d.quarter, d.month AS month_num, d.month_name, CAST(sum(f.total_amount) AS DECIMAL(22,2)) AS total_sales,
-       sum(f.quantity_sold) AS total_quantity
-FROM fact f JOIN dim_date d USING (date_key) WHERE d.year = 2024 GROUP BY 1, 2, 3, 4"""
 TOP_PRODUCTS_SQL = WAREHOUSE_CTES + """
 SELECT t.product_key, p.product_name, p.category, t.units_sold, t.revenue,
        CASE WHEN (SELECT sum(total_amount) FROM fact) <> 0 THEN
@@ -114,10 +110,6 @@ FROM (SELECT customer_key, sum(total_amount) AS spend,
         CASE WHEN sum(total_amount) > 50000 THEN 'High Value' WHEN sum(total_amount) >= 20000 THEN 'Medium Value'
              ELSE 'Low Value' END AS seg FROM fact GROUP BY 1)
 GROUP BY 1"""
-QUARTER_CATEGORY_REVENUE_SQL = WAREHOUSE_CTES + """
-SELECT p.category, CAST(sum(f.total_amount) AS DECIMAL(22,2)) AS total_revenue, sum(f.quantity_sold) AS total_units_sold
-FROM fact f JOIN dim_date d USING (date_key) JOIN dim_product p USING (product_key)
-WHERE d.year = 2024 AND d.quarter = 'Q1' AND p.is_current GROUP BY 1"""
 ROLLUP_DATE_HIERARCHY_SQL = WAREHOUSE_CTES + """
 SELECT CASE grouping(d.year, d.quarter, d.month) WHEN 0 THEN 'month' WHEN 1 THEN 'quarter' WHEN 3 THEN 'year' ELSE 'all' END
          AS level,

@@ -7,6 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from martlake import jobs
+from martlake.operators.constraints import check_constraints
 from martlake.operators.loads import load_sales
 from martlake.plans import etl
 from martlake.plans.etl import LoadStopped, run_cleaning_load
@@ -187,3 +189,28 @@ def test_orders_can_keep_source_status(spark, load):
     s = load_sales(sales(spark), load.customer_key_map, load.product_key_map, order_status=None)
     got = {r["transaction_id"]: r["status"] for r in s.orders.collect()}
     assert got == {"T1": "Cancelled", "T2": "Completed", "T6": None}
+
+
+def test_constraints_name_every_broken_rule(spark):
+    # Rows made up to break one rule each.
+    tables = {
+        "customers": spark.createDataFrame(
+            [(1, "A", "B", "a@x.test", None, None), (1, "A", None, "A@x.test", "1" * 21, None)],
+            "customer_id long, first_name string, last_name string, email string, phone string, city string"),
+        "products": spark.createDataFrame([(1, "P", "Home", Decimal("100000000.00")), (None, "P", "Home", Decimal("1.00"))],
+                                          "product_id long, product_name string, category string, price decimal(12,2)"),
+        "orders": spark.createDataFrame([(1, 9, dt.date(2024, 1, 1), Decimal("1.00"), "Completed")],
+                                        "order_id long, customer_id long, order_date date, total_amount decimal(14,2), status string"),
+        "order_items": spark.createDataFrame([(1, 1, 1, 1, Decimal("1.005"), Decimal("1.00")), (2, 5, 1, 1, Decimal("1.000"), Decimal("1.00"))],
+                                             "order_item_id long, order_id long, product_id long, quantity int, unit_price decimal(12,3), subtotal decimal(12,2)"),
+    }
+    assert sorted(tuple(r) for r in check_constraints(tables).select("table_name", "rule", "column_name", "violations").collect()) == [
+        ("customers", "max_length", "phone", 1), ("customers", "not_null", "last_name", 1), ("customers", "unique", "customer_id", 2),
+        ("customers", "unique_ignore_case", "email", 2), ("order_items", "decimal_range", "unit_price", 1),
+        ("order_items", "foreign_key", "order_id", 1), ("orders", "foreign_key", "customer_id", 1),
+        ("products", "decimal_range", "price", 1), ("products", "not_null", "product_id", 1)]
+
+
+def test_stored_customers_are_read_from_their_export(spark, workdir):
+    stored(spark).write.parquet(workdir + "/stored_customers.parquet")
+    assert sorted(jobs.database_scan(spark, workdir).collect()) == sorted(stored(spark).collect())

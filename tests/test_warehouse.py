@@ -1,5 +1,6 @@
 import datetime as dt
 import os
+import random
 from decimal import Decimal
 
 import pytest
@@ -55,6 +56,44 @@ def test_point_in_time(spark):
     assert got == {1: None, 2: 1, 3: 2, 4: None}
 
 
+def test_many_versions_of_a_product_against_a_plain_search(spark):
+    rng = random.Random(5)
+    first = dt.date(2023, 1, 1)
+    feed = [(p, D(2023, 1, 1) + dt.timedelta(days=day), p, "Home", None, Decimal(rng.randint(1, 4)), 1)
+            for p in "AB" for day in sorted(rng.sample(range(800), 200))]
+    dim = dims.scd2_merge(changes(spark, feed))
+    rows = [(k, rng.choice("ABC"), first + dt.timedelta(days=rng.randint(-20, 900))) for k in range(600)]
+    items = spark.createDataFrame(rows, "order_item_id int, source_product_id string, order_date date")
+    versions = dim.collect()
+    expected = {k: next((v["product_key"] for v in versions if v["product_id"] == p and v["effective_start_date"] <= day
+                         and (v["effective_end_date"] is None or day < v["effective_end_date"])), None) for k, p, day in rows}
+    found = dims.link_versions(items, dim).collect()
+    assert len(found) == 600 and {r["order_item_id"]: r["version_key"] for r in found} == expected
+
+
+def test_customer_dimension(spark):
+    # Made-up customers; C2 and C10 are the same person.
+    customers = spark.createDataFrame([
+        (7, "Ana", "Lima", "a@x.test", None, "Pune", dt.date(2023, 5, 6)), (8, "Bo", "Chen", "b@x.test", None, "pune", None),
+    ], STORED_CUSTOMERS)
+    keys = spark.createDataFrame([("C2", 7), ("C10", 7)], "source_customer_id string, customer_id long")
+    dim = dims.build_dim_customer(customers, keys, spark.createDataFrame([("Pune", "MH")], "city string, state string"))
+    assert sorted(map(tuple, dim.collect())) == [
+        (7, "C10", "Ana Lima", "a@x.test", "Pune", "MH", None, 20230506), (8, None, "Bo Chen", "b@x.test", "pune", None, None, None)]
+
+
+def test_monthly_and_quarterly_sales(spark):
+    sales = [(20231231, 1, "9.00", 9), (20240101, 1, "1.50", 1), (20240131, 2, "2.00", 2), (20240331, 3, "4.00", 3), (20240401, 1, "8.00", 4)]
+    fact = spark.createDataFrame([(d, p, Decimal(a), q) for d, p, a, q in sales],
+                                 "date_key int, product_key long, total_amount decimal(12,2), quantity_sold int")
+    calendar = dims.build_dim_date(spark.createDataFrame([(dt.date(2023, 12, 1),), (dt.date(2024, 4, 30),)], "order_date date"))
+    assert [tuple(r) for r in olap.monthly_drilldown(fact, calendar).collect()] == [
+        (2024, "Q1", 1, "January", Decimal("3.50"), 3), (2024, "Q1", 3, "March", Decimal("4.00"), 3), (2024, "Q2", 4, "April", Decimal("8.00"), 4)]
+    products = spark.createDataFrame([(1, "Home", True), (2, "Toys", True), (3, "Home", False)], "product_key long, category string, is_current boolean")
+    found = olap.quarter_category_revenue(fact, calendar, products).collect()
+    assert sorted(tuple(r) for r in found) == [("Home", Decimal("1.50"), 1), ("Toys", Decimal("2.00"), 2)]
+
+
 def test_scd1_change_to_null_and_idempotent(spark):
     # Customers and addresses below are made up for the test.
     base = spark.createDataFrame(
