@@ -153,7 +153,8 @@ def test_a_run_starts_again_when_another_is_published_first(spark, load, monkeyp
 
     def publish_late(spark_, root, base, run, tables):
         if base == latest:
-            publish(spark_, root, base, "meanwhile", {"orders": base.tables["orders"].plus(load.version.tables["orders"])})
+            new = versions.write_run(load.orders, root, "orders", "meanwhile")
+            publish(spark_, root, base, "meanwhile", {"orders": base.tables["orders"].plus(new)})
         return publish(spark_, root, base, run, tables)
 
     monkeypatch.setattr(versions, "publish", publish_late)
