@@ -5,14 +5,17 @@ from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
-from martlake.schemas import NEW_REVIEWS, PRODUCT_DOCS
+from martlake.schemas import NEW_REVIEWS, PRODUCT_DOCS, RAW_SALES
 from martlake.sources.sinks import write_table
 from martlake.sources.versions import latest_version, read_stored
 from martlake.streaming import buckets
 from martlake.streaming.common import read_batches, write_batch
 from martlake.streaming.daily_revenue import daily_revenue, start_daily_revenue
 from martlake.streaming.merges import current_catalog, start_review_append
-from martlake.streaming.sales_ingest import LINE_SCHEMA, SEEN_SCHEMA, seen_in_months_of
+from martlake.streaming.sales_ingest import (
+    LINE_SCHEMA, SEEN_SCHEMA, kept_lines, looked_up, seen_in_months_of, start_sales_ingest,
+)
+from martlake.streaming.seen_keys import FILTER_SCHEMA, filter_of, possibly_seen
 
 
 def test_a_file_delivered_after_its_day_closed_counts_as_late(spark, workdir):
@@ -38,6 +41,42 @@ def test_only_the_months_of_a_batch_are_looked_up(spark, workdir):
     assert "sale_month" in plan.split("PartitionFilters: [")[1].split("]")[0]
 
 
+def test_the_filter_knows_every_old_key_and_hardly_any_new_one(spark):
+    def keys(start, end, month=202401):
+        return spark.range(start, end).select(F.concat(F.lit("key "), "id").alias("copy_key"), F.lit(month).alias("sale_month"))
+
+    filters = spark.createDataFrame([], FILTER_SCHEMA)
+    assert possibly_seen(keys(0, 10), filters).count() == 0
+    for batch, (start, end) in enumerate([(0, 1), (1, 900), (900, 20_000), (20_000, 60_000)]):
+        added = filter_of(keys(start, end), filters).withColumn("batch_id", F.lit(batch))
+        filters = spark.createDataFrame(filters.unionByName(added).collect(), FILTER_SCHEMA)
+    assert [r[0] for r in filters.select("level").distinct().orderBy("level").collect()] == [0, 5, 6]
+    assert filters.agg(F.sum("keys")).first()[0] == 60_000
+    assert possibly_seen(keys(0, 60_000), filters).count() == 60_000
+    assert possibly_seen(keys(60_000, 260_000), filters).count() < 20
+    assert possibly_seen(keys(0, 60_000, 202402), filters).count() == 0  # another month
+
+
+def test_old_keys_are_read_only_for_lines_that_may_be_copies(spark, workdir):
+    sold = lambda *ids: [("f", n, dt.datetime(2024, 3, 1), f"T{k}", "C1", "P1", "2", "5.0", f"2024-0{1 + k % 2}-05", "ok")
+                         for n, k in enumerate(ids)]
+    columns = ["source_file", "line_number", "received_at", "transaction_id", "customer_id", "product_id", "quantity",
+               "unit_price", "transaction_date", "status"]
+    rows = lambda *ids: spark.createDataFrame([dict(zip(columns, r)) for r in sold(*ids)], RAW_SALES)
+    customers = spark.createDataFrame([("C1", 1)], "source_customer_id string, customer_id int")
+    products = spark.createDataFrame([("P1", 1)], "source_product_id string, product_id int")
+    out, landing = workdir + "/out", workdir + "/landing"
+    for ids in [(1, 2, 2, 3), (3, 4), (5, 1, 6)]:
+        rows(*ids).coalesce(1).write.mode("append").parquet(landing)
+        start_sales_ingest(spark, landing, customers, products, out, workdir + "/checkpoint")
+    assert sorted(r["transaction_id"] for r in kept_lines(spark, out).collect()) == ["T1", "T2", "T3", "T4", "T5", "T6"]
+
+    seen, filters = read_batches(spark, out, "seen", SEEN_SCHEMA), read_batches(spark, out, "seen_filter", FILTER_SCHEMA)
+    assert looked_up(rows(7, 8), seen, filters).inputFiles() == []
+    found = looked_up(rows(2, 7), seen, filters)  # T7 is new, so its month isn't read
+    assert {r["sale_month"] for r in found.collect()} == {202401}
+
+
 def test_a_large_folder_is_written_by_several_tasks(spark, workdir):
     size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     before = spark.conf.get(size)
