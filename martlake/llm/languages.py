@@ -15,7 +15,7 @@ to its end, and these matrices tell what every block gets from those before and
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
 from zlib import crc32
@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martlake.llm.common import Memo, hash_place, texts_of
+from martlake.llm.common import hash_place, texts_of
 
 UNDETERMINED = "und"
 BLOCK = 64  # words that are worked through one after another
@@ -43,7 +43,7 @@ def words_of(text: str) -> list[str]:
 
 
 def word_features(word: str) -> list[int]:
-    """Slots of a word's features; a word without letters has none."""
+    """Hashes of a word's features; a word without letters has none."""
     letters = "".join(_LETTERS.findall(word.lower())).encode(errors="replace")
     if not letters:
         return []
@@ -52,7 +52,13 @@ def word_features(word: str) -> list[int]:
     named += [crc32(framed[:n], 2) for n in (3, 4, 5)]
     named += [crc32(framed[-n:], 3) for n in (3, 4, 5)]
     named += [crc32(framed[i:i + 3]) for i in range(len(framed) - 2)]
-    return [name % SLOTS for name in named]
+    return named
+
+
+def feature_slots(words: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Slots of the features of all ``words`` in a row, and how many each word has."""
+    named = [word_features(word) for word in words]
+    return np.fromiter(chain.from_iterable(named), np.int64) % SLOTS, np.fromiter(map(len, named), np.int64)
 
 
 @dataclass
@@ -69,12 +75,29 @@ class ChainModel:
 
     def emissions(self, words: list[str]) -> np.ndarray:
         out = np.zeros((len(words), len(self.languages)), np.float32)
-        for k, word in enumerate(words):
-            if slots := word_features(word):
-                out[k] = np.add.reduce(self.weights.take(slots, axis=0))
+        slots, sizes = feature_slots(words)
+        if len(slots):
+            out[sizes > 0] = np.add.reduceat(self.weights.take(slots, axis=0), (np.cumsum(sizes) - sizes)[sizes > 0])
         return out
 
 
+class WordScores(dict):
+    """Emissions of words as bytes, emptied when it would hold more than ``limit`` words."""
+
+    def __init__(self, model: ChainModel, limit: int = 250_000):
+        self.model, self.limit = model, limit
+
+    def of(self, words: list[str]) -> np.ndarray:
+        """One row of emissions for each of ``words``; those not held are worked out together."""
+        new = set(words) - self.keys()
+        if len(self) + len(new) > self.limit:
+            self.clear()
+            new = set(words)
+        new = list(new)
+        self.update(zip(new, map(bytes, self.model.emissions(new))))
+        return np.frombuffer(b"".join(map(self.__getitem__, words)), np.float32).reshape(len(words), -1)
+
+
 def blocks_of(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Block of each word and its place in that block, for texts of the given numbers of words."""
     blocks = -(-lengths // BLOCK)
@@ -135,8 +158,8 @@ def fit(texts: list[str], languages: list[str], rounds: int = 25, rate: float =
         return model
     vocabulary: dict[str, int] = {}
     word = np.array([vocabulary.setdefault(w, len(vocabulary)) for words in split for w in words])
-    slots = [word_features(w) for w in vocabulary]
-    flat, owner = np.array(list(chain.from_iterable(slots)), int), np.repeat(np.arange(len(slots)), [len(s) for s in slots])
+    flat, sizes = feature_slots(vocabulary)
+    owner = np.repeat(np.arange(len(vocabulary)), sizes)
     truth = np.repeat([names.index(x) for x in languages], lengths)
     row, column = blocks_of(lengths)
     shape = (BLOCK, row.max() + 1, len(names))
@@ -150,13 +173,13 @@ def fit(texts: list[str], languages: list[str], rounds: int = 25, rate: float =
     momentum, spread = [np.zeros_like(p) for p in parameters], [np.zeros_like(p) for p in parameters]
     sum_by = lambda index, values, size: np.stack([np.bincount(index, values[:, k], size) for k in range(len(names))], axis=1)
     for step in range(1, rounds + 1):
-        scores = sum_by(owner, model.weights[flat], len(slots))
+        scores = sum_by(owner, model.weights[flat], len(vocabulary))
         grid = np.zeros(shape, np.float32)
         grid[column, row] = scores[word]
         likely, ahead, behind, at_word = forward_backward(grid, model.transitions, inside)
         pairs = ahead[:-1, :, :, None] * np.exp(model.transitions) * (likely[1:] * behind[1:])[:, :, None, :]
         pairs *= linked[..., None, None] / pairs.sum(axis=(2, 3), keepdims=True)
-        off = sum_by(word, (state - at_word)[column, row], len(slots))
+        off = sum_by(word, (state - at_word)[column, row], len(vocabulary))
         gradients = [sum_by(flat, off[owner], SLOTS), observed - pairs.sum(axis=(0, 1))]
         for k, (p, g) in enumerate(zip(parameters, gradients)):
             g = g / len(word) - decay / len(names) * p * (k == 1) - 1e-6 * p
@@ -191,7 +214,7 @@ def identify_language(text: Column, model: ChainModel) -> Column:
 
     @F.arrow_udf("struct<lang: string, score: double>")
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = Memo(lambda word: model.emissions([word]).tobytes())
+        known = WordScores(model)
         for column in columns:
             names, scores = [], []
             for texts in texts_of(column):
@@ -203,13 +226,13 @@ def identify_language(text: Column, model: ChainModel) -> Column:
     return run.asNondeterministic()(text)  # else a filter on the result would compute it a second time
 
 
-def _label(texts: list[str], model: ChainModel, known: Memo) -> list[tuple[str, float]]:
+def _label(texts: list[str], model: ChainModel, known: WordScores) -> list[tuple[str, float]]:
     split = [words_of(text) for text in texts]
     lengths = np.array([len(words) for words in split], int)
     size = len(model.languages)
     if not size or not lengths.sum():
         return [(UNDETERMINED, 0.0)] * len(texts)
-    scores = np.frombuffer(b"".join([known[w] for words in split for w in words]), np.float32).reshape(-1, size)
+    scores = known.of(list(chain.from_iterable(split)))
     row, column = blocks_of(lengths)
     grid, inside = np.zeros((BLOCK, row.max() + 1, size), np.float32), np.zeros((BLOCK, row.max() + 1), bool)
     grid[column, row], inside[column, row] = scores, True
