@@ -531,6 +531,12 @@ def price_change_effect(spark: SparkSession, input_dir: str) -> DataFrame:
     return _analytics.price_change_effect(cleaning_load(spark, input_dir).sales_lines, _dim_product(spark, input_dir))
 
 
+def discount_analysis(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Discounts that customers got on the list price of the day, per month and category."""
+    dim = _dim_product(spark, input_dir)
+    return _analytics.discount_analysis(_dims.link_versions(cleaning_load(spark, input_dir).sales_lines, dim), dim)
+
+
 def customer_segment_labels(spark: SparkSession, input_dir: str) -> DataFrame:
     load = cleaning_load(spark, input_dir)
     return _analytics.customer_segment_labels(load.customers, load.orders)

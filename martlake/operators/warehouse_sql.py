@@ -87,6 +87,20 @@ SELECT l.version_key AS product_key, p.product_id, p.unit_price, p.effective_sta
        sum(l.quantity) AS units, CAST(sum(l.subtotal) AS DECIMAL(22,2)) AS revenue
 FROM linked l JOIN dim_product p ON p.product_key = l.version_key
 GROUP BY 1, 2, 3, 4"""
+DISCOUNT_ANALYSIS_SQL = WAREHOUSE_CTES + """,
+priced AS (
+  SELECT CAST(date_trunc('month', l.order_date) AS DATE) AS month, p.category, l.subtotal,
+         greatest(p.unit_price - l.unit_price, 0) AS off, l.quantity
+  FROM linked l JOIN dim_product p ON p.product_key = l.version_key),
+sums AS (
+  SELECT month, category, count(*) AS items, count(*) FILTER (off > 0) AS discounted_items,
+         CAST(sum(quantity * off) AS DECIMAL(22,2)) AS discount_amount, CAST(sum(subtotal) AS DECIMAL(22,2)) AS net_amount
+  FROM priced GROUP BY 1, 2)
+SELECT month, category, items, discounted_items, CAST(net_amount + discount_amount AS DECIMAL(22,2)) AS gross_amount,
+       discount_amount, net_amount,
+       CASE WHEN net_amount + discount_amount <> 0
+         THEN CAST(discount_amount AS DOUBLE) / CAST(net_amount + discount_amount AS DOUBLE) END AS discount_rate
+FROM sums"""
 WAREHOUSE_BUILD_SQL = WAREHOUSE_CTES + """
 SELECT 'dim_date' AS table_name, count(*) AS row_count, 0 AS orphan_keys FROM dim_date
 UNION ALL SELECT 'dim_customer', count(*), 0 FROM dim_customer

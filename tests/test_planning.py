@@ -5,7 +5,7 @@ from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
-from martlake.operators import cleaning, planning
+from martlake.operators import analytics, cleaning, planning
 
 DAY = dt.date
 
@@ -65,3 +65,17 @@ def test_missing_value_tokens(spark):
     clean = cleaning.normalize_nulls(raw)
     assert clean.count() == 2 and cleaning.missing_value_tokens(clean, "products").isEmpty()
     assert clean.filter(F.col("category") == " NA").count() == 1
+
+
+def test_discount_analysis(spark):
+    versions = spark.createDataFrame([(1, "Toys", D("10.00")), (2, "Toys", D("12.00")), (3, None, D("5.00"))],
+                                     "product_key long, category string, unit_price decimal(10,2)")
+    sold = [(1, DAY(2024, 1, 3), 2, "8.00"), (1, DAY(2024, 1, 30), 1, "10.00"), (2, DAY(2024, 1, 31), 1, "15.00"),
+            (2, DAY(2024, 2, 1), 3, "9.00"), (3, DAY(2024, 2, 1), 1, "4.00"), (3, DAY(2024, 2, 2), -1, "4.00"), (None, DAY(2024, 1, 1), 1, "1.00")]
+    lines = spark.createDataFrame([(k, day, n, D(price), n * D(price)) for k, day, n, price in sold],
+                                  "version_key long, order_date date, quantity int, unit_price decimal(10,2), subtotal decimal(12,2)")
+    assert rows(analytics.discount_analysis(lines, versions)) == [
+        (DAY(2024, 1, 1), "Toys", 3, 1, D("45.00"), D("4.00"), D("41.00"), 4 / 45),
+        (DAY(2024, 2, 1), "Toys", 1, 1, D("36.00"), D("9.00"), D("27.00"), 0.25),
+        (DAY(2024, 2, 1), None, 2, 2, D("0.00"), D("0.00"), D("0.00"), None)]
+    assert analytics.discount_analysis(lines.limit(0), versions).count() == 0
