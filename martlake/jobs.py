@@ -24,10 +24,12 @@ from martlake.operators import approx as _approx
 from martlake.operators import baskets as _baskets
 from martlake.operators import catalog as _catalog
 from martlake.operators import dimensions as _dims
+from martlake.operators import documents as _documents
 from martlake.operators import identity as _identity
 from martlake.operators import facts as _facts
 from martlake.operators import olap as _olap
 from martlake.operators import planning as _planning
+from martlake.operators import reorders as _reorders
 from martlake.plans.warehouse import (
     Warehouse,
     load_warehouse,
@@ -274,6 +276,15 @@ def database_scan(spark: SparkSession, input_dir: str, jdbc_url: str | None = No
     return read_input(spark, input_dir, "stored_customers")
 
 
+def order_documents(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Orders as nested documents, written as JSON lines and read back."""
+    load = cleaning_load(spark, input_dir)
+    documents = _documents.order_documents(load.orders, load.order_items, load.customers, load.products)
+    folder = new_scratch_path(spark, "order-documents")
+    documents.write.json(folder)
+    return spark.read.schema(documents.schema).json(folder)
+
+
 # ---------------------------------------------------------------- reports on the normalized tables
 
 
@@ -496,6 +507,11 @@ def catalog_review_activity(spark: SparkSession, input_dir: str) -> DataFrame:
     return _catalog.review_activity(_docs(spark, input_dir))
 
 
+def review_word_ratings(spark: SparkSession, input_dir: str) -> DataFrame:
+    """What customers praise or complain about: the mean rating of reviews by the words they use."""
+    return _catalog.review_word_ratings(_docs(spark, input_dir))
+
+
 def brand_sales(spark: SparkSession, input_dir: str) -> DataFrame:
     return _catalog.brand_sales(_docs(spark, input_dir), cleaning_load(spark, input_dir).sales_lines)
 
@@ -542,6 +558,11 @@ def customer_segment_labels(spark: SparkSession, input_dir: str) -> DataFrame:
     return _analytics.customer_segment_labels(load.customers, load.orders)
 
 
+def reorder_likelihood(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each customer's chance to order again within 90 days."""
+    return _reorders.reorder_likelihood(cleaning_load(spark, input_dir).orders)
+
+
 def monthly_revenue_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
     return _analytics.monthly_revenue_forecast(cleaning_load(spark, input_dir).orders)
 
@@ -591,10 +612,27 @@ def email_variant_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def customer_identity_clusters(spark: SparkSession, input_dir: str) -> DataFrame:
+def _ranked_customers(spark: SparkSession, input_dir: str) -> DataFrame:
     raw = with_row_id(read_input(spark, input_dir, "raw_customers"))
-    ranked = rank_in_table(raw, ["source_file", "line_number"], "seq")
-    return _identity.customer_identity_clusters(ranked)
+    return rank_in_table(raw, ["source_file", "line_number"], "seq")
+
+
+def customer_identity_clusters(spark: SparkSession, input_dir: str) -> DataFrame:
+    return _identity.customer_identity_clusters(_ranked_customers(spark, input_dir))
+
+
+def merge_duplicate_customers(spark: SparkSession, input_dir: str) -> DataFrame:
+    """One record per person with all their sales; the merged table and the map from customer ids are written."""
+    load, folder = cleaning_load(spark, input_dir), new_scratch_path(spark, "merged-customers")
+    ranked = _ranked_customers(spark, input_dir)
+    persons = write_table(_identity.person_ids(ranked, _identity.customer_identity_clusters(ranked)), folder, "person_ids")
+    sales = _identity.sales_of_persons(
+        read_input(spark, input_dir, "raw_sales"), persons, load.product_key_map, load.customer_key_map)
+    count, amount = lambda name: F.coalesce(name, F.lit(0)).alias(name), lambda name: F.coalesce(name, F.lit(0)).cast("decimal(22,2)").alias(name)
+    merged = _identity.merged_customers(ranked, persons).join(sales, "person_id", "left").select(
+        "person_id", "source_ids", "first_name", "last_name", "email", "phone", "city", "registration_date",
+        count("lines"), amount("revenue"), count("recovered_lines"), amount("recovered_revenue"))
+    return write_table(merged, folder, "customers")
 
 
 def fact_incremental_load(spark: SparkSession, input_dir: str, batches: int = 4) -> DataFrame:

@@ -162,6 +162,22 @@ def review_activity(docs: DataFrame) -> DataFrame:
     )
 
 
+def review_word_ratings(docs: DataFrame) -> DataFrame:
+    """Mean rating of the reviews that use a word, per category, beside that of all its reviews.
+
+    Only reviews with a rating and a comment count.  A word is a run of letters and
+    combining marks in lower case; a review that repeats it counts once.
+    """
+    words = F.transform(F.regexp_extract_all("r.comment", F.lit(r"\p{L}[\p{L}\p{M}]*"), F.lit(0)), F.lower)
+    reviews = docs.select("category", F.explode("reviews").alias("r")).where("r.rating IS NOT NULL AND r.comment IS NOT NULL")
+    mean = F.sum("rating").cast("double") / F.count("*")
+    of_category = reviews.select("category", "r.rating").groupBy(F.col("category").alias("of")).agg(mean.alias("category_avg_rating"))
+    of_word = reviews.select("category", "r.rating", F.explode(F.array_distinct(words)).alias("word")).groupBy("category", "word").agg(
+        F.count("*").alias("reviews"), mean.alias("avg_rating"))
+    return of_word.join(of_category, F.col("category").eqNullSafe(F.col("of"))).select(
+        "category", "word", "reviews", "avg_rating", "category_avg_rating")
+
+
 def brand_sales(docs: DataFrame, sales_lines: DataFrame) -> DataFrame:
     """Yearly units, revenue and orders per catalog brand (NULL brand when unknown)."""
     brands = docs.select(F.col("product_id").alias("source_product_id"), F.col("specifications").getItem("brand").alias("brand"))
@@ -241,6 +257,15 @@ SELECT CAST(date_trunc('month', CAST(timezone('UTC', r.date) AS DATE)) AS DATE)
        count(DISTINCT product_id) AS products
 FROM (SELECT product_id, unnest(reviews) AS r FROM product_docs) WHERE r.date IS NOT NULL GROUP BY 1"""
 
+CATALOG_REVIEW_WORD_RATINGS_SQL = r"""
+WITH read AS (
+  SELECT row_number() OVER () AS id, category, r.rating AS rating, r.comment AS comment
+  FROM (SELECT category, unnest(reviews) AS r FROM product_docs) WHERE r.rating IS NOT NULL AND r.comment IS NOT NULL),
+used AS (SELECT DISTINCT id, category, rating, lower(word) AS word
+         FROM (SELECT *, unnest(regexp_extract_all(comment, '\p{L}[\p{L}\p{M}]*')) AS word FROM read))
+SELECT category, word, count(*) AS reviews, avg(rating) AS avg_rating, any_value(mean) AS category_avg_rating
+FROM used JOIN (SELECT category, avg(rating) AS mean FROM read GROUP BY 1) USING (category) GROUP BY 1, 2"""
+
 
 def _with_load(sql: str) -> str:
     from martlake.operators.loads_sql import CLEANING_LOAD_CTES

@@ -7,7 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martlake.functions import clean_phone, normalized_email
+from martlake.functions import clean_phone, normalized_email, parse_mixed_date
+from martlake.operators.loads import tag_sales
 from martlake.session import materialize
 
 
@@ -85,6 +86,39 @@ def customer_identity_clusters(ranked: DataFrame) -> DataFrame:
     )
 
 
+def person_ids(ranked: DataFrame, clusters: DataFrame) -> DataFrame:
+    """The person (``person_id``) behind each ``source_customer_id``, by the clusters of :func:`customer_identity_clusters`."""
+    persons = clusters.select("seq", F.col("cluster_id").alias("person_id")).distinct()
+    return ranked.join(persons, "seq").select(F.col("customer_id").alias("source_customer_id"), "person_id").distinct()
+
+
+def merged_customers(ranked: DataFrame, persons: DataFrame) -> DataFrame:
+    """One record per person: each attribute's first known value in file order, and the number of source ids."""
+    rows = ranked.withColumnRenamed("customer_id", "source_customer_id").join(persons, "source_customer_id").withColumn(
+        "phone", clean_phone("phone")).withColumn("registration_date", parse_mixed_date("registration_date"))
+    first = lambda name: F.min_by(name, F.when(F.col(name).isNotNull(), F.col("seq"))).alias(name)
+    records = rows.groupBy("person_id").agg(
+        *map(first, ["first_name", "last_name", "email", "phone", "city", "registration_date"]))
+    return persons.groupBy("person_id").agg(F.count("*").alias("source_ids")).join(records, "person_id")
+
+
+def sales_of_persons(raw_sales: DataFrame, persons: DataFrame, product_map: DataFrame, loaded_customers: DataFrame) -> DataFrame:
+    """Valid sales lines and revenue per person, and the part whose customer id isn't among ``loaded_customers``.
+
+    The lines are checked as in the cleaning load, which rejects those of customers it
+    removed as duplicates.
+    """
+    known = persons.withColumnRenamed("person_id", "customer_id")
+    kept = tag_sales(raw_sales, known, product_map).where("outcome IS NULL")
+    per_id = kept.groupBy(F.col("customer_id").alias("source_customer_id"), F.col("customer_key").alias("person_id")).agg(
+        F.count("*").alias("lines"), F.sum("subtotal").alias("revenue"))
+    loaded = loaded_customers.select("source_customer_id", F.lit(True).alias("loaded"))
+    lost = F.col("loaded").isNull()
+    return per_id.join(loaded, "source_customer_id", "left").groupBy("person_id").agg(
+        F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue"),
+        F.sum(F.when(lost, F.col("lines"))).alias("recovered_lines"), F.sum(F.when(lost, F.col("revenue"))).alias("recovered_revenue"))
+
+
 # SQL restatement of the email variant job (DuckDB dialect), for checking it.
 EMAIL_VARIANT_GROUPS_SQL = """
 SELECT strip_accents(lower(trim(email, ' \t\n\r'))) AS normalized_email, count(DISTINCT email) AS variants,
