@@ -1,8 +1,9 @@
 """Conversations rebuilt from messages that quote each other, in built-in functions only.
 
-Replies repeat what they answer behind ``>`` marks, one per level.  Each quoted line is
-normalised, hashed and joined to the first message that wrote it in answer to the same
-line, as the next quote level shows; the message with most of the text quoted at the
+Replies repeat what they answer behind ``>`` marks, one per level.  Each quoted line and
+paragraph is normalised, hashed and joined to the first message that wrote it in answer to
+the same paragraph, as the next quote level shows; a paragraph is found wherever a mail
+program has broken its lines; the message with most of the text quoted at the
 lowest level is the one answered.  Following these
 links gives whole conversations, whose messages then need no quotes any more.
 """
@@ -16,7 +17,8 @@ from martlake.operators.keys import number_rows
 from martlake.session import materialize
 
 _MARKS = r"^(?:\s*>)+"
-_ATTRIBUTION = r"(?i)^\s*\S.{0,200}\bwrote:\s*$"
+_ATTRIBUTION = r"(?i)^\s*(?:\S.{0,200})?\bwrote:\s*$"
+_ATTRIBUTION_START = r"(?i)^\s*on\s.{0,200}$"
 
 
 def quote_lines(text: Column) -> Column:
@@ -26,10 +28,28 @@ def quote_lines(text: Column) -> Column:
         F.regexp_replace(line, _MARKS + r"\s?", "").alias("line")))
 
 
+def paragraph_starts(lines: Column) -> Column:
+    """Positions of the lines that begin a paragraph: after an empty line or another quote level."""
+    empty = lambda x: F.trim(x["line"]) == ""
+    before = lambda i: F.get(lines, i - 1)
+    return F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda i: (i == 0) | (
+        F.get(lines, i)["level"] != before(i)["level"]) | empty(F.get(lines, i)) | empty(before(i)))
+
+
+def joined_paragraphs(lines: Column, starts: Column) -> Column:
+    """Paragraphs as ``level`` and ``line``, with their lines joined by spaces."""
+    end = lambda k: F.coalesce(F.get(starts, k + 1), F.size(lines))
+    return F.transform(starts, lambda start, k: F.struct(
+        F.get(lines, start)["level"].alias("level"),
+        F.array_join(F.transform(F.slice(lines, start + 1, end(k) - start), lambda x: x["line"]), " ").alias("line")))
+
+
 def own_text(lines: Column) -> Column:
-    """What the sender wrote: no quotes and no "... wrote:" lines before them."""
-    kept = F.filter(lines, lambda x, i: (x["level"] == 0) & ~(
-        x["line"].rlike(_ATTRIBUTION) & F.coalesce(F.get(lines, i + 1)["level"] > 0, F.lit(False))))
+    """What the sender wrote: no quotes and no "... wrote:" before them, be it on one line or two."""
+    quoted = lambda i: F.coalesce(F.get(lines, i)["level"] > 0, F.lit(False))
+    ends = lambda i: F.coalesce(F.get(lines, i)["line"].rlike(_ATTRIBUTION), F.lit(False)) & quoted(i + 1)
+    kept = F.filter(lines, lambda x, i: (x["level"] == 0) & ~ends(i) & ~(
+        x["line"].rlike(_ATTRIBUTION_START) & ~quoted(i + 1) & ends(i + 1)))
     return F.trim(F.array_join(F.transform(kept, lambda x: x["line"]), "\n"), F.lit(" \n\r\t"))
 
 
@@ -37,8 +57,8 @@ def _passage(line: Column) -> Column:
     return F.xxhash64(F.lower(F.regexp_replace(F.trim(line), r"\s+", " ")))
 
 
-def _first_lines(lines: Column) -> Column:
-    """Map from each quote level of a message to its first line of text, as a passage."""
+def _first_paragraphs(lines: Column) -> Column:
+    """Map from each quote level of a message to its first paragraph, as a passage."""
     telling = lambda level: lambda x: (x["level"] == level) & (F.trim(x["line"]) != "") & ~x["line"].rlike(_ATTRIBUTION)
     levels = F.array_distinct(F.transform(F.filter(lines, lambda x: x["level"] > 0), lambda x: x["level"]))
     return F.map_from_entries(F.transform(levels, lambda level: F.struct(
@@ -51,7 +71,8 @@ def answered_messages(messages: DataFrame) -> DataFrame:
     Of several messages that wrote a passage, the first one that quotes what is quoted
     below the passage is taken, or else the first of all.
     """
-    lines = messages.select("message_id", "sent", _first_lines(F.col("lines")).alias("firsts"), F.explode("lines").alias("l")).where(
+    passages = F.array_union("lines", "paragraphs")  # a paragraph of one line is the same passage
+    lines = messages.select("message_id", "sent", _first_paragraphs(F.col("paragraphs")).alias("firsts"), F.explode(passages).alias("l")).where(
         F.trim("l.line") != "").select(
         "message_id", "sent", F.col("l.level").alias("level"), _passage(F.col("l.line")).alias("passage"), F.length("l.line").alias("size"),
         F.coalesce(F.try_element_at("firsts", F.col("l.level") + 1), F.lit(0)).alias("below"))
@@ -92,7 +113,9 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     conversation; null texts count as empty.  A passage written by several messages in
     answer to the same line belongs to the first.
     """
-    parsed = materialize(messages.select("message_id", "sent", quote_lines(F.col("text")).alias("lines")), "quote_lines")
+    parsed = messages.select("message_id", "sent", quote_lines(F.col("text")).alias("lines")).withColumn(
+        "starts", paragraph_starts(F.col("lines")))
+    parsed = materialize(parsed.withColumn("paragraphs", joined_paragraphs(F.col("lines"), F.col("starts"))).drop("starts"), "quote_lines")
     links = materialize(answered_messages(parsed), "answers")
     found = parsed.select("message_id", "sent", own_text(F.col("lines")).alias("text")).join(links, "message_id", "left").join(
         conversation_roots(links), "message_id", "left").select(

@@ -172,6 +172,20 @@ def test_quotations_build_conversations(spark):
     assert quotations.link_quotations(table.limit(0)).count() == 0
 
 
+def test_quotations_broken_at_another_column(spark):
+    # Mail made up for the test.
+    messages = [
+        ("a", 1, "The hall is free on Monday and Tuesday,\nbut the keys are with the caretaker.\n\nWho can fetch them?"),
+        ("b", 2, "On Monday, 3 March, Ann Smith\n<ann@post.example> wrote:\n> The hall is free on Monday\n> and Tuesday, but the keys\n"
+                 "> are with the caretaker.\n\nI can do that\non my way home."),
+        ("c", 3, "wrote:\n> > The hall is free\n> > on Monday and Tuesday, but the keys are\n> > with the caretaker.\n> I can do that on\n> my way home.\nFine"),
+        ("d", 4, "On the other hand\nshe wrote:\nnothing"),
+    ]
+    table = spark.createDataFrame(messages, "message_id string, sent int, text string")
+    found = {r["message_id"]: (r["parent_id"], r["text"]) for r in quotations.link_quotations(table).collect()}
+    assert found == {"a": (None, messages[0][2]), "b": ("a", "I can do that\non my way home."), "c": ("b", "Fine"), "d": (None, messages[3][2])}
+
+
 def test_quotations_tell_equal_answers_apart(spark):
     messages = []
     for k, question in enumerate(["Is the report ready?", "Shall I book the room?", "Did the parcel arrive?"]):
