@@ -58,7 +58,7 @@ def expected_divergence(rows, least):
 
         def shares(count):
             total = sum(count[t] for t in kept)
-            return {t: 10**9 * (count[t] + 2) // (total + 2 * len(kept)) for t in kept}
+            return {t: 1 + 10**9 * (count[t] + 2) // (total + 2 * len(kept)) for t in kept}
 
         share = {source: shares(count) for source, count in groups.items()}
         whole = shares(sum(groups.values(), Counter()))
