@@ -185,7 +185,9 @@ def link_versions(items: DataFrame, dim_product: DataFrame, product_col: str = "
 
     A sale on a change day takes the new version.  Every version is listed under each
     month that it covers, so an item meets only the versions of its own month, a month's
-    days at most, and the items of a popular product are dealt out by month.
+    days at most, and the items of a popular product are dealt out by month.  Listed by
+    month, the versions are many times the size of ``dim_product``, by which Spark would take
+    them for small enough to broadcast; so both sides are sorted and merged.
     """
     last = items.agg(F.max(date_col)).first()[0]
     month = lambda day: F.trunc(day, "month")
@@ -200,4 +202,4 @@ def link_versions(items: DataFrame, dim_product: DataFrame, product_col: str = "
         & (F.col("_v_start") <= F.col(date_col))
         & (F.col("_v_end").isNull() | (F.col(date_col) < F.col("_v_end")))
     )
-    return items.join(v, cond, "left").drop("_v_product", "_v_month", "_v_start", "_v_end")
+    return items.join(v.hint("merge"), cond, "left").drop("_v_product", "_v_month", "_v_start", "_v_end")

@@ -40,3 +40,7 @@ def test_cleaning_load_has_no_python_in_plan(spark):
     assert "Python" not in p
     # the first-copy aggregation is hash-based on the numeric file position
     assert "HashAggregate" in p and "SortAggregate" not in p
+
+
+def test_version_revenue_merges_the_versions_of_each_month(spark):
+    assert "SortMergeJoin" in plan(jobs.product_version_revenue(spark, data_dir()))
