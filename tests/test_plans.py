@@ -44,3 +44,7 @@ def test_cleaning_load_has_no_python_in_plan(spark):
 
 def test_version_revenue_merges_the_versions_of_each_month(spark):
     assert "SortMergeJoin" in plan(jobs.product_version_revenue(spark, data_dir()))
+
+
+def test_discounts_merge_the_versions_of_each_month(spark):
+    assert "SortMergeJoin" in plan(jobs.discount_analysis(spark, data_dir()))
