@@ -1,6 +1,8 @@
 """Planning reports and missing values against results worked out by hand; all rows are made up."""
 
 import datetime as dt
+import random
+from collections import Counter
 from decimal import Decimal as D
 
 from pyspark.sql import functions as F
@@ -31,6 +33,27 @@ def test_cross_sell_suggestions(spark):
     assert rows(planning.cross_sell_suggestions(lines, pairs, k=2)) == [(1, 1, "c", 7), (1, 2, "d", 7), (2, 1, "b", 4), (2, 2, "a", 3)]
 
 
+def test_cross_sell_suggestions_of_many_cells_shuffle_no_scores(spark, monkeypatch):
+    monkeypatch.setattr(planning, "BOUGHT_PER_CELL", 60, raising=False)
+    monkeypatch.setattr(planning, "PARTNERS_PER_CELL", 40, raising=False)
+    rng = random.Random(3)
+    names = [f"p{n}" for n in range(24)] + ["É", "字"]
+    bought = {(rng.randint(1, 60), rng.choice(names)) for _ in range(250)}
+    pairs = [(a, b, rng.randint(3, 6)) for a in names for b in names if a < b and rng.random() < 0.3]
+    expected = set()
+    for customer in {c for c, _ in bought}:
+        own, scores = {p for c, p in bought if c == customer}, Counter()
+        for a, b, n in pairs:
+            scores.update({b: n} if a in own and b not in own else {a: n} if b in own and a not in own else {})
+        best = sorted(scores.items(), key=lambda s: (-s[1], s[0].encode()))[:3]
+        expected |= {(customer, rank + 1, *s) for rank, s in enumerate(best)}
+    found = planning.cross_sell_suggestions(
+        spark.createDataFrame(sorted(bought), "customer_id long, source_product_id string"),
+        spark.createDataFrame(pairs, "product_a string, product_b string, orders_together long"), k=3)
+    assert set(map(tuple, found.collect())) == expected
+    assert "sum(orders_together" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_region_brand_trend(spark):
     facts = spark.createDataFrame(
         [(20231231, 1, 1, 2, D("10.00")), (20240105, 1, 1, 1, D("4.00")), (20240301, 1, 1, 1, D("1.00")), (20240301, 2, 2, 1, D("6.00"))],
