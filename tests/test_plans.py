@@ -50,5 +50,9 @@ def test_discounts_merge_the_versions_of_each_month(spark):
     assert "SortMergeJoin" in plan(jobs.discount_analysis(spark, data_dir()))
 
 
+def test_discounts_broadcast_no_versions(spark):
+    assert "BroadcastHashJoin" not in plan(jobs.discount_analysis(spark, data_dir()))
+
+
 def test_point_in_time_broadcasts_no_versions(spark):
     assert "BroadcastHashJoin" not in plan(jobs.scd2_point_in_time(spark, data_dir()))
