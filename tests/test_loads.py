@@ -11,9 +11,10 @@ from martlake import jobs
 from martlake.operators.constraints import check_constraints
 from martlake.operators.loads import load_sales
 from martlake.plans import etl
-from martlake.plans.etl import LoadStopped, run_cleaning_load
+from martlake.plans.etl import LoadStopped, load_parents, run_cleaning_load
 from martlake.schemas import RAW_CUSTOMERS, RAW_PRODUCTS, RAW_SALES, STORED_CUSTOMERS
 from martlake.sources import versions
+from martlake.sources.sinks import is_committed
 from martlake.sources.versions import latest_version
 
 TS = dt.datetime(2024, 1, 10, 8, 0)
@@ -215,3 +216,13 @@ def test_constraints_name_every_broken_rule(spark):
 def test_stored_customers_are_read_from_their_export(spark, workdir):
     stored(spark).write.parquet(workdir + "/stored_customers.parquet")
     assert sorted(jobs.database_scan(spark, workdir).collect()) == sorted(stored(spark).collect())
+
+
+def test_customers_and_products_are_loaded_without_the_sales(spark, workdir):
+    args = [spark, customers(spark), products(spark), sales(spark), stored(spark), workdir]
+    rows = lambda tables: [sorted(map(str, getattr(tables, name).collect()))
+                           for name in ("customers", "customer_key_map", "products", "product_key_map")]
+    alone = rows(load_parents(*args))
+    assert alone == rows(load_parents(*args))  # the stages are complete now
+    assert latest_version(spark, workdir).number == 0 and not is_committed(spark, workdir, "first-on-0.sales")
+    assert alone == rows(run_cleaning_load(*args)) == rows(load_parents(*args))
