@@ -13,7 +13,7 @@ from martlake.streaming.common import read_batches, write_batch
 from martlake.streaming.daily_revenue import daily_revenue, start_daily_revenue
 from martlake.streaming.merges import current_catalog, start_review_append
 from martlake.streaming.sales_ingest import (
-    LINE_SCHEMA, SEEN_SCHEMA, kept_lines, looked_up, seen_in_months_of, start_sales_ingest,
+    LINE_SCHEMA, SEEN_SCHEMA, first_copies, kept_lines, keyed, looked_up, seen_in_months_of, start_sales_ingest,
 )
 from martlake.streaming.seen_keys import FILTER_SCHEMA, filter_of, possibly_seen
 
@@ -77,6 +77,16 @@ def test_old_keys_are_read_only_for_lines_that_may_be_copies(spark, workdir):
     assert {r["sale_month"] for r in found.collect()} == {202401}
 
 
+def test_a_batch_is_read_and_its_dates_parsed_once(spark):
+    line = ("T1", "C1", "P1", "2", "5.0", "2024-01-05", "ok", dt.datetime(2024, 3, 1), "f", 1)
+    arrived = keyed(spark.createDataFrame([line], RAW_SALES)).cache()
+    first = first_copies(arrived, spark.createDataFrame([], SEEN_SCHEMA))
+    plan = first._jdf.queryExecution().optimizedPlan()
+    assert [str(leaf.nodeName()).startswith("InMemoryRelation") for leaf in map(plan.collectLeaves().apply, range(2))] == [True, True]
+    assert [(r["sale_month"], r["_new"]) for r in first.collect()] == [(202401, True)]
+    arrived.unpersist()
+
+
 def test_a_large_folder_is_written_by_several_tasks(spark, workdir):
     size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     before = spark.conf.get(size)
