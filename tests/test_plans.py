@@ -1,5 +1,7 @@
 """Physical plan checks: no Python in the hot path, filters and partitions pruned at the scan."""
 
+import pytest
+
 from martlake import jobs
 from tests.conftest import data_dir
 
@@ -56,3 +58,15 @@ def test_discounts_broadcast_no_versions(spark):
 
 def test_point_in_time_broadcasts_no_versions(spark):
     assert "BroadcastHashJoin" not in plan(jobs.scd2_point_in_time(spark, data_dir()))
+
+
+@pytest.fixture()
+def no_sales_load(monkeypatch):
+    def fail(*_):
+        raise AssertionError("the sales were loaded")
+
+    monkeypatch.setattr(jobs, "cleaning_load", fail)
+
+
+def test_the_customer_dimension_needs_no_sales(spark, no_sales_load):
+    assert jobs.build_dim_customer(spark, data_dir()).count() > 0
