@@ -70,3 +70,7 @@ def no_sales_load(monkeypatch):
 
 def test_the_customer_dimension_needs_no_sales(spark, no_sales_load):
     assert jobs.build_dim_customer(spark, data_dir()).count() > 0
+
+
+def test_merged_customers_need_no_loaded_sales(spark, no_sales_load):
+    assert jobs.merge_duplicate_customers(spark, data_dir()).count() > 0
