@@ -13,7 +13,7 @@ from martlake.streaming.common import read_batches, write_batch
 from martlake.streaming.daily_revenue import daily_revenue, start_daily_revenue
 from martlake.streaming.merges import current_catalog, start_review_append
 from martlake.streaming.sales_ingest import (
-    LINE_SCHEMA, SEEN_SCHEMA, first_copies, kept_lines, keyed, looked_up, seen_in_months_of, start_sales_ingest,
+    LINE_SCHEMA, SEEN_SCHEMA, classify, first_copies, kept_lines, keyed, looked_up, seen_in_months_of, start_sales_ingest,
 )
 from martlake.streaming.seen_keys import FILTER_SCHEMA, filter_of, possibly_seen
 
@@ -87,6 +87,19 @@ def test_a_batch_is_read_and_its_dates_parsed_once(spark):
     arrived.unpersist()
 
 
+def test_the_checks_of_a_line_dont_parse_its_date_again(spark):
+    line = lambda n, date, price: ("T1", "C1", "P1", "2", price, date, "ok", dt.datetime(2024, 3, 1), "f", n)
+    arrived = keyed(spark.createDataFrame([line(1, "31/1/2024", "5.0"), line(2, "31/2/2024", "5.0"), line(3, "2024-1-5", "free")], RAW_SALES))
+    arrived = spark.createDataFrame(arrived.collect(), arrived.schema)
+    customers = spark.createDataFrame([("C1", 1)], "source_customer_id string, customer_id int")
+    products = spark.createDataFrame([("P1", 1)], "source_product_id string, product_id int")
+    checked = classify(arrived, customers, products)
+    assert "RLIKE" not in checked._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted((r["line_number"], r["sale_date"], r["subtotal"], r["outcome"]) for r in checked.collect()) == [
+        (1, dt.date(2024, 1, 31), D("10.00"), None), (2, None, D("10.00"), "invalid_transaction_date"),
+        (3, dt.date(2024, 1, 5), None, "invalid_price")]
+
+
 def test_a_large_folder_is_written_by_several_tasks(spark, workdir):
     size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     before = spark.conf.get(size)
