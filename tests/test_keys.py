@@ -1,8 +1,10 @@
 import random
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from martlake.operators.keys import flag_first, number_rows, rank_in_table, with_file_position
+from martlake.operators import keys
+from martlake.operators.keys import flag_first, in_slices, number_rows, rank_in_table, with_file_position
 
 
 def test_number_rows_dense_in_order(spark):
@@ -60,3 +62,18 @@ def test_left_join_on_present_keeps_null_keys(spark):
     right = spark.createDataFrame([("a", 10)], "k string, w int")
     got = sorted((r["v"], r["w"]) for r in left_join_on_present(left, right, "k").collect())
     assert got == [(1, 10), (2, None), (3, None)]
+
+
+def test_slices_rise_with_the_key_and_are_shuffled_once(spark, monkeypatch):
+    monkeypatch.setattr(keys, "_SLICE_ROWS", 10)
+    rows = [(f"T{i * 7919 % 300:04d}" if i % 9 else None, i) for i in range(900)]
+    df = spark.createDataFrame(rows, "k string, _rid long")
+    sliced = in_slices(df, "k", df)
+    limits = sorted((r["s"], r["low"], r["high"]) for r in sliced.where("k IS NOT NULL").groupBy(F.col("_slice").alias("s")).agg(
+        F.min("k").alias("low"), F.max("k").alias("high")).collect())
+    assert len(limits) > 40 and all(a[2] < b[1] for a, b in zip(limits, limits[1:]))
+    assert sliced.where("k IS NULL").select("_slice").distinct().count() > 40
+    assert sliced.where("k IS NULL").agg(F.max("_slice")).first()[0] < 0
+    counted = sliced.withColumn("n", F.count("*").over(Window.partitionBy("_slice", "k"))).withColumn(
+        "m", F.row_number().over(Window.partitionBy("_slice").orderBy("k", "_rid")))
+    assert counted._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martlake import jobs
+from martlake.operators import keys
 from martlake.operators.constraints import check_constraints
 from martlake.operators.loads import load_sales
 from martlake.plans import etl
@@ -172,6 +173,22 @@ def test_oversize_lines_are_rejected(spark, load):
     assert [tuple(r) for r in found.orders.select("total_amount", "line_count").collect()] == [(Decimal("9999.99"), 1)]
 
 
+def test_sales_are_numbered_across_slices(spark, load, monkeypatch):
+    monkeypatch.setattr(keys, "_SLICE_ROWS", 5)
+    # Every order has two lines and a copy of the first; 50 copies of one line have no transaction id.
+    ids = [f"T{i * 37 % 100:03d}" for i in range(100)]
+    rows = [(t, "C1", "P1", q, "10", "2024-01-02", "Completed", TS, f"s{f}.csv", i)
+            for f, q in ((1, "1"), (2, "2"), (3, "1.0")) for i, t in enumerate(ids)]
+    rows += [(None, "C1", "P1", "1", "10", "2024-01-02", "Completed", TS, "s4.csv", i) for i in range(50)]
+    found = load_sales(spark.createDataFrame(rows, RAW_SALES), load.customer_key_map, load.product_key_map, order_base=7, item_base=70)
+    assert [tuple(r) for r in found.orders.orderBy("order_id").select("order_id", "transaction_id", "total_amount", "line_count").collect()] == [
+        (8 + i, f"T{i:03d}", Decimal("30.00"), 2) for i in range(100)]
+    assert [tuple(r) for r in found.lines.orderBy("order_item_id").select("order_item_id", "order_id", "transaction_id", "source_file").collect()] == [
+        (71 + i, 8 + i // 2, f"T{i // 2:03d}", f"s{1 + i % 2}.csv") for i in range(200)]
+    assert {r[0]: r[1] for r in found.tagged.groupBy("outcome").count().collect()} == {
+        None: 200, "duplicate": 149, "missing_transaction_id": 1}
+
+
 def test_restart_after_partial_write(spark, workdir):
     folder = workdir + "/restart"
     args = [customers(spark), products(spark), sales(spark), stored(spark), folder]
